@@ -37,8 +37,7 @@ def as_time(moment: datetime | None) -> Column:
 
 def is_among(day: Column, days: Collection[date | None]) -> Column:
     """Whether ``day`` is one of ``days``, where None matches a missing day."""
-    # Parsing one list is far quicker than sending Spark hundreds of literals one by one.
-    listed = F.array_contains(as_days(sorted(filter(None, days), reverse=True)), day)
+    listed = day.isin([F.expr(f"DATE '{known.isoformat()}'") for known in days if known])
     return listed | day.isNull() if None in days else listed
 
 

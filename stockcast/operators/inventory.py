@@ -89,12 +89,15 @@ def stock_timeline(history: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
-def lost_sales_estimate(history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
-    """What each product would have sold at its usual rate on its out-of-stock days, less what it did sell."""
+def stock_stretches(history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
+    """The timeline from each product's first sale to the anchor, without spelling out the calendar.
+
+    A row stands for the ``n_days`` days up to the next one. ``is_out`` says whether the last count up
+    to then was below the floor; it is null before the first count.
+    """
     day, after_anchor = F.col("day"), F.date_add(as_day(anchor), 1)
     so_far = Window.partitionBy("stock_code").orderBy(day)
-    # A row stands for all days up to the next one, so the calendar is never spelled out.
-    stretches = (
+    return (
         stock_timeline(history, balances)
         .where(day < after_anchor)
         .withColumns(
@@ -105,11 +108,17 @@ def lost_sales_estimate(history: DataFrame, balances: DataFrame, anchor: Day, cf
             }
         )
         .where("has_sold")
+        .drop("has_sold")
     )
+
+
+def lost_sales_estimate(history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
+    """What each product would have sold at its usual rate on its out-of-stock days, less what it did sell."""
     days_out = F.sum(F.when(F.col("is_out"), F.col("n_days")))
     shortfall = F.col("expected_sales") - F.col("actual_sales")
     return (
-        stretches.groupBy("stock_code")
+        stock_stretches(history, balances, anchor, cfg)
+        .groupBy("stock_code")
         .agg(
             days_out.alias("days_out"),
             (days_out * (F.sum("daily_sales") / F.sum("n_days"))).alias("expected_sales"),
@@ -174,10 +183,10 @@ def sales_after_readings(sales: DataFrame, readings: DataFrame) -> DataFrame:
     )
     # A reading counts as a shade later than a sale at its time: it excludes that sale today, and
     # includes its twin tomorrow.
-    position = F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), at) * 2 + is_reading.cast("int")
+    position = [at - day.cast("timestamp_ntz"), is_reading.cast("int")]
     from_midnight = (
         Window.partitionBy("stock_code", "reading_day", "direction")
-        .orderBy(position * F.col("direction"))
+        .orderBy([part * F.col("direction") for part in position])
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (

@@ -14,7 +14,7 @@ DISTINCT_REGISTER_BITS = 15
 # A percentile is within one part in this many of its rank.
 PERCENTILE_ACCURACY = 4_000
 SALES_PERCENTILES = (25, 50, 75, 95)
-# The tasks' frequent-item sketches are first merged in this many groups, so that no task reads them all.
+# The tasks' frequent-item sketches are merged in this many groups, so that no task reads them all.
 MERGE_GROUPS = 256
 
 
@@ -54,21 +54,23 @@ def sales_percentiles(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame
 def hot_products(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every product with at least one line in ``one_in``, and none with less than half that share.
 
-    With ten counters per possible answer, a count is off by less than a quarter of the share asked
-    for. Cutting at three quarters of it therefore gives both guarantees from a single scan.
+    The sketches are sized so that a count is off by less than a quarter of the share asked for.
+    Cutting at three quarters of that share therefore gives both guarantees from a single scan.
     """
-    counters, candidates = 10 * one_in, 2 * one_in
-    sketches = (
+    leaders = F.expr(f"approx_top_k(stock_code, {8 * one_in}, {20 * one_in})")
+    groups = materialize(
         normalize_key(lines)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(stock_code, {counters})").alias("sketch"), F.count("*").alias("n"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("n_lines"))
     )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    total_lines = groups.agg(F.sum("n_lines")).first()[0] or 0
     return (
-        sketches.agg(top.alias("top"), F.sum("n").alias("total_lines"))
-        .select(F.inline("top").alias("stock_code", "est_lines"), "total_lines")
-        .where(F.col("est_lines") >= 0.75 * F.col("total_lines") / one_in)
+        groups.select(F.inline("leaders").alias("stock_code", "est_lines"))
+        .groupBy("stock_code")
+        .agg(F.sum("est_lines").alias("est_lines"))
+        .where(F.col("est_lines") >= 0.75 * total_lines / one_in)
+        .withColumn("total_lines", F.lit(total_lines).cast("long"))
     )
 
 

@@ -1,6 +1,8 @@
 """The business settings of the forecast and the stock rules."""
 
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 Range = tuple[float, float]
 
@@ -60,5 +62,11 @@ class Settings:
         if self.amber_min > self.green_min:
             raise ValueError("amber_min must not exceed green_min")
 
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """The defaults, changed by a local file of lines such as ``oos_floor = 10`` or ``bias_clip = [0.5, 2]``."""
+        given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+
 
 DEFAULTS = Settings()

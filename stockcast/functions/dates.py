@@ -37,7 +37,7 @@ def as_time(moment: datetime | None) -> Column:
 
 def is_among(day: Column, days: Collection[date | None]) -> Column:
     """Whether ``day`` is one of ``days``, where None matches a missing day."""
-    listed = day.isin([F.expr(f"DATE '{known.isoformat()}'") for known in days if known])
+    listed = F.array_contains(as_days(known for known in days if known), day)
     return listed | day.isNull() if None in days else listed
 
 

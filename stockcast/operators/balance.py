@@ -19,14 +19,17 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     return newest.select("stock_code", "newest.*")
 
 
+def newest_per_day(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The last usable reading received for each product and day, with any further aggregates of that day."""
+    newest = F.max(F.struct("received_at", "reading_id", "current_balance")).alias("newest")
+    days = readings.groupBy("stock_code", "observation_date").agg(newest, *aggregates)
+    return days.select("*", "newest.*").drop("newest")
+
+
 def daily_balances(counts: DataFrame) -> DataFrame:
     """The last reading received per product and day, with the number of rows it supersedes."""
-    days = (
-        usable_readings(counts)
-        .groupBy("stock_code", "observation_date")
-        .agg(F.max(reading_recency()).alias("last"), (F.count("*") - 1).alias("n_dropped"))
-    )
-    return days.select("stock_code", "observation_date", "last.reading_id", "last.current_balance", "n_dropped")
+    days = newest_per_day(usable_readings(counts), (F.count("*") - 1).alias("n_dropped"))
+    return days.select("stock_code", "observation_date", "reading_id", "current_balance", "n_dropped")
 
 
 def balance_snapshot(counts: DataFrame, anchor: Day) -> DataFrame:

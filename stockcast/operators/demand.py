@@ -14,6 +14,7 @@ from stockcast.functions.rules import threshold_for
 from stockcast.functions.series import on_days, total, total_sales
 from stockcast.operators.forecast import winsorize
 from stockcast.operators.history import dated
+from stockcast.session import summary_frame
 from stockcast.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -121,4 +122,4 @@ def day_factors(products: DataFrame, cfg: Settings = DEFAULTS, passes: int = FIT
 
     scale = len(days) / sum(factors.values()) if any(factors.values()) else 0.0
     rows = [(day.tbl_dt, day.n_products, factors[day.tbl_dt] * scale) for day in days]
-    return products.sparkSession.createDataFrame(sorted(rows), "tbl_dt date, n_products bigint, day_factor double")
+    return summary_frame(products.sparkSession, sorted(rows), "tbl_dt date, n_products bigint, day_factor double")

@@ -9,7 +9,7 @@ from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.cleaning import has_product, is_paid, line_value, product_code
 from stockcast.functions.numeric import settle
 from stockcast.functions.rules import tier_of
-from stockcast.functions.series import at_percent, mean
+from stockcast.functions.series import mean, median_sales, total
 
 HISTORY_KEY = ["stock_code", "tbl_dt"]
 
@@ -48,13 +48,17 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("tbl_dt").isNotNull())
 
 
+def last_sale_day(sales: DataFrame) -> DataFrame:
+    """One row with ``anchor_date``, the last day on which anything sold, from sale lines or a history."""
+    return sales.agg(F.max("tbl_dt").alias("anchor_date"))
+
+
 def anchor_date(sales: DataFrame) -> date | None:
-    """The last day on which anything sold, from sale lines or a history.
+    """The last day on which anything sold. Every window counts back from it, never from the clock.
 
-    Every window counts back from this day, never from the clock. It is fetched as a value so that
-    date filters built from it reach the file scan.
+    It is fetched as a value so that date filters built from it reach the file scan.
     """
-    return sales.agg(F.max("tbl_dt")).first()[0]
+    return last_sale_day(sales).first().anchor_date
 
 
 def trading_days(sales: DataFrame) -> list[date]:
@@ -67,19 +71,10 @@ def assign_tier(stats: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     return stats.withColumn("tier", tier_of("avg_daily_sales", cfg))
 
 
-def product_stats(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
-    """Each product's mean, median and spread per selling day, its first and last day, and its tier."""
-    sales = F.col("daily_sales")
-    is_constant = (F.count(sales) > 1) & (F.min(sales) == F.max(sales))
-    stats = history.groupBy("stock_code").agg(
-        F.avg(sales).alias("avg_daily_sales"),
-        at_percent(F.sort_array(F.collect_list(sales)), 50).alias("median_daily_sales"),
-        F.when(is_constant, 0.0).otherwise(F.stddev_samp(sales)).alias("stddev_daily_sales"),
-        F.min("tbl_dt").alias("first_seen_dt"),
-        F.max("tbl_dt").alias("last_seen_dt"),
-        F.count(sales).alias("active_days"),
-    )
-    return assign_tier(stats, cfg)
+def product_tiers(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
+    """Each product's total ``revenue``, its mean per selling day and its tier, from running sums alone."""
+    totals = F.sum("daily_sales").alias("revenue"), F.avg("daily_sales").alias("avg_daily_sales")
+    return assign_tier(history.groupBy("stock_code").agg(*totals), cfg)
 
 
 def sales_series(history: DataFrame) -> DataFrame:
@@ -97,3 +92,21 @@ def sales_series(history: DataFrame) -> DataFrame:
 def with_tier(products: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     """Add ``avg_daily_sales`` and ``tier`` from each product's ``series``."""
     return assign_tier(products.withColumn("avg_daily_sales", mean("series", lambda entry: entry["daily_sales"])), cfg)
+
+
+def product_stats(products: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
+    """Each product's mean, median and spread per selling day, its first and last day, and its tier."""
+    amounts, days, n_days = F.col("series.daily_sales"), F.col("series.tbl_dt"), F.size("series")
+    squared_gaps = total(amounts, lambda amount: (amount - F.col("avg_daily_sales")) ** 2)
+    # The mean of equal amounts can miss them by a last digit, which must not show as spread.
+    variation = F.when(F.array_min(amounts) == F.array_max(amounts), 0.0).otherwise(squared_gaps)
+    return with_tier(products, cfg).select(
+        "stock_code",
+        "avg_daily_sales",
+        median_sales("series").alias("median_daily_sales"),
+        F.sqrt(F.try_divide(variation, n_days - 1)).alias("stddev_daily_sales"),
+        F.array_min(days).alias("first_seen_dt"),
+        F.array_max(days).alias("last_seen_dt"),
+        n_days.cast("long").alias("active_days"),
+        "tier",
+    )

@@ -23,6 +23,8 @@ LEAST_LOSS = 1e-6
 # A silence less likely than this is suspect.
 SUSPECT_CHANCE = 0.05
 
+COLOR_CHANGE_COLUMNS = ["reading_id", "stock_code", "observation_date", "old_color", "balance_color", "current_balance"]
+
 _BEFORE_ALL_HOURS = -(2**62)
 
 
@@ -53,9 +55,9 @@ def stockout_episodes(balances: DataFrame, cfg: Settings = DEFAULTS) -> DataFram
 def color_changes(readings: DataFrame, known: DataFrame | None = None, cfg: Settings = DEFAULTS) -> DataFrame:
     """The readings that change their product's colour, taken in the order in which they were received.
 
-    ``readings`` are usable and free of copies; ``known`` holds each product's newest reading from
-    before them. A reading counts only if it is newer than all before it, so the newest one so far
-    always carries the current colour.
+    ``readings`` are usable, and ``known`` holds each product's newest reading from before them. A
+    reading counts only if it is newer than all before it, which a copy never is. So the newest one
+    so far always carries the current colour.
     """
     rows = readings.withColumn("hour", hour_number("received_at"))
     if known is not None:
@@ -63,17 +65,12 @@ def color_changes(readings: DataFrame, known: DataFrame | None = None, cfg: Sett
     order = ["received_at", "reading_id"]
     rows = preceding_max(rows, ["stock_code"], order, F.col("hour"), reading_recency(), "before")
     is_accepted = F.isnull("before") | (reading_recency() > F.col("before"))
+    old_color = F.when(F.isnotnull("before"), color_of(F.col("before.current_balance"), cfg))
     return (
         rows.where((F.col("hour") > _BEFORE_ALL_HOURS) & is_accepted)
-        .select(
-            "reading_id",
-            "stock_code",
-            "observation_date",
-            F.when(F.isnotnull("before"), color_of(F.col("before.current_balance"), cfg)).alias("old_color"),
-            color_of(F.col("current_balance"), cfg).alias("balance_color"),
-            "current_balance",
-        )
+        .withColumns({"old_color": old_color, "balance_color": color_of(F.col("current_balance"), cfg)})
         .where(~F.col("old_color").eqNullSafe(F.col("balance_color")))
+        .select(COLOR_CHANGE_COLUMNS)
     )
 
 
@@ -180,6 +177,7 @@ def sales_after_readings(sales: DataFrame, readings: DataFrame) -> DataFrame:
         sales.unionByName(readings.distinct(), allowMissingColumns=True)
         .withColumn("direction", F.explode(F.lit([-1, 1])))
         .withColumn("reading_day", F.when(is_reading | (F.col("direction") < 0), day).otherwise(F.date_sub(day, 1)))
+        .join(readings.select("stock_code", day.alias("reading_day")).distinct(), ["stock_code", "reading_day"], "semi")
     )
     # A reading counts as a shade later than a sale at its time: it excludes that sale today, and
     # includes its twin tomorrow.

@@ -16,28 +16,25 @@ from stockcast.operators.backtest import backtest
 from stockcast.operators.balance import balance_snapshot, imputed_balance, usable_readings
 from stockcast.operators.forecast import fit_model, forecast_for_day, forecast_on
 from stockcast.operators.history import anchor_date, daily_history, normalize_key, sale_lines, sales_series
+from stockcast.schemas import KPI_COLUMNS
 
-KPI_KEY = ["stock_code", "observation_date"]
-KPI_COLUMNS = [
-    "stock_code",
-    "country",
-    "tier",
-    "current_balance",
-    "corrected_forecast",
-    "oos_threshold",
-    "is_oos",
-    "reorder_qty",
-    "balance_color",
-    "wape",
-    "observation_date",
-]
 OUTLOOK_COLUMNS = ["tier", "forecast", "wape", "bias_correction"]
 
 
+def latest_shipments(lines: DataFrame) -> DataFrame:
+    """The time and country of each product's latest line that has a country, returns included.
+
+    Ties go to the greatest country. Picking a row by a compound value makes Spark sort its input, so
+    a plain maximum per spelling and country shrinks the lines first.
+    """
+    per_country = lines.groupBy("stock_code", "country").agg(F.max("invoice_date").alias("invoice_date"))
+    latest = normalize_key(per_country).groupBy("stock_code").agg(F.max(shipment_recency()).alias("latest"))
+    return latest.select("stock_code", "latest.*")
+
+
 def latest_country(lines: DataFrame) -> DataFrame:
-    """The country of each product's latest line that has one, returns included; ties go to the greatest."""
-    latest = F.max(shipment_recency())["country"]
-    return normalize_key(lines).groupBy("stock_code").agg(latest.alias("country"))
+    """The country to which each product was last shipped; null if no line names one."""
+    return latest_shipments(lines).drop("invoice_date")
 
 
 def demand_outlook(products: DataFrame, anchor: Day, as_of: Day, cfg: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import DAY_NAMES
 from stockcast.functions.numeric import ratio
-from stockcast.operators.history import assign_tier, dated
+from stockcast.operators.history import dated, product_tiers
 
 
 def share_of_total(column: str) -> Column:
@@ -49,11 +49,8 @@ def tier_counts(stats: DataFrame) -> DataFrame:
 
 def tier_pareto(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     """Each tier's products and revenue, and their shares of the whole."""
-    products = history.groupBy("stock_code").agg(
-        F.avg("daily_sales").alias("avg_daily_sales"), F.sum("daily_sales").alias("revenue")
-    )
     return (
-        assign_tier(products, cfg)
+        product_tiers(history, cfg)
         .groupBy("tier")
         .agg(F.count("*").alias("n_products"), F.sum("revenue").alias("total_revenue"))
         .withColumns({"pct_products": share_of_total("n_products"), "pct_revenue": share_of_total("total_revenue")})

@@ -1,17 +1,14 @@
 """Writing the numbers behind every chart and card from the stored layers."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.operators import model_reports, sales_reports, stock_reports
 from stockcast.plans.warehouse import Warehouse
-
-# Most reports are too small to fill a cluster, so several run side by side.
-CONCURRENT_REPORTS = 4
+from stockcast.session import side_by_side
 
 
 def _reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings) -> dict[str, Callable[[], DataFrame]]:
@@ -43,6 +40,4 @@ def write_reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings = DEFAUL
     def write(name: str) -> int:
         return warehouse.table(f"reports/{name}").overwrite(reports[name]())
 
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(warehouse.spark)(write), name) for name in reports}
-        return {name: report.result() for name, report in running.items()}
+    return dict(zip(reports, side_by_side(warehouse.spark, [partial(write, name) for name in reports])))

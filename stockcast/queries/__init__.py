@@ -3,3 +3,20 @@
 A query that stores tables does so in a fresh scratch folder, so calls never affect one another.
 To keep tables from day to day, use the jobs in ``stockcast.plans`` and ``stockcast.streaming``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockcast.queries import forecasting, ingestion, jobs, layers, learned, quality, reports, stock, streams
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's topic modules."""
+    return {
+        name: function
+        for module in (jobs, ingestion, layers, reports, forecasting, stock, quality, streams, learned)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

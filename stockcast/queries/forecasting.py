@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import backtest, demand, tuning
-from stockcast.operators.history import daily_history, product_stats, sale_lines, sales_series, trading_days
+from stockcast.operators.history import daily_history, product_tiers, sale_lines, sales_series, trading_days
 from stockcast.queries.common import history_and_anchor, history_of, invoice_lines, series_and_anchor
 
 
@@ -36,7 +36,7 @@ def forecast_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_cut_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue cuts that give a 22/38/40 tier split, and how many products would move."""
-    return tuning.tier_cut_calibration(product_stats(history_of(spark, data_dir)))
+    return tuning.tier_cut_calibration(product_tiers(history_of(spark, data_dir)))
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:

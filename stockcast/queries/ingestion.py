@@ -12,6 +12,7 @@ from stockcast.plans.maintenance import CONFIRMATION, reset_raw
 from stockcast.plans.warehouse import Warehouse
 from stockcast.queries.common import invoice_lines, upload_archive
 from stockcast.schemas import LINE_FIELDS
+from stockcast.session import handling_many_files, summary_frame
 from stockcast.sources import sales_csv
 from stockcast.sources.landing import count_landed_files
 from stockcast.sources.scratch import new_folder
@@ -88,7 +89,7 @@ def ingest_in_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.append((run_no, new_files, ignored, table_rows - n_rows, table_rows, oldest_day))
         n_files, n_rows = n_files + new_files, table_rows
     columns = "run_no int, new_files long, ignored_uploads long, rows_added long, table_rows long, oldest_day date"
-    return spark.createDataFrame(runs, columns)
+    return summary_frame(spark, runs, columns)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +98,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.land(earliest_uploads(archive.uploads), warehouse.landing)
     locations = warehouse.landing, warehouse.raw, warehouse.checkpoint
     files_per_batch = math.ceil(count_landed_files(spark, warehouse.landing) / BATCHES_AROUND_OUTAGE)
-    stop_inside_batch(start_ingest(*locations, files_per_batch=files_per_batch))
-    ingest_incremental(*locations, files_per_batch=files_per_batch)
+    in_batches = {"maxFilesPerTrigger": str(max(1, files_per_batch))}
+    with handling_many_files(spark):
+        stop_inside_batch(start_ingest(*locations, options=in_batches))
+    ingest_incremental(*locations, options=in_batches)
     return _line_totals(warehouse.raw.read(), "source_file", "tbl_dt")
 
 
@@ -132,4 +135,4 @@ def reset_and_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.land(latest_uploads(archive.uploads), warehouse.landing)
     _ingest(warehouse)
     take_stock("reloaded")
-    return spark.createDataFrame(phases, "phase string, landing_files long, table_rows long, total_quantity long")
+    return summary_frame(spark, phases, "phase string, landing_files long, table_rows long, total_quantity long")

@@ -27,7 +27,7 @@ def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day with a sale, from which all windows count back."""
-    return spark.createDataFrame([(history.anchor_date(valid_sales(spark, data_dir)),)], "anchor_date date")
+    return history.last_sale_day(valid_sales(spark, data_dir))
 
 
 def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's revenue statistics and tier, and log the size of each tier."""
-    stats = stored(history.product_stats(history_of(spark, data_dir)), "product_stats")
+    stats = stored(history.product_stats(history.sales_series(history_of(spark, data_dir))), "product_stats")
     log.info("products per tier: %s", dict(sales_reports.tier_counts(stats).collect()))
     return stats
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.operators import model_reports, sales_reports, sketches, stock_reports
 from stockcast.operators.backtest import forecast_accuracy
 from stockcast.operators.forecast import forecast
-from stockcast.operators.history import product_stats, sale_lines, with_tier
+from stockcast.operators.history import product_tiers, sale_lines, with_tier
 from stockcast.queries.common import history_of, invoice_lines, kpis_of, series_and_anchor
 from stockcast.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products in each tier."""
-    return sales_reports.tier_counts(product_stats(history_of(spark, data_dir)))
+    return sales_reports.tier_counts(product_tiers(history_of(spark, data_dir)))
 
 
 def tier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

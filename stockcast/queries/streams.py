@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.planning import weekday_demand
 from stockcast.queries.common import invoice_lines, series_and_anchor, stock_counts
-from stockcast.schemas import LINE_FIELDS
+from stockcast.schemas import LINE_FIELDS, SALE_FIELDS
 from stockcast.sources.inputs import read_input
 from stockcast.sources.scratch import materialize
 from stockcast.streaming.combined import live_kpis, live_sales_at_zero_stock
@@ -15,8 +15,6 @@ from stockcast.streaming.replay import Feed, replay
 from stockcast.streaming.sales import live_distinct_lines, live_history, live_recent_sales
 from stockcast.streaming.stock import live_alerts, live_balances, live_color_changes
 
-SALE_FIELDS = ("stock_code", "quantity", "unit_price", "invoice_date")
-
 
 def _line_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
     return Feed(invoice_lines(spark, data_dir).select(*columns, "ingested_at"), "ingested_at")
@@ -43,8 +41,7 @@ def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest stock balance, from an out-of-order feed."""
-    balances = replay(live_balances, _count_feed(spark, data_dir))
-    return balances.select("stock_code", "reading_id", "observation_date", "current_balance", "balance_color")
+    return replay(live_balances, _count_feed(spark, data_dir))
 
 
 def stream_oos_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_at_zero_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that keep selling in the day after they were reported empty."""
     feeds = _line_feed(spark, data_dir, *SALE_FIELDS), _count_feed(spark, data_dir)
-    return replay(live_sales_at_zero_stock, *feeds).drop("reading_day")
+    return replay(live_sales_at_zero_stock, *feeds)
 
 
 def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:

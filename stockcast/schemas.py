@@ -1,4 +1,6 @@
-"""Column names and types of the input tables."""
+"""Column names and types of the input tables and of the KPI table."""
+
+from collections.abc import Mapping
 
 # The fields of an invoice line, in the order in which CSV files carry them.
 LINE_FIELDS = {
@@ -12,6 +14,9 @@ LINE_FIELDS = {
     "country": "string",
 }
 
+# The fields that decide whether a line is a sale, of what, when and for how much.
+SALE_FIELDS = ("stock_code", "quantity", "unit_price", "invoice_date")
+
 INPUT_TABLES = {
     "invoice_lines": {**LINE_FIELDS, "ingested_at": "timestamp_ntz", "source_file": "string"},
     "stock_counts": {
@@ -42,3 +47,33 @@ INPUT_TABLES = {
         "exit_message": "string",
     },
 }
+
+KPI_KEY = ["stock_code", "observation_date"]
+KPI_COLUMNS = [
+    "stock_code",
+    "country",
+    "tier",
+    "current_balance",
+    "corrected_forecast",
+    "oos_threshold",
+    "is_oos",
+    "reorder_qty",
+    "balance_color",
+    "wape",
+    "observation_date",
+]
+
+# The serving table's limits: characters per text column, and the type of each amount.
+TEXT_LENGTHS = {"stock_code": 20, "country": 50, "tier": 15, "balance_color": 10}
+AMOUNT_TYPES = {
+    "current_balance": "decimal(12,2)",
+    "corrected_forecast": "decimal(12,2)",
+    "oos_threshold": "decimal(12,2)",
+    "reorder_qty": "decimal(12,2)",
+    "wape": "decimal(5,2)",
+}
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1,9 +1,20 @@
-"""Short-lived changes to a Spark session that belongs to the caller."""
+"""Working with a Spark session that belongs to the caller, and leaving it as it was found."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Result = TypeVar("Result")
+
+# Jobs that are too small to fill a cluster run this many at a time.
+CONCURRENT_JOBS = 6
 
 
 @contextmanager
@@ -19,6 +30,18 @@ def preferring(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def handling_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Prefer options that suit a file or folder per day, where opening a file can cost more than filling it.
+
+    A small write keeps all cores busy, and listing takes one task per core instead of one per path.
+    """
+    options = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return preferring(spark, options)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage is kept, so lost blocks are recomputed."""
@@ -27,3 +50,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark jobs at the same time. All of them end before a result or an error is returned."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def summary_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of figures as a DataFrame. They become part of the plan, so reading them needs no task."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

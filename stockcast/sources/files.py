@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark is configured to use for a path."""
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +8,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -30,11 +32,11 @@ class FileSystem:
         """The names of the files and folders directly in ``folder``; none if it is absent."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._fs.listStatus(self._path(folder))))
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
+        return self._paths(self._fs.globStatus(self._path(pattern)))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file."""
@@ -66,3 +68,10 @@ class FileSystem:
     def delete_on_exit(self, path: str) -> None:
         """Have a folder deleted when the Spark application ends."""
         self._fs.deleteOnExit(self._path(path))
+
+    def _paths(self, statuses: JavaArray | None) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call instead of several per entry."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")

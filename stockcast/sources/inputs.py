@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.schemas import INPUT_TABLES
+from stockcast.schemas import INPUT_TABLES, ddl
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -12,5 +12,4 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet data at any path as the input table ``table``."""
-    columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in INPUT_TABLES[table].items()]
-    return spark.read.parquet(path).selectExpr(*columns)
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)

@@ -11,8 +11,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators.kpi import KPI_COLUMNS, KPI_KEY
-from stockcast.operators.serving import AMOUNT_TYPES, TEXT_LENGTHS
+from stockcast.schemas import AMOUNT_TYPES, KPI_COLUMNS, KPI_KEY, TEXT_LENGTHS
 
 OPTION_PREFIX = "spark.stockcast.serving."
 URL_OPTION = f"{OPTION_PREFIX}url"

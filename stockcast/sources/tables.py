@@ -2,24 +2,17 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockcast.operators.keys import replace_by_key
-from stockcast.session import cached, preferring
+from stockcast.session import handling_many_files
 from stockcast.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-# Opening a file costs more than filling a small one, so a write into many partitions should keep
-# all cores busy even when it has few bytes.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
-_PENDING, _APPLIED = "pending", "applied"
-
 
 class Table:
     """A Parquet folder, optionally partitioned, with its schema noted beside the data.
@@ -35,13 +28,18 @@ class Table:
         self.name = path.rstrip("/").rpartition("/")[2]
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark, path)
-        self._schema_note = f"{path}/_schema.json"
-        self._staged_rows = f"{path}/_merge/rows"
-        self._merge_state = f"{path}/_merge/state"
+
+    def note(self, name: str) -> str:
+        """A short text kept beside the data; empty if there is none. An overwrite clears all notes."""
+        return self._files.read_text(f"{self.path}/_{name}")
+
+    def set_note(self, name: str, text: str) -> None:
+        """Keep a short text beside the data, in a file that Spark's readers skip."""
+        self._files.write_text(f"{self.path}/_{name}", text)
 
     def schema(self) -> StructType | None:
         """The table's schema, or None if it was never written or its last overwrite broke off."""
-        noted = self._files.read_text(self._schema_note)
+        noted = self.note("schema.json")
         return StructType.fromJson(json.loads(noted)) if noted else None
 
     def exists(self) -> bool:
@@ -53,7 +51,7 @@ class Table:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows whose first partition column holds one of ``values``, which may include None."""
@@ -61,10 +59,6 @@ class Table:
         wanted = column.isin([value for value in values if value is not None])
         return self.read().where(wanted | column.isNull() if None in values else wanted)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the first partition column among ``rows``: one per folder they belong in."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
-
     def count(self) -> int | None:
         """The number of rows, or None if the table is absent."""
         return self.read().count() if self.exists() else None
@@ -77,12 +71,19 @@ class Table:
                 raise ValueError(f"{self.name} stores {known[field.name].simpleString()}, not {field.simpleString()}")
         added = [field for field in schema if field.name not in known.names]
         if added:
-            self._files.write_text(self._schema_note, StructType(known.fields + added).json())
+            self.set_note("schema.json", StructType(known.fields + added).json())
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table's rows and schema, and report how many rows it now has."""
+        """Replace the table's rows and schema, and report how many rows it now has.
+
+        A folder that holds anything but a table's files is refused, in case the path is a mistake.
+        """
+        table_files = ("_", ".", "part-", *(f"{column}=" for column in self.partition_by))
+        foreign = [name for name in self._files.children(self.path) if not name.startswith(table_files)]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
         self._write(rows, "overwrite", "static")
-        self.add_columns(rows.schema)
+        self.set_note("schema.json", rows.schema.json())
         n_rows = self.read().count()
         log.info("%s rows=%d", self.name, n_rows)
         return n_rows
@@ -90,45 +91,17 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
         self.add_columns(rows.schema)
-        self._write(rows, "append", "static")
+        with handling_many_files(self.spark):
+            self._write(rows.hint("rebalance", *self.partition_by), "append", "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep all others. Safe to repeat."""
         self._write(rows, "overwrite", "dynamic")
         self.add_columns(rows.schema)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
-
-        The result is staged before any partition is replaced, and the next merge completes a
-        replacement that broke off. So no row is lost, and if ``combine`` ignores changes it has
-        already seen, a failed merge can simply be repeated.
-        """
-        if not self.exists():
-            self.replace_partitions(changes)
-            return
-        self._apply_staged()
-        with cached(changes):
-            current = self.read_partitions(self.partitions_of(changes))
-            combine(current, changes).write.mode("overwrite").parquet(self._staged_rows)
-        self._files.write_text(self._merge_state, _PENDING)
-        self._apply_staged()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by ``key``, which must determine the partition."""
-        self.merge(changes, lambda current, newer: replace_by_key(current, newer, key))
-
-    def _apply_staged(self) -> None:
-        if self._files.read_text(self._merge_state) == _PENDING:
-            self.replace_partitions(self.spark.read.schema(self.schema()).parquet(self._staged_rows))
-            self._files.write_text(self._merge_state, _APPLIED)
-
     def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
-        # Rebalancing gathers a partition's rows into few files, yet splits one that is oversized.
-        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        with preferring(rows.sparkSession, SPREAD_SMALL_WRITES if self.partition_by else {}):
-            writer.parquet(self.path, partitionBy=self.partition_by or None)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
+        writer.parquet(self.path, partitionBy=self.partition_by or None)
 
 
 def table_row_counts(tables: Iterable[Table]) -> dict[str, int | None]:

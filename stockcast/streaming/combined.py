@@ -10,65 +10,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
-from stockcast.functions.cleaning import is_paid, line_value, reading_recency, shipment_recency
-from stockcast.functions.numeric import settle
-from stockcast.operators.balance import balance_snapshot, usable_readings
-from stockcast.operators.history import HISTORY_KEY, anchor_date, normalize_key, sale_lines, sales_series
+from stockcast.operators.balance import balance_snapshot, newest_per_day, usable_readings
+from stockcast.operators.history import anchor_date, sale_lines, sales_series
 from stockcast.operators.inventory import sales_after_readings
-from stockcast.operators.kpi import demand_outlook, latest_country, oos_kpis
+from stockcast.operators.kpi import demand_outlook, latest_shipments, oos_kpis
+from stockcast.plans.increments import IncrementalHistory
+from stockcast.schemas import KPI_COLUMNS, SALE_FIELDS
+from stockcast.session import side_by_side
+from stockcast.sources.incremental import EventLog, MonthlyTable, ProductTable
 from stockcast.sources.tables import Table
-from stockcast.streaming.live_table import EventLog, LiveTable, monthly_table, upsert_by_month
+from stockcast.streaming.live_table import LiveTable
 
 ONE_DAY = timedelta(days=1)
-
-
-def _daily_activity(lines: DataFrame, counts: DataFrame) -> DataFrame:
-    """All that the KPIs need of a product's day: its revenue, its last shipment and its last reading."""
-    line_facts = normalize_key(lines).select(
-        "stock_code",
-        F.to_date("invoice_date").alias("tbl_dt"),
-        F.when(is_paid(), line_value()).alias("revenue"),
-        shipment_recency().alias("shipment"),
-    )
-    count_facts = usable_readings(counts).select(
-        "stock_code", F.col("observation_date").alias("tbl_dt"), reading_recency().alias("reading")
-    )
-    return (
-        line_facts.unionByName(count_facts, allowMissingColumns=True)
-        .groupBy(HISTORY_KEY)
-        .agg(
-            settle(F.sum("revenue")).alias("daily_sales"),
-            F.max("shipment").alias("shipment"),
-            F.max("reading").alias("reading"),
-        )
-    )
-
-
-def _kpis_from_activity(activity: DataFrame, cfg: Settings) -> DataFrame:
-    history = activity.where(F.isnotnull("daily_sales"))
-    anchor = anchor_date(history)
-    return oos_kpis(
-        balance_snapshot(activity.select("stock_code", "reading.*"), anchor),
-        demand_outlook(sales_series(history), anchor, anchor, cfg),
-        latest_country(activity.select("stock_code", "shipment.*")),
-        cfg,
-    )
+MATCH_COLUMNS = ["reading_id", "stock_code", "n_lines", "revenue", "first_sale_at"]
 
 
 def live_kpis(lines: DataFrame, counts: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
     """The KPI table for everything received so far, refreshed after each batch.
 
     A newer sales day moves every product's windows, so all KPI rows are recomputed. That is done from
-    a table of one row per product and day, which is kept incrementally; no line is read twice.
+    three summaries which are kept incrementally; the lines of earlier batches are never read again.
     """
     spark = lines.sparkSession
-    activity, kpis = monthly_table(spark, f"{folder}/activity"), Table(spark, f"{folder}/oos_kpis")
+    history = IncrementalHistory(spark, f"{folder}/daily_history")
+    shipments = ProductTable(spark, f"{folder}/latest_shipments")
+    balances = MonthlyTable(spark, f"{folder}/daily_balances", "observation_date")
+    kpis = Table(spark, f"{folder}/oos_kpis")
+    arrivals = lines.select(*SALE_FIELDS, "country").unionByName(usable_readings(counts), allowMissingColumns=True)
 
-    def on_batch(changed: DataFrame, _: int) -> None:
-        upsert_by_month(activity, changed, HISTORY_KEY, "tbl_dt")
-        kpis.overwrite(_kpis_from_activity(activity.read(), cfg))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new_lines, new_readings = batch.where(F.isnull("reading_id")), batch.where(F.isnotnull("reading_id"))
+        updates = [
+            lambda: history.add(new_lines, batch_id),
+            lambda: shipments.accumulate(new_lines, latest_shipments, batch_id),
+            lambda: balances.accumulate(new_readings, newest_per_day, batch_id),
+        ]
+        side_by_side(spark, updates)
+
+        sales = history.read()
+        anchor = anchor_date(sales)
+        outlook = demand_outlook(sales_series(sales), anchor, anchor, cfg)
+        kpis.overwrite(oos_kpis(balance_snapshot(balances.read(), anchor), outlook, shipments.read(), cfg))
 
-    return LiveTable(_daily_activity(lines, counts), on_batch, kpis, folder)
+    return LiveTable(arrivals, on_batch, folder, kpis, KPI_COLUMNS)
 
 
 def live_sales_at_zero_stock(lines: DataFrame, counts: DataFrame, folder: str) -> LiveTable:
@@ -76,8 +60,9 @@ def live_sales_at_zero_stock(lines: DataFrame, counts: DataFrame, folder: str) -
 
     Both sides are logged, and a batch rematches only the readings of the days that it can affect.
     """
-    spark = lines.sparkSession
-    log, matches = EventLog(spark, f"{folder}/events", "at"), monthly_table(spark, f"{folder}/matches")
+    spark, is_reading = lines.sparkSession, F.isnotnull("reading_id")
+    log = EventLog(spark, f"{folder}/events", "at")
+    matches = MonthlyTable(spark, f"{folder}/matches", "reading_day")
     sales = sale_lines(lines).select("stock_code", F.col("invoice_date").alias("at"), "line_revenue")
     empty = usable_readings(counts).where(F.col("current_balance") <= 0)
     events = sales.where(F.isnotnull("at")).unionByName(
@@ -86,15 +71,15 @@ def live_sales_at_zero_stock(lines: DataFrame, counts: DataFrame, folder: str) -
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         by_moment = batch.groupBy("stock_code", "at", "reading_id")
-        log.append(by_moment.agg(F.count("*").alias("n_lines"), F.sum("line_revenue").alias("revenue")), batch_id)
+        log.add_batch(by_moment.agg(F.count("*").alias("n_lines"), F.sum("line_revenue").alias("revenue")), batch_id)
 
-        new_days = log.days_of(log.table.read().where(F.col("batch_id") == batch_id))
-        reading_days = new_days | {day - ONE_DAY for day in new_days}
-        sale_days = reading_days | {day + ONE_DAY for day in new_days}
+        new_days = log.days_of(log.read_batch(batch_id))
+        affected = log.read_days(new_days | {day - ONE_DAY for day in new_days}).where(is_reading)
+        reading_days = log.days_of(affected)
+        nearby = log.read_days(reading_days | {day + ONE_DAY for day in reading_days}).where(~is_reading)
         found = sales_after_readings(
-            log.read_days(sale_days).where(F.isnull("reading_id")).select("stock_code", "at", "n_lines", "revenue"),
-            log.read_days(reading_days).where(F.isnotnull("reading_id")).select("stock_code", "at", "reading_id"),
+            nearby.select("stock_code", "at", "n_lines", "revenue"), affected.select("stock_code", "at", "reading_id")
         )
-        upsert_by_month(matches, found, ["reading_id"], "reading_day")
+        matches.upsert(found, ["reading_id"], batch_id)
 
-    return LiveTable(events, on_batch, matches, folder)
+    return LiveTable(events, on_batch, folder, matches, MATCH_COLUMNS)

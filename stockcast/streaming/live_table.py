@@ -1,86 +1,43 @@
-"""Tables that a stream keeps current, and the two ways in which a batch is written to one.
+"""Tables that a stream keeps current.
 
-After a failure Spark repeats the last batch with the same rows and the same id. Both ways leave a
-table unchanged by such a repeat, so no row is lost or doubled.
+No row may be dropped for being late, so no watermark could ever evict streaming state, and a state
+store would grow into a second copy of the table. The jobs therefore keep no state but their tables.
+After a failure Spark repeats the last batch with the same rows and the same id. Every write is keyed
+by that id, so no row is lost or doubled.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockcast.functions.dates import is_among, month_start
-from stockcast.operators.keys import join_on_key
 from stockcast.sources.tables import Table
 from stockcast.streaming import runner
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream, what to do with each of its batches, and the table that results, all under ``folder``."""
+    """A stream, what to do with each of its batches, and the table and columns that result.
+
+    The job's tables and its checkpoint lie under ``folder`` and only make sense together.
+    """
 
     stream: DataFrame
     on_batch: Callable[[DataFrame, int], None]
-    table: Table
     folder: str
+    table: Table
+    columns: Sequence[str]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, and run at an interval such as ``"1 minute"`` or until caught up."""
-        job = self.stream.writeStream.outputMode("update").foreachBatch(self.on_batch)
-        return runner.start(self.stream.sparkSession, job, f"{self.folder}/checkpoint", every)
+        job = self.stream.writeStream.foreachBatch(self.on_batch)
+        return runner.start(job, f"{self.folder}/checkpoint", every)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then return."""
         runner.finish(self.start())
 
     def read(self) -> DataFrame:
-        """The current rows, without the columns that only serve to partition them."""
-        return self.table.read().drop(*self.table.partition_by)
-
-
-def monthly_table(spark: SparkSession, path: str) -> Table:
-    """A table in monthly partitions, so that a batch rewrites only the months it has rows for."""
-    return Table(spark, path, ["month_start"])
-
-
-def upsert_by_month(table: Table, changes: DataFrame, key: Sequence[str], day: str) -> None:
-    """Insert or replace rows of a ``monthly_table``, each in the month of its column ``day``."""
-    table.upsert(changes.withColumn("month_start", month_start(day)), key)
-
-
-class EventLog:
-    """An append-only table of timed rows, stored by month and by the batch that brought them.
-
-    It stands in for streaming state where that would hold the whole stream: old months cost nothing
-    until a late row asks for them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, time_column: str):
-        self.table = Table(spark, path, ["month_start", "batch_id"])
-        self._day = F.to_date(time_column)
-
-    def days_of(self, rows: DataFrame) -> set[date | None]:
-        """The days on which ``rows`` fall. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self._day).distinct().collect()}
-
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """The stored rows of some days, where None stands for the undated ones."""
-        months = {day and day.replace(day=1) for day in days}
-        return self.table.read_partitions(months).where(is_among(self._day, days))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, replacing whatever an earlier attempt at the batch left."""
-        self.table.replace_partitions(
-            rows.withColumns({"month_start": month_start(self._day), "batch_id": F.lit(batch_id).cast("long")})
-        )
-
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
-        """Store one copy of each row whose ``key`` no earlier batch brought. Copies share their day."""
-        unseen = rows.distinct()
-        if self.table.exists():
-            earlier = self.read_days(self.days_of(rows)).where(F.col("batch_id") < batch_id)
-            unseen = join_on_key(unseen, earlier, key, "left_anti")
-        self.append(unseen, batch_id)
+        """The current rows."""
+        return self.table.read().select(*self.columns)

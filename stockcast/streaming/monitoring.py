@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 
 from stockcast.operators.monitoring import ended_runs, failure_rates
-from stockcast.session import cached
-from stockcast.streaming.live_table import EventLog, LiveTable, monthly_table, upsert_by_month
+from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.streaming.live_table import LiveTable
+
+RATE_COLUMNS = ["log_date", "job_name", "n_ended", "n_failed", "failure_rate"]
 
 
 def live_failure_rates(run_log: DataFrame, folder: str) -> LiveTable:
     """Each job's failure rate per day. Repeated records count once, and late ones restate their day."""
     spark = run_log.sparkSession
-    log, rates = EventLog(spark, f"{folder}/ended_runs", "logged_at"), monthly_table(spark, f"{folder}/rates")
+    log = EventLog(spark, f"{folder}/ended_runs", "logged_at")
+    rates = MonthlyTable(spark, f"{folder}/rates", "log_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            log.append_unseen(batch, batch_id, key=batch.columns)
-            restated = failure_rates(log.read_days(log.days_of(batch)))
-        upsert_by_month(rates, restated, ["log_date", "job_name"], "log_date")
+        days = log.days_of(batch)
+        log.add_unseen(batch, batch_id, key=batch.columns, days=days)
+        rates.upsert(failure_rates(log.read_days(days)), ["log_date", "job_name"], batch_id)
 
-    return LiveTable(ended_runs(run_log), on_batch, rates, folder)
+    return LiveTable(ended_runs(run_log), on_batch, folder, rates, RATE_COLUMNS)

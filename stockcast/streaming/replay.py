@@ -1,6 +1,6 @@
 """Running a streaming job over stored tables, as if their rows were arriving again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from stockcast.sources.files import FileSystem
 from stockcast.sources.scratch import discard, new_folder
 from stockcast.streaming.live_table import LiveTable
 
+# By default a replay delivers a backlog, and then the last tenth of the time as a fresh arrival.
+BACKLOG_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -19,19 +22,19 @@ class Feed:
     rows: DataFrame
     arrived_at: str
 
-    def deliveries(self, count: int) -> list[DataFrame]:
-        """All rows, cut into ``count`` equal spans of arrival time, oldest first."""
+    def deliveries(self, cuts: Sequence[float]) -> list[DataFrame]:
+        """All rows, oldest first, cut at rising fractions of the time over which they arrived."""
         arrival = F.col(self.arrived_at)
         first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
         parts, rest = [], self.rows
-        for step in range(1, count):
-            cut = as_time(first and first + (last - first) * step / count)
+        for fraction in cuts:
+            cut = as_time(first and first + (last - first) * fraction)
             parts.append(rest.where(arrival < cut))
             rest = self.rows.where(arrival >= cut)
         return [*parts, rest]
 
 
-def replay(job: Callable[..., LiveTable], *feeds: Feed, deliveries: int = 2) -> DataFrame:
+def replay(job: Callable[..., LiveTable], *feeds: Feed, cuts: Sequence[float] = (BACKLOG_SHARE,)) -> DataFrame:
     """Feed ``job(*streams, folder)`` in order of arrival and return its final table.
 
     The job ends after each delivery and is started afresh for the next, so that all it knows of
@@ -45,7 +48,7 @@ def replay(job: Callable[..., LiveTable], *feeds: Feed, deliveries: int = 2) ->
     streams = [spark.readStream.schema(feed.rows.schema).parquet(inbox) for feed, inbox in zip(feeds, inboxes)]
     live = job(*streams, f"{folder}/job")
 
-    for delivery in zip(*(feed.deliveries(deliveries) for feed in feeds)):
+    for delivery in zip(*(feed.deliveries(cuts) for feed in feeds)):
         for rows, inbox in zip(delivery, inboxes):
             rows.write.mode("append").parquet(inbox)
         live.catch_up()

@@ -1,26 +1,14 @@
 """Starting, awaiting and stopping streaming queries."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockcast.session import preferring
-
-# No late row may be dropped, so state is never evicted and has to live on disk rather than in the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 POLL_SECONDS = 0.05
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a job. It runs at an interval such as ``"1 minute"``, or else until it has caught up."""
     timed = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
-    with preferring(spark, STATE_ON_DISK):
-        return timed.option("checkpointLocation", checkpoint).start()
+    return timed.option("checkpointLocation", checkpoint).start()
 
 
 def finish(query: StreamingQuery) -> None:

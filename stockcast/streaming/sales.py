@@ -1,46 +1,52 @@
-"""Streaming jobs over invoice lines. None has a watermark: a line counts however late it comes."""
+"""Streaming jobs over invoice lines. A line counts however late it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
-from stockcast.functions.numeric import settle
-from stockcast.operators.history import HISTORY_KEY, dated, sale_lines
-from stockcast.schemas import LINE_FIELDS
-from stockcast.streaming.live_table import EventLog, LiveTable, monthly_table, upsert_by_month
-
-
-def _upserted_totals(totals: DataFrame, day: str, folder: str) -> LiveTable:
-    table = monthly_table(totals.sparkSession, f"{folder}/totals")
-    return LiveTable(totals, lambda changed, _: upsert_by_month(table, changed, ["stock_code", day], day), table, folder)
+from stockcast.operators.history import dated, sale_lines
+from stockcast.plans.increments import IncrementalHistory
+from stockcast.schemas import LINE_FIELDS, SALE_FIELDS
+from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.streaming.live_table import LiveTable
 
 
 def live_history(lines: DataFrame, folder: str) -> LiveTable:
     """Revenue and number of sales per product and day."""
-    totals = (
-        sale_lines(lines)
-        .groupBy(HISTORY_KEY)
-        .agg(settle(F.sum("line_revenue")).alias("daily_sales"), F.count("*").alias("n_lines"))
-    )
-    return _upserted_totals(totals, "tbl_dt", folder)
+    history = IncrementalHistory(lines.sparkSession, f"{folder}/daily_history")
+    return LiveTable(lines.select(*SALE_FIELDS), history.add, folder, history.table, history.COLUMNS)
+
+
+def _window_totals(sales: DataFrame) -> DataFrame:
+    by_window = sales.groupBy("stock_code", "last_day")
+    return by_window.agg(F.sum("recent_sum").alias("recent_sum"), F.sum("n_lines").alias("n_lines"))
 
 
 def live_recent_sales(lines: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
     """Each product's revenue in every sliding window of ``recent_days`` days, named by its last day."""
-    totals = (
+    windows = MonthlyTable(lines.sparkSession, f"{folder}/recent_sales", "last_day")
+    sales_by_window = (
         dated(sale_lines(lines))
         .withColumn("days_later", F.explode(F.lit(list(range(cfg.recent_days)))))
-        .groupBy("stock_code", F.date_add("tbl_dt", "days_later").alias("last_day"))
-        .agg(F.sum("line_revenue").alias("recent_sum"), F.count("*").alias("n_lines"))
+        .select(
+            "stock_code",
+            F.date_add("tbl_dt", "days_later").alias("last_day"),
+            F.col("line_revenue").alias("recent_sum"),
+            F.lit(1).alias("n_lines"),
+        )
     )
-    return _upserted_totals(totals, "last_day", folder)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        windows.accumulate(batch, _window_totals, batch_id)
+
+    return LiveTable(sales_by_window, on_batch, folder, windows, sales_by_window.columns)
 
 
 def live_distinct_lines(lines: DataFrame, folder: str) -> LiveTable:
     """Every line once, whether its copies come in the same file or months later."""
-    log = EventLog(lines.sparkSession, f"{folder}/lines", "invoice_date")
+    log, fields = EventLog(lines.sparkSession, f"{folder}/lines", "invoice_date"), list(LINE_FIELDS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append_unseen(batch, batch_id, key=list(LINE_FIELDS))
+        log.add_unseen(batch, batch_id, key=fields)
 
-    return LiveTable(lines.select(*LINE_FIELDS), on_batch, log.table, folder)
+    return LiveTable(lines.select(fields), on_batch, folder, log, fields)

@@ -1,41 +1,28 @@
 """Streaming jobs over the inventory feed, which repeats some readings and delivers others late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.operators.balance import newest_readings, usable_readings
-from stockcast.operators.inventory import color_changes
+from stockcast.operators.inventory import COLOR_CHANGE_COLUMNS, color_changes
 from stockcast.operators.kpi import balance_color, flag_oos, reorder_qty
 from stockcast.operators.planning import demand_on
-from stockcast.session import cached
-from stockcast.sources.files import FileSystem
-from stockcast.sources.tables import Table
-from stockcast.streaming.live_table import EventLog, LiveTable
+from stockcast.sources.incremental import EventLog, ProductTable
+from stockcast.streaming.live_table import LiveTable
 
-# Part of the stored layout: changing it means rebuilding the tables that are keyed by product.
-PRODUCT_BUCKETS = 16
+BALANCE_COLUMNS = ["stock_code", "reading_id", "observation_date", "current_balance", "balance_color"]
 ALERT_COLUMNS = ["reading_id", "stock_code", "observation_date", "current_balance", "oos_threshold", "reorder_qty"]
 
 
-def _balance_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/balances", ["bucket"])
-
-
-def _keep_newest(balances: Table, readings: DataFrame, cfg: Settings) -> None:
-    """Upsert by product, where the newer reading wins. Order and repetition of batches make no difference."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("stock_code"), F.lit(PRODUCT_BUCKETS))
-        return balance_color(newest_readings(rows), cfg).withColumn("bucket", bucket)
-
-    balances.merge(newest(readings), lambda current, changes: newest(current.unionByName(changes)))
-
-
 def live_balances(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
     """Each product's newest reading with its colour. An older count that arrives late changes nothing."""
-    balances = _balance_table(counts.sparkSession, folder)
-    return LiveTable(usable_readings(counts), lambda batch, _: _keep_newest(balances, batch, cfg), balances, folder)
+    balances = ProductTable(counts.sparkSession, f"{folder}/balances")
+
+    def on_batch(readings: DataFrame, batch_id: int) -> None:
+        balances.accumulate(readings, lambda rows: balance_color(newest_readings(rows), cfg), batch_id)
+
+    return LiveTable(usable_readings(counts), on_batch, folder, balances, BALANCE_COLUMNS)
 
 
 def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings = DEFAULTS) -> LiveTable:
@@ -53,10 +40,9 @@ def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings
             .where("is_oos")
             .transform(reorder_qty, cfg)
         )
-        with cached(alerts.select(ALERT_COLUMNS)) as raised:
-            log.append_unseen(raised, batch_id, key=["reading_id"])
+        log.add_unseen(alerts.select(ALERT_COLUMNS), batch_id, key=["reading_id"], days=log.days_of(readings))
 
-    return LiveTable(usable_readings(counts), on_batch, log.table, folder)
+    return LiveTable(usable_readings(counts), on_batch, folder, log, ALERT_COLUMNS)
 
 
 def live_color_changes(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
@@ -66,15 +52,12 @@ def live_color_changes(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS)
     a busy product's readings to a single task.
     """
     spark = counts.sparkSession
-    log, status = EventLog(spark, f"{folder}/events", "observation_date"), _balance_table(spark, folder)
-    files, emitted_note = FileSystem(spark, folder), f"{folder}/last_batch_emitted"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as readings:
-            # A repeated batch may find the status already moved on, and must then keep its events.
-            if files.read_text(emitted_note) != str(batch_id):
-                log.append(color_changes(readings, status.read() if status.exists() else None, cfg), batch_id)
-                files.write_text(emitted_note, str(batch_id))
-            _keep_newest(status, readings, cfg)
-
-    return LiveTable(usable_readings(counts), on_batch, log.table, folder)
+    log, status = EventLog(spark, f"{folder}/events", "observation_date"), ProductTable(spark, f"{folder}/status")
+
+    def on_batch(readings: DataFrame, batch_id: int) -> None:
+        # The status moves on last, so a batch that it already contains has written its events too.
+        if not status.has_merged(batch_id):
+            log.add_batch(color_changes(readings, status.read() if status.exists() else None, cfg), batch_id)
+            status.accumulate(readings, newest_readings, batch_id)
+
+    return LiveTable(usable_readings(counts), on_batch, folder, log, COLOR_CHANGE_COLUMNS)

@@ -2,11 +2,14 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stockcast.schemas import INPUT_TABLES
+from stockcast.operators.history import sales_series
+from stockcast.schemas import INPUT_TABLES, ddl
+from stockcast.session import summary_frame
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -18,7 +21,9 @@ ARROW_TYPES = {
 }
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 NAN, INF = float("nan"), float("inf")
+# A Sunday.
 LAST_DAY = datetime(2024, 3, 31)
+ANCHOR = LAST_DAY.date()
 # Clocks in the tests' time zone skip this hour.
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 
@@ -29,8 +34,21 @@ def arrow_table(name, rows):
 
 
 def frame(spark, name, rows):
-    columns = ", ".join(f"{column} {data_type}" for column, data_type in INPUT_TABLES[name].items())
-    return spark.createDataFrame(arrow_table(name, rows), columns)
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_TABLES[name]))
+
+
+def history(spark, **sales):
+    """A revenue history from ``CODE={"month-day": amount}`` in 2024, where the day None is undated."""
+    rows = [
+        (code, day and date.fromisoformat(f"2024-{day}"), float(amount))
+        for code, days in sales.items()
+        for day, amount in days.items()
+    ]
+    return summary_frame(spark, rows, "stock_code string, tbl_dt date, daily_sales double")
+
+
+def products(spark, **sales):
+    return sales_series(history(spark, **sales))
 
 
 def write_tables(folder, **tables):
@@ -52,6 +70,13 @@ def csv_line(code="A", quantity="1", time="2024-03-30 10:00:00", price="2.5", te
     return f"7,{code},{text},{quantity},{time},{price},{tail}"
 
 
+def drop_file(folder, name, *lines, header=HEADER):
+    path = Path(folder) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in (header, *lines)), encoding="utf-8")
+    return path
+
+
 CODES = [f"P{number}" for number in range(24)]
 ODD_CODES = ["p1", " P1 ", "P1\t", "P1\u00a0", "é2", "É2", "O'B", "L" * 21, "\U0001f9fa" * 20, "", "  ", None]
 COUNTRIES = ["X", "X", "X", "Y", "x", "X ", "", "C" * 51, "\uffee", "\U0001f30d", None]
@@ -151,7 +176,8 @@ def _awkward_logs(rng):
         return SKIPPED_TIME + timedelta(hours=rng.choice([-200, -168, -144, -24, -1, 0, 0.75, 5, 24]))
 
     statuses = ["Queued", "Succeeded", "Succeeded", "Failed", "Cancelled", "failed", None]
-    runs = [(rng.randrange(60), rng.choice(["a", "a", "B", None]), rng.choice(statuses), logged_at()) for _ in range(150)]
+    jobs = ["a", "a", "B", None]
+    runs = [(rng.randrange(60), rng.choice(jobs), rng.choice(statuses), logged_at()) for _ in range(150)]
     messages = [f"x rows={rows} rows=1" for rows in (0, 4, 5, 10, 11, "0" * 30 + "7", 2**63 - 1, 2**62, 2**63)]
     messages += ["rows= rows=3", "ROWS=9", "rows=-4", "error", None]
     steps = [

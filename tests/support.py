@@ -1,31 +1,17 @@
-"""Comparing Spark results with DuckDB and with one another."""
+"""Comparing Spark results with DuckDB and with one another, and making jobs fail."""
 
-import importlib
-import inspect
 import math
-import pkgutil
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 
-import stockcast.queries
 from stockcast.queries.sql import statement
 from stockcast.schemas import INPUT_TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def ready_made_queries():
-    """Every public function of the query modules, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(stockcast.queries.__path__):
-        if info.name not in ("common", "sql"):
-            module = importlib.import_module(f"stockcast.queries.{info.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def database(data_dir):
     """An in-memory copy of the input tables, which a test is free to change."""
     connection = duckdb.connect()
@@ -70,3 +56,26 @@ def assert_matches_statement(result, connection, name):
     columns = [(column, SPARK_TYPES.get(data_type, data_type.lower())) for column, data_type, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(result, stated_rows(connection, name))
+
+
+def column(rows, name, by="stock_code"):
+    """One column of a DataFrame, as a dictionary by another."""
+    return dict(rows.select(by, name).collect())
+
+
+class Outage(Exception):
+    """A failure that a test brings about on purpose."""
+
+
+@contextmanager
+def outage(owner, method, when=lambda *args: True):
+    """Make a method fail, instead of running, for the calls that ``when`` picks."""
+    original = getattr(owner, method)
+
+    def failing(*args, **options):
+        if when(*args):
+            raise Outage(method)
+        return original(*args, **options)
+
+    with mock.patch.object(owner, method, failing):
+        yield

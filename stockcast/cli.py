@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.config import DEFAULTS, Settings
+from stockcast.operators.audits import refresh_health
 from stockcast.plans import maintenance
 from stockcast.plans.increments import backfill_kpis
 from stockcast.plans.refresh import build_derived, publish_kpis, refresh_all
@@ -104,6 +105,12 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(table_row_counts([warehouse.raw, *warehouse.derived]))
 
 
+def health(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that the stored tier split, trends and out-of-stock rate lie in their usual ranges."""
+    warehouse = _warehouse(spark, args)
+    refresh_health(warehouse.forecast.read(), warehouse.kpis.read()).show()
+
+
 def reset_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the paths that have to go together to start a layer over. Nothing is deleted."""
     print(*RESETS[args.layer](_warehouse(spark, args)).paths, sep="\n")
@@ -131,6 +138,7 @@ COMMANDS = {
     report: ("root", "--settings"),
     backfill: ("root", "counts", "run_dates", "--settings"),
     status: ("root",),
+    health: ("root",),
     reset_paths: ("root", "layer", "--landing"),
     split: ("source", "target"),
     query: ("name", "data_dir", "--output"),

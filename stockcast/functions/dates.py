@@ -60,8 +60,3 @@ def period_ends(anchor: Day, periods: int, days: int) -> Column:
 def month_start(moment: Column | str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(moment), "month")
-
-
-def hour_number(moment: Column | str) -> Column:
-    """Whole hours from the start of 1970 to a zoneless timestamp."""
-    return F.unix_date(F.to_date(moment)).cast("long") * 24 + F.hour(moment)

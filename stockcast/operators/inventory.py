@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.cleaning import reading_recency
-from stockcast.functions.dates import Day, as_day, as_days, before_last_days, hour_number, in_last_days
+from stockcast.functions.dates import Day, as_day, as_days, before_last_days, in_last_days
 from stockcast.functions.numeric import ratio, settle
 from stockcast.functions.rules import color_of
 from stockcast.operators.history import dated
@@ -25,8 +25,6 @@ SUSPECT_CHANCE = 0.05
 
 COLOR_CHANGE_COLUMNS = ["reading_id", "stock_code", "observation_date", "old_color", "balance_color", "current_balance"]
 
-_BEFORE_ALL_HOURS = -(2**62)
-
 
 def stockout_episodes(balances: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     """Every unbroken run of counts below the floor, with the date of the count that ended it."""
@@ -59,15 +57,14 @@ def color_changes(readings: DataFrame, known: DataFrame | None = None, cfg: Sett
     reading counts only if it is newer than all before it, which a copy never is. So the newest one
     so far always carries the current colour.
     """
-    rows = readings.withColumn("hour", hour_number("received_at"))
+    rows = readings.distinct().withColumn("is_new", F.lit(True))
     if known is not None:
-        rows = rows.unionByName(known.select(readings.columns).withColumn("hour", F.lit(_BEFORE_ALL_HOURS)))
-    order = ["received_at", "reading_id"]
-    rows = preceding_max(rows, ["stock_code"], order, F.col("hour"), reading_recency(), "before")
+        rows = rows.unionByName(known.select(readings.columns).withColumn("is_new", F.lit(False)))
+    rows = preceding_max(rows, ["stock_code"], ["is_new", "received_at", "reading_id"], reading_recency(), "before")
     is_accepted = F.isnull("before") | (reading_recency() > F.col("before"))
     old_color = F.when(F.isnotnull("before"), color_of(F.col("before.current_balance"), cfg))
     return (
-        rows.where((F.col("hour") > _BEFORE_ALL_HOURS) & is_accepted)
+        rows.where(F.col("is_new") & is_accepted)
         .withColumns({"old_color": old_color, "balance_color": color_of(F.col("current_balance"), cfg)})
         .where(~F.col("old_color").eqNullSafe(F.col("balance_color")))
         .select(COLOR_CHANGE_COLUMNS)
@@ -161,46 +158,46 @@ def silent_products(history: DataFrame, trading_days: Sequence[date], cfg: Setti
     )
 
 
-def sales_after_readings(sales: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per reading, the product's sales in the 24 hours after it; readings without any are left out.
-
-    Both sides have ``stock_code`` and the time ``at``. ``sales`` adds ``n_lines`` and ``revenue``,
-    and ``readings`` adds ``reading_id``. Copies of a reading count once.
+def _day_ahead_totals(sales: DataFrame, moments: DataFrame) -> DataFrame:
+    """For distinct ``moments`` of a product, its sales in the 24 hours after; those without any are left out.
 
-    A range join would pair every reading of a busy product with every sale near it. Instead the 24
+    A range join would pair every moment of a busy product with every sale near it. Instead the 24
     hours are cut at midnight into two legs, and each leg is a running total that starts at midnight:
-    backwards through the reading's day, and forwards through the next.
+    backwards through the moment's day, and forwards through the next.
     """
-    at, is_reading = F.col("at"), F.isnotnull("reading_id")
+    at, is_moment = F.col("at"), F.col("is_moment")
     day = F.to_date(at)
     legs = (
-        sales.unionByName(readings.distinct(), allowMissingColumns=True)
+        sales.withColumn("first_sale_at", at)
+        .unionByName(moments, allowMissingColumns=True)
+        .withColumn("is_moment", F.isnull("first_sale_at"))
         .withColumn("direction", F.explode(F.lit([-1, 1])))
-        .withColumn("reading_day", F.when(is_reading | (F.col("direction") < 0), day).otherwise(F.date_sub(day, 1)))
-        .join(readings.select("stock_code", day.alias("reading_day")).distinct(), ["stock_code", "reading_day"], "semi")
+        .withColumn("reading_day", F.when(is_moment | (F.col("direction") < 0), day).otherwise(F.date_sub(day, 1)))
+        .join(moments.select("stock_code", day.alias("reading_day")), ["stock_code", "reading_day"], "left_semi")
     )
-    # A reading counts as a shade later than a sale at its time: it excludes that sale today, and
+    # A moment counts as a shade later than a sale at its time: it excludes that sale today, and
     # includes its twin tomorrow.
-    position = [at - day.cast("timestamp_ntz"), is_reading.cast("int")]
+    position = [at - day.cast("timestamp_ntz"), is_moment.cast("int")]
     from_midnight = (
         Window.partitionBy("stock_code", "reading_day", "direction")
         .orderBy([part * F.col("direction") for part in position])
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    totals = {"n_lines": F.sum("n_lines"), "revenue": F.sum("revenue"), "first_sale_at": F.min("first_sale_at")}
     return (
-        legs.select(
-            "reading_id",
-            "stock_code",
-            "reading_day",
-            F.sum("n_lines").over(from_midnight).alias("n_lines"),
-            F.sum("revenue").over(from_midnight).alias("revenue"),
-            F.min(F.when(~is_reading, at)).over(from_midnight).alias("first_sale_at"),
-        )
-        .where(is_reading & (F.col("n_lines") > 0))
-        .groupBy("reading_id", "stock_code", "reading_day")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("revenue").alias("revenue"),
-            F.min("first_sale_at").alias("first_sale_at"),
-        )
+        legs.withColumns({name: total.over(from_midnight) for name, total in totals.items()})
+        .where(is_moment & F.isnotnull("first_sale_at"))
+        .groupBy("stock_code", "reading_day", "at")
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
+
+
+def sales_after_readings(sales: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per reading, the product's sales in the 24 hours after it; readings without any are left out.
+
+    Both sides have ``stock_code`` and the time ``at``. ``sales`` holds ``n_lines`` and ``revenue``
+    per time, and ``readings`` adds ``reading_id``; its copies count once. Readings of the same time
+    share one answer, so the clock bounds the work for a product's day, however busy the product is.
+    """
+    moment = ["stock_code", "at"]
+    return readings.distinct().join(_day_ahead_totals(sales, readings.select(moment).distinct()), moment)

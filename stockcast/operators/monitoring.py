@@ -5,9 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.dates import as_time, hour_number
+from stockcast.functions.dates import as_time
 from stockcast.operators.ordering import preceding_max
-from stockcast.sources.scratch import materialize
 
 # The statuses with which a run ends.
 END_STATUSES = ("Succeeded", "Failed", "Cancelled")
@@ -42,10 +41,9 @@ def row_count_drops(run_log: DataFrame, step_log: DataFrame) -> DataFrame:
     )
     jobs = run_log.where(F.isnotnull("job_name")).groupBy("run_id").agg(F.min("job_name").alias("job_name"))
     in_sequence = preceding_max(
-        materialize(steps.join(jobs, "run_id")),
+        steps.join(jobs, "run_id"),
         key=["job_name", "step_name"],
         order=["report.logged_at", "run_id"],
-        period=hour_number("report.logged_at"),
         value=F.col("report"),
         name="previous",
     )

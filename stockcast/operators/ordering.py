@@ -1,4 +1,8 @@
-"""Ranks, quantiles and look-backs that never put a whole table or a whole key into one task."""
+"""Ranks, quantiles and look-backs that never put a whole table or a whole key into one task.
+
+The rows are cut into sorted ranges of even size. Each range is worked through by itself, and then
+corrected from a summary of the ranges before it, which has only a row or so per range.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +14,11 @@ from stockcast.operators.keys import join_on_key
 from stockcast.sources.scratch import materialize
 
 
+def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``range_no``. The cut rests on a sample, so it is stored: every reader and retry sees the same one."""
+    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
 def ranked(
     rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = (), amount: Column | None = None
 ) -> DataFrame:
@@ -17,15 +26,12 @@ def ranked(
 
     With ``amount``, also add its ``running_total`` and ``grand_total``. ``order`` should end in a
     unique column, which also spreads tied values over tasks.
-
-    The rows are cut into sorted ranges and stored, so that a retried task sees the same cut. Each
-    range is then ranked by itself and shifted by the subtotals of the ranges before it.
     """
     sums = {("rank_no", "n_ranked"): F.lit(1)}
     if amount is not None:
         sums["running_total", "grand_total"] = amount
     range_key = [*groups, "range_no"]
-    ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn("range_no", F.spark_partition_id()))
+    ranges = _in_ranges(rows, *groups, *order)
 
     # These two windows see one row per range.
     all_ranges = Window.partitionBy(*groups)
@@ -56,23 +62,21 @@ def interpolated_quantile(value: str, fraction: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def preceding_max(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], period: Column, value: Column, name: str
-) -> DataFrame:
+def preceding_max(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the key's earlier rows; null if there is none.
 
     With a struct that starts with the ordering columns, this is the previous row, or an as-of match.
-    ``period`` cuts ``order`` into stretches, such as hours. A key's rows are spread over tasks by
-    period, and only one summary row per period is brought together, so one key may hold most rows.
-    Keys and periods must not be null, and ``rows`` is read twice.
+    ``order`` must be unique within a key. One key may hold most rows: it then spans many ranges.
     """
-    rows = rows.withColumn("_period", period)
-    stretch = [*key, "_period"]
-    earlier_periods = Window.partitionBy(*key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy(stretch).agg(F.max(F.max(value)).over(earlier_periods).alias("_carried"))
+    ranges = _in_ranges(rows, *key, *order)
+    earlier_rows = Window.partitionBy("range_no", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the last key of the earlier ranges can run on into a range. This window sees one row per range.
+    earlier_ranges = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    tail = F.max(F.struct(F.struct(*key).alias("key"), value.alias("value")))
+    carried = ranges.groupBy("range_no").agg(F.max(tail).over(earlier_ranges).alias("carried"))
+    inherited = F.when(F.col("carried.key") == F.struct(*key), F.col("carried.value"))
     return (
-        rows.join(carried, stretch)
-        .withColumn(name, F.greatest(F.max(value).over(earlier_rows), "_carried"))
-        .drop("_period", "_carried")
+        ranges.join(carried, "range_no")
+        .withColumn(name, F.greatest(F.max(value).over(earlier_rows), inherited))
+        .drop("range_no", "carried")
     )

@@ -85,14 +85,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
         .groupBy(*moment, F.isnull("sale").alias("is_return"))
         .agg(F.max("sale").alias("sale"))
     )
-    matches = preceding_max(
-        materialize(timeline),
-        key=buyer,
-        order=["invoice_date", "is_return"],
-        period=F.to_date("invoice_date"),
-        value=F.col("sale"),
-        name="match",
-    )
+    matches = preceding_max(timeline, buyer, ["invoice_date", "is_return"], F.col("sale"), "match")
     return returns.join(matches.where("is_return"), moment, "left").select(
         "invoice_no",
         "stock_code",

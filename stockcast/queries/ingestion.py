@@ -97,10 +97,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, warehouse = upload_archive(spark, data_dir), Warehouse.scratch(spark)
     archive.land(earliest_uploads(archive.uploads), warehouse.landing)
     locations = warehouse.landing, warehouse.raw, warehouse.checkpoint
-    files_per_batch = math.ceil(count_landed_files(spark, warehouse.landing) / BATCHES_AROUND_OUTAGE)
-    in_batches = {"maxFilesPerTrigger": str(max(1, files_per_batch))}
+    n_files = max(1, count_landed_files(spark, warehouse.landing))
+    in_batches = {"maxFilesPerTrigger": str(math.ceil(n_files / BATCHES_AROUND_OUTAGE))}
     with handling_many_files(spark):
-        stop_inside_batch(start_ingest(*locations, options=in_batches))
+        stop_inside_batch(start_ingest(*locations, options=in_batches), after_batches=min(1, n_files - 1))
     ingest_incremental(*locations, options=in_batches)
     return _line_totals(warehouse.raw.read(), "source_file", "tbl_dt")
 

@@ -1,10 +1,11 @@
-"""Stock-outs past and future."""
+"""Stock-outs past and future, and how far the flags can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators import inventory, planning
-from stockcast.operators.balance import balance_snapshot, daily_balances
+from stockcast.operators import audits, inventory, planning
+from stockcast.operators.balance import balance_snapshot, daily_balances, imputed_balance
 from stockcast.operators.history import daily_history, sale_lines, trading_days
+from stockcast.operators.kpi import kpi_snapshots
 from stockcast.queries.common import (
     history_and_anchor,
     history_of,
@@ -14,6 +15,8 @@ from stockcast.queries.common import (
     stock_counts,
 )
 
+AUDITED_DAYS = 6
+
 
 def _balance_and_demand(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     products, anchor = series_and_anchor(spark, data_dir)
@@ -55,3 +58,22 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def oos_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-stock counts and reorder spend under other thresholds and top-ups."""
     return planning.policy_sweep(kpis_of(spark, data_dir))
+
+
+def stale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to recount: in stock by their last count, but not after what has sold since."""
+    products, anchor = series_and_anchor(spark, data_dir)
+    return audits.stale_counts(balance_snapshot(stock_counts(spark, data_dir), anchor), products, anchor)
+
+
+def oos_flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the flags of the past six trading days foretold the next day's shortfalls."""
+    lines = invoice_lines(spark, data_dir)
+    days = trading_days(sale_lines(lines))[-AUDITED_DAYS - 1 :]
+    snapshots = kpi_snapshots(lines, stock_counts(spark, data_dir), days[:-1])
+    return audits.flag_outcomes(snapshots, daily_history(lines), days)
+
+
+def imputation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often balances imputed from sales give the same flag as real counts."""
+    return audits.imputation_agreement(kpis_of(spark, data_dir), imputed_balance(*history_and_anchor(spark, data_dir)))

@@ -39,6 +39,7 @@ def test_from_bulk_export_to_serving_table(spark, run, warehouse, tmp_path):
         assert column(serving.read(), "is_oos") == {"A": True, "B": False}
 
     assert "color_breakdown rows=3" in run("report", warehouse.root)
+    assert any("out_of_stock|  0.5|" in row for row in run("health", warehouse.root))
     assert run("backfill", warehouse.root, counts, ANCHOR) == ["kpi_snapshots rows=2"]
     assert run("reset-paths", warehouse.root, "derived") == [table.path for table in warehouse.derived]
     assert run("status", warehouse.root)[-1] == "oos_kpis rows=2"

@@ -1,9 +1,12 @@
 """Whole jobs, against the KPI statement run over input that has been cut down by hand."""
 
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from stockcast.operators.uploads import earliest_uploads
 from stockcast.plans import maintenance
@@ -12,14 +15,15 @@ from stockcast.plans.refresh import build_derived, refresh_all
 from stockcast.plans.reporting import write_reports
 from stockcast.plans.screening import store_screened
 from stockcast.plans.warehouse import Warehouse
-from stockcast.queries import jobs
+from stockcast.queries import jobs, stock
 from stockcast.queries.common import invoice_lines, stock_counts, upload_archive
 from stockcast.queries.sql import statement
+from stockcast.schemas import KPI_COLUMNS
 from stockcast.sources.jdbc import in_process_table
 from stockcast.sources.landing import count_landed_files
 from stockcast.sources.tables import Table
 from tests import made_up
-from tests.made_up import ANCHOR, LAST_DAY, csv_line, drop_file, line, reading
+from tests.made_up import ANCHOR, INF, LAST_DAY, csv_line, drop_file, line, reading
 from tests.support import Outage, assert_matches_statement, assert_same_rows, database, outage, stated_rows
 
 DAY = timedelta(days=1)
@@ -84,13 +88,35 @@ def test_overnight_changes(spark, awkward_dir):
     assert_same_rows(jobs.refresh_next_day(spark, awkward_dir), expected)
 
 
-def test_each_backfilled_day_knows_nothing_of_later_days(spark, awkward_dir):
-    connection, expected = database(awkward_dir), []
+@pytest.fixture(scope="module")
+def last_week_kpis(awkward_dir):
+    connection, rows = database(awkward_dir), []
     trading_days = sorted(day for day, _ in stated_rows(connection, "daily_revenue") if day)
     for day in reversed(trading_days[-7:]):
         connection.execute(f"DELETE FROM invoice_lines WHERE invoice_date >= DATE '{day + DAY}'")
-        expected += stated_rows(connection, "oos_kpis")
-    assert_same_rows(jobs.kpi_backfill_upsert(spark, awkward_dir), expected)
+        rows += [Row(*KPI_COLUMNS)(*row) for row in stated_rows(connection, "oos_kpis")]
+    return rows
+
+
+def test_each_backfilled_day_knows_nothing_of_later_days(spark, awkward_dir, last_week_kpis):
+    assert_same_rows(jobs.kpi_backfill_upsert(spark, awkward_dir), last_week_kpis)
+
+
+def test_flags_are_judged_by_the_next_trading_day(spark, awkward_dir, last_week_kpis):
+    sold = {(code, day): amount for code, day, amount in stated_rows(database(awkward_dir), "daily_history")}
+    next_day = dict(pairwise(sorted({row.observation_date for row in last_week_kpis})))
+    outcomes = defaultdict(list)
+    for row in last_week_kpis:
+        if row.observation_date in next_day:
+            short = sold.get((row.stock_code, next_day[row.observation_date]), -INF) > round(row.current_balance, 6)
+            outcomes[row.tier].append((1, row.is_oos, short, row.is_oos and short))
+
+    expected = []
+    for tier, rows in outcomes.items():
+        n_rows, flagged, short, warned = map(sum, zip(*rows))
+        rates = [warned / whole if whole else None for whole in (flagged, short)]
+        expected.append((tier, n_rows, flagged, short, warned, *rates))
+    assert_same_rows(stock.oos_flag_outcomes(spark, awkward_dir), expected)
 
 
 def test_backfill_replaces_its_own_days_and_maps_closed_days_back(spark, warehouse):

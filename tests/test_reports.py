@@ -44,15 +44,16 @@ def test_quantiles_are_exact(spark):
     assert_same_rows(rows.agg(ordering.ranked_percentile("value", 50), *quartiles), [expected])
 
 
-def test_look_back_crosses_periods_and_skips_nulls(spark):
+def test_look_back_crosses_ranges_and_skips_nulls(spark):
     rng = random.Random(4)
-    events = [(rng.choice("aaab"), at, rng.choice([None, None, at + rng.randrange(30)])) for at in range(200)]
+    keys = rng.choices(["a", "hot", "z", None], weights=[1, 6, 1, 1], k=200)
+    events = [(key, at, rng.choice([None, None, at + rng.randrange(30)])) for at, key in enumerate(keys)]
 
     def greatest_before(key, at):
         return max((value for other, _, value in events[:at] if other == key and value is not None), default=None)
 
     rows = summary_frame(spark, events, "key string, at int, value int")
-    found = ordering.preceding_max(rows, ["key"], ["at"], F.expr("at DIV 7"), F.col("value"), "before")
+    found = ordering.preceding_max(rows, ["key"], ["at"], F.col("value"), "before")
     assert_same_rows(found, [(key, at, value, greatest_before(key, at)) for key, at, value in events])
 
 

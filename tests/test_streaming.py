@@ -103,4 +103,4 @@ def test_day_after_a_reading_excludes_its_start_and_includes_its_end(spark):
         summary_frame(spark, sold, "stock_code string, at timestamp_ntz, n_lines long, revenue double"),
         summary_frame(spark, [("A", received, 7)] * 2, "stock_code string, at timestamp_ntz, reading_id long"),
     )
-    assert_same_rows(found.drop("reading_day"), [(7, "A", 2, 1100.0, received + tick)])
+    assert_same_rows(found.select(combined.MATCH_COLUMNS), [(7, "A", 2, 1100.0, received + tick)])

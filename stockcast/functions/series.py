@@ -1,6 +1,6 @@
 """Expressions over a product's sales series.
 
-A series is an array of ``(daily_sales, tbl_dt)`` with one entry per selling day, smallest amount
+A series is an array of ``(daily_sales, tbl_dt, dow)`` with one entry per selling day, smallest amount
 first. Any selection from it is still sorted, so a median or percentile is a single lookup.
 """
 
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from stockcast.functions.numeric import rank_at_percent
 
 
+def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row. Spark would repeat it wherever ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def on_days(series: Column | str, wanted: Callable[[Column], Column]) -> Column:
     """The entries whose day satisfies ``wanted``."""
     return F.filter(series, lambda entry: wanted(entry["tbl_dt"]))
@@ -19,7 +24,7 @@ def on_days(series: Column | str, wanted: Callable[[Column], Column]) -> Column:
 
 def on_weekday(series: Column | str, dow: Column) -> Column:
     """The entries that fall on weekday ``dow``."""
-    return on_days(series, lambda day: F.dayofweek(day) == dow)
+    return F.filter(series, lambda entry: entry["dow"] == dow)
 
 
 def at_percent(ascending: Column | str, percent: int | Column) -> Column:
@@ -29,8 +34,7 @@ def at_percent(ascending: Column | str, percent: int | Column) -> Column:
 
 def median_sales(series: Column | str) -> Column:
     """The lower median amount: 10 for 10 and 20, null for no entries."""
-    # Passing the series through a lambda evaluates it once, although the lookup uses it twice.
-    return F.transform(F.array(series), lambda entries: at_percent(entries, 50))[0]["daily_sales"]
+    return once(series, lambda entries: at_percent(entries, 50))["daily_sales"]
 
 
 def total(entries: Column | str, term: Callable[[Column], Column]) -> Column:

@@ -83,18 +83,14 @@ def demand_examples(products: DataFrame, anchor: Day, cfg: Settings = DEFAULTS)
             }
         )
     )
-    dow = F.dayofweek("tbl_dt")
+    dow = F.col("dow")
     # The shop's weekday pattern stands in for as much of a product's own as is still unknown.
     unknown = PRIOR_DAYS / (F.size("same_weekday") + PRIOR_DAYS)
+    shop_pattern = {name: (dow == number).cast("double") * unknown for number, name in enumerate(WEEKDAY_FEATURES, 1)}
     return (
-        described.select("*", F.inline("test").alias("actual", "tbl_dt"))
+        described.select("*", F.inline("test").alias("actual", "tbl_dt", "dow"))
         .withColumn("same_weekday", on_weekday("train", dow))
-        .withColumns(
-            {
-                "weekday_lift": _lift("same_weekday", beyond=F.col("overall_lift")),
-                **{name: F.when(dow == number, unknown).otherwise(0.0) for number, name in enumerate(WEEKDAY_FEATURES, 1)},
-            }
-        )
+        .withColumns({"weekday_lift": _lift("same_weekday", beyond=F.col("overall_lift")), **shop_pattern})
         .select(
             "stock_code",
             "tbl_dt",

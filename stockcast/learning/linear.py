@@ -77,7 +77,8 @@ def fit_quantile(examples: DataFrame, features: Sequence[str], level: float) ->
     """
 
     def centred(slopes: Mapping[str, float]) -> LinearModel:
-        return LinearModel(_weighted_quantile(examples, F.col("label") - LinearModel(0.0, slopes).score(), level), slopes)
+        unexplained = F.col("label") - LinearModel(0.0, slopes).score()
+        return LinearModel(_weighted_quantile(examples, unexplained, level), slopes)
 
     model = centred({})
     if not has_enough(examples.count(), features):

@@ -101,8 +101,8 @@ def stockout_risk(history: DataFrame, balances: DataFrame, cfg: Settings = DEFAU
     examples = counts.where((F.col("current_balance") >= cfg.oos_floor) & F.isnotnull("next_date"))
     is_earlier = before_last_days(F.col("next_date"), last_count, TEST_DAYS)
 
-    risk = 1 / (1 + F.exp(-_log_odds(examples.where(is_earlier))))
-    scored = examples.where(~is_earlier).select("stock_code", "observation_date", "next_date", "ran_out", risk.alias("risk"))
+    risk = (1 / (1 + F.exp(-_log_odds(examples.where(is_earlier))))).alias("risk")
+    scored = examples.where(~is_earlier).select("stock_code", "observation_date", "next_date", "ran_out", risk)
     if not scored.isEmpty():
         labelled = scored.withColumn("label", F.col("ran_out").cast("double"))
         log.info("stock-out risk auc=%.3f", BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled))

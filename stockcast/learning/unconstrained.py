@@ -123,5 +123,5 @@ def unconstrained_demand(
     errors = [F.sqrt(F.avg((observed - F.col(name)) ** 2)) for name in ("expected_sales", "usual_rate")]
     log.info("unconstrained demand model_rmse=%s mean_rmse=%s", *days.where(in_stock & held_out).agg(*errors).first())
 
-    demand = F.when(in_stock, observed).otherwise(F.greatest(observed, "expected_sales"))
-    return days.select("stock_code", "tbl_dt", "is_out", observed, "expected_sales", demand.alias("unconstrained_demand"))
+    demand = F.when(in_stock, observed).otherwise(F.greatest(observed, "expected_sales")).alias("unconstrained_demand")
+    return days.select("stock_code", "tbl_dt", "is_out", observed, "expected_sales", demand)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import Day, before_last_days, in_last_days, period_ends
 from stockcast.functions.numeric import clip, ratio
-from stockcast.functions.series import median_sales, on_days, on_weekday, total, unroll
+from stockcast.functions.series import median_sales, on_days, on_weekday, once, total, unroll
 
 WALK_FORWARD_WEEKS = 8
 
@@ -33,15 +33,15 @@ def holdout_split(products: DataFrame, anchor: Day, days: int = DEFAULTS.holdout
 def predict_holdout(split: DataFrame) -> DataFrame:
     """Add ``predictions``: per test day the actual, and the training median of its weekday or else 0."""
 
-    def prediction(entry: Column) -> Column:
-        median = median_sales(on_weekday("train", F.dayofweek(entry["tbl_dt"])))
+    def prediction(entry: Column, train: Column) -> Column:
         return F.struct(
             entry["tbl_dt"].alias("tbl_dt"),
             entry["daily_sales"].alias("actual"),
-            F.coalesce(median, F.lit(0.0)).alias("forecast"),
+            F.coalesce(median_sales(on_weekday(train, entry["dow"])), F.lit(0.0)).alias("forecast"),
         )
 
-    return split.withColumn("predictions", F.transform("test", prediction))
+    predictions = once("train", lambda train: F.transform("test", lambda entry: prediction(entry, train)))
+    return split.withColumn("predictions", predictions)
 
 
 def score_predictions(predicted: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def backtest(products: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> Data
 def holdout_predictions(products: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
     """One row per product and held-out selling day, with the prediction and its error."""
     split = holdout_split(sold_in_holdout(products, anchor, cfg.holdout_days), anchor, cfg.holdout_days)
-    days = predict_holdout(split).select("stock_code", F.inline("predictions"))
+    # No list is empty here. The outer form keeps Spark from predicting all over again to check that.
+    days = predict_holdout(split).select("stock_code", F.inline_outer("predictions"))
     return days.select(
         "stock_code",
         "tbl_dt",

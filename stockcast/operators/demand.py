@@ -36,55 +36,73 @@ def cold_start_forecast(history: DataFrame, anchor: Day, cfg: Settings = DEFAULT
     )
 
 
+def _in_date_order(history: DataFrame) -> DataFrame:
+    """Per product the arrays ``days`` and ``amounts``, oldest first, and the ``gaps`` in days between them.
+
+    Each has at most one entry per calendar day.
+    """
+    sales = F.sort_array(F.collect_list(F.struct("tbl_dt", "daily_sales")))
+    n_gaps = F.size("days") - 1
+    gaps = F.zip_with(F.slice("days", 2, n_gaps), F.slice("days", 1, n_gaps), lambda day, last: F.datediff(day, last))
+    return (
+        dated(history)
+        .repartition("stock_code")
+        .groupBy("stock_code")
+        .agg(sales.alias("sales"))
+        .selectExpr("stock_code", "sales.tbl_dt AS days", "sales.daily_sales AS amounts")
+        .withColumn("gaps", gaps)
+    )
+
+
 def zero_filled_demand(history: DataFrame, anchor: Day) -> DataFrame:
-    """Every calendar day from a product's first sale to the anchor, with 7-day and 28-day means."""
-    day, sold_on = F.col("tbl_dt"), F.col("sold_on")
-    product = Window.partitionBy("stock_code")
-    next_sale = F.coalesce(F.lead(sold_on).over(product.orderBy(sold_on)), F.date_add(as_day(anchor), 1))
+    """Every calendar day from a product's first sale to the anchor, with 7-day and 28-day means.
 
-    def rolling_mean(days: int) -> Column:
-        return F.avg("daily_sales").over(product.orderBy(day).rowsBetween(1 - days, 0)).alias(f"mean_{days}d")
+    The calendar is many times larger than the history. Looking the means up in an array, instead of
+    taking them from a window, spares it from being sorted and buffered.
+    """
+
+    def rolling_mean(n_days: int) -> Column:
+        amounts = " + ".join(f"coalesce(get(calendar, day_no - {back}), 0D)" for back in reversed(range(n_days)))
+        return F.expr(f"({amounts}) / least(day_no + 1, {n_days})").alias(f"mean_{n_days}d")
 
+    until_next_sale = F.array_append("gaps", F.datediff(as_day(anchor), F.element_at("days", -1)) + 1)
+    waits = F.transform(until_next_sale, lambda gap: F.sequence(F.lit(0), gap - 1))
+    stretches = F.zip_with(
+        "amounts", until_next_sale, lambda amount, gap: F.array_prepend(F.array_repeat(F.lit(0.0), gap - 1), amount)
+    )
     return (
-        history.where(day <= as_day(anchor))
-        .withColumnRenamed("tbl_dt", "sold_on")
-        .withColumn("gap", F.datediff(next_sale, sold_on))
-        .withColumn("days_since_sale", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
-        .withColumns(
-            {
-                "tbl_dt": F.date_add(sold_on, "days_since_sale"),
-                "daily_sales": F.when(F.col("days_since_sale") == 0, F.col("daily_sales")).otherwise(0.0),
-            }
+        _in_date_order(history.where(F.col("tbl_dt") <= as_day(anchor)))
+        .withColumns({"first_day": F.get("days", 0), "calendar": F.flatten(stretches), "waits": F.flatten(waits)})
+        .select("stock_code", "first_day", "calendar", F.posexplode_outer("waits").alias("day_no", "days_since_sale"))
+        .select(
+            "stock_code",
+            F.date_add("first_day", "day_no").alias("tbl_dt"),
+            F.get("calendar", "day_no").alias("daily_sales"),
+            rolling_mean(7),
+            rolling_mean(28),
+            "days_since_sale",
         )
-        .select("stock_code", day, "daily_sales", rolling_mean(7), rolling_mean(28), "days_since_sale")
     )
 
 
 def intermittent_forecast(history: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Revenue per calendar day as smoothed sale size over smoothed gap between sales (Croston, 1972)."""
 
-    def smoothed(values: Column) -> Column:
+    def smoothed(values: str) -> Column:
         return F.aggregate(
             values,
             F.lit(None).cast("double"),
             lambda level, value: F.coalesce((1 - smoothing) * level + smoothing * value, value),
         )
 
-    days = F.col("sales.tbl_dt")
-    n_gaps = F.size("sales") - 1
-    gaps = F.zip_with(F.slice(days, 2, n_gaps), F.slice(days, 1, n_gaps), lambda day, before: F.datediff(day, before))
     return (
-        dated(history)
-        .repartition("stock_code")
-        .groupBy("stock_code")
-        # The list has at most one entry per calendar day.
-        .agg(F.sort_array(F.collect_list(F.struct("tbl_dt", "daily_sales"))).alias("sales"))
-        .where(n_gaps > 0)
+        _in_date_order(history)
+        .where(F.size("days") > 1)
         .select(
             "stock_code",
-            F.size("sales").cast("long").alias("active_days"),
-            smoothed(F.col("sales.daily_sales")).alias("smoothed_size"),
-            smoothed(gaps).alias("smoothed_gap"),
+            F.size("days").cast("long").alias("active_days"),
+            smoothed("amounts").alias("smoothed_size"),
+            smoothed("gaps").alias("smoothed_gap"),
         )
         .withColumn("daily_forecast", F.col("smoothed_size") / F.col("smoothed_gap"))
     )

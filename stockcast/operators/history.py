@@ -83,7 +83,7 @@ def sales_series(history: DataFrame) -> DataFrame:
     A series has at most one entry per calendar day, however many lines the product has. After this
     one shuffle, forecasts, backtests and their variants are projections and need no joins.
     """
-    entries = F.collect_list(F.struct("daily_sales", "tbl_dt"))
+    entries = F.collect_list(F.struct("daily_sales", "tbl_dt", F.dayofweek("tbl_dt").alias("dow")))
     # Lists do not shrink by being built before the shuffle, so the plain rows are shuffled instead.
     by_product = history.repartition("stock_code").groupBy("stock_code")
     return by_product.agg(F.sort_array(entries).alias("series"))

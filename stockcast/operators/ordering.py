@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numeric import rank_at_percent
 from stockcast.operators.keys import join_on_key
+from stockcast.session import cached
 from stockcast.sources.scratch import materialize
 
 
 def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``range_no``. The cut rests on a sample, so it is stored: every reader and retry sees the same one."""
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    with cached(rows):
+        return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
+def _with_summaries(ranges: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each range a task of its own, which hashing would not, and attach its summary.
+
+    The number of shuffle partitions bounds the summaries, whatever the size of the data.
+    """
+    n_tasks = max(len(ranges.inputFiles()), ranges.sparkSession.sparkContext.defaultParallelism)
+    return join_on_key(ranges.repartitionById(n_tasks, "range_no"), F.broadcast(summaries), key, "inner")
 
 
 def ranked(
@@ -43,7 +54,7 @@ def ranked(
         offsets.append(F.sum(F.sum(term)).over(all_ranges).alias(whole))
         shifted[running] = F.col(running) + F.sum(term).over(rows_so_far)
     subtotals = ranges.groupBy(range_key).agg(*offsets)
-    return join_on_key(ranges, subtotals, range_key, "inner").withColumns(shifted).drop("range_no")
+    return _with_summaries(ranges, subtotals, range_key).withColumns(shifted).drop("range_no")
 
 
 def _at_rank(value: str, rank: Column) -> Column:
@@ -76,7 +87,7 @@ def preceding_max(rows: DataFrame, key: Sequence[str], order: Sequence[str], val
     carried = ranges.groupBy("range_no").agg(F.max(tail).over(earlier_ranges).alias("carried"))
     inherited = F.when(F.col("carried.key") == F.struct(*key), F.col("carried.value"))
     return (
-        ranges.join(carried, "range_no")
+        _with_summaries(ranges, carried, ["range_no"])
         .withColumn(name, F.greatest(F.max(value).over(earlier_rows), inherited))
         .drop("range_no", "carried")
     )

@@ -77,7 +77,8 @@ def match_returns(lines: DataFrame) -> DataFrame:
     known = normalize_key(lines).where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
     returns = known.where(F.col("quantity") < 0)
     returns = materialize(returns.select("invoice_no", "quantity", *moment))
-    sales = valid_sales(known).join(returns, buyer, "left_semi")
+    # Once stored, the buyers have a known size and no hot key, so Spark can broadcast them or split the sales.
+    sales = valid_sales(known).join(materialize(returns.select(buyer).distinct()), buyer, "left_semi")
 
     timeline = (
         sales.select(*moment, F.struct("invoice_date", "invoice_no").alias("sale"))

@@ -100,8 +100,10 @@ def tier_cut_calibration(stats: DataFrame, t1_percent: int = 22, t2_percent: int
 def tier_migration(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     """How many products moved between tiers from each month to the next. NONE is a month without sales."""
     month = F.col("month_start")
+    # One shuffle by product serves both groupings by product and month.
     monthly = (
         dated(history)
+        .repartition("stock_code")
         .groupBy("stock_code", month_start("tbl_dt").alias("sold_in"))
         .agg(tier_of(F.avg("daily_sales"), cfg).alias("tier"))
     )

@@ -45,7 +45,9 @@ def handling_many_files(spark: SparkSession) -> AbstractContextManager[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise a cache keeps every shuffle partition, however empty, and each becomes a file when written.
+    with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

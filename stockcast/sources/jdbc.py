@@ -43,27 +43,16 @@ class ServingTable:
         never see a half-loaded table, a failed load leaves the old rows, and rows that a retried
         task inserted twice are merged on the way. Returns the number of rows now in the table.
         """
-        staging = f"{self.name}_staging"
+        staging = f"{self.name}_load_{uuid.uuid4().hex[:8]}"
         writer = rows.select(KPI_COLUMNS).write.options(numPartitions=self.max_connections, batchsize=10_000)
-        writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
-
-        types = self._column_types()
-        staged = ", ".join(f'CAST("{name}" AS {types[name]})' for name in KPI_COLUMNS)
-        with self._connect() as connection:
-            statement = connection.createStatement()
-            if not self._exists(statement):
-                self._create(statement)
-            connection.setAutoCommit(False)
-            try:
-                statement.executeUpdate(f"DELETE FROM {self.name}")
-                n_rows = statement.executeUpdate(
-                    f"INSERT INTO {self.name} ({', '.join(KPI_COLUMNS)}) SELECT DISTINCT {staged} FROM {staging}"
-                )
-                connection.commit()
-            except Py4JJavaError:
-                connection.rollback()
-                raise
-        return n_rows
+        try:
+            writer.jdbc(self.url, staging, properties=dict(self.properties))
+            return self._swap_in(staging)
+        finally:
+            with self._connect() as connection:
+                statement = connection.createStatement()
+                if _table_exists(statement, staging):
+                    statement.execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of its key."""
@@ -92,12 +81,24 @@ class ServingTable:
         texts = {name: f"{text}({2 * length})" for name, length in TEXT_LENGTHS.items()}
         return {**texts, **AMOUNT_TYPES, "is_oos": boolean, "observation_date": "DATE"}
 
-    def _exists(self, statement: JavaObject) -> bool:
-        try:
-            statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
-        except Py4JJavaError:
-            return False
-        return True
+    def _swap_in(self, staging: str) -> int:
+        types = self._column_types()
+        staged = ", ".join(f'CAST("{name}" AS {types[name]})' for name in KPI_COLUMNS)
+        with self._connect() as connection:
+            statement = connection.createStatement()
+            if not _table_exists(statement, self.name):
+                self._create(statement)
+            connection.setAutoCommit(False)
+            try:
+                statement.executeUpdate(f"DELETE FROM {self.name}")
+                n_rows = statement.executeUpdate(
+                    f"INSERT INTO {self.name} ({', '.join(KPI_COLUMNS)}) SELECT DISTINCT {staged} FROM {staging}"
+                )
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+        return n_rows
 
     def _create(self, statement: JavaObject) -> None:
         types = self._column_types()
@@ -119,6 +120,14 @@ class ServingTable:
             connection.close()
 
 
+def _table_exists(statement: JavaObject, name: str) -> bool:
+    try:
+        statement.executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def _single_value(statement: JavaObject, query: str) -> str:
     result = statement.executeQuery(query)
     try:

@@ -33,6 +33,7 @@ ARGUMENTS = {
     "--counts": {"help": "stock counts as Parquet; without them, balances are imputed from recent sales"},
     "--as-of": {"type": date.fromisoformat, "help": "day to forecast (default: the last day with a sale)"},
     "--settings": {"type": Settings.from_toml, "default": DEFAULTS, "help": "TOML file of business settings"},
+    "--incremental": {"action": "store_true", "help": "read only the raw lines that are new; same result"},
     "--extra-columns": {"nargs": "+", "default": (), "help": "names for the text fields after the eighth"},
     "--multi-line": {"action": "store_true", "help": "let quoted values span lines; only for trusted files"},
     "counts": {"help": "stock counts as Parquet"},
@@ -61,8 +62,8 @@ def _print_counts(row_counts: Mapping[str, int | None]) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new files, rebuild every layer, and publish if a serving database is configured."""
-    serving = configured_table(spark)
-    _print_counts(refresh_all(_warehouse(spark, args), _counts(spark, args), args.settings, args.as_of, serving))
+    warehouse, counts, serving = _warehouse(spark, args), _counts(spark, args), configured_table(spark)
+    _print_counts(refresh_all(warehouse, counts, args.settings, args.as_of, serving, args.incremental))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,7 +132,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS = {
-    refresh: ("root", "--landing", "--counts", "--as-of", "--settings"),
+    refresh: ("root", "--landing", "--counts", "--as-of", "--settings", "--incremental"),
     ingest: ("root", "--landing", "--extra-columns", "--multi-line"),
     rebuild: ("root", "--counts", "--as-of", "--settings"),
     publish: ("root",),

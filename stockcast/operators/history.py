@@ -31,7 +31,9 @@ def line_revenue(lines: DataFrame) -> DataFrame:
 
 def sale_lines(lines: DataFrame) -> DataFrame:
     """The sales among raw lines, with a clean code, ``line_revenue`` and their day ``tbl_dt``."""
-    return line_revenue(normalize_key(valid_sales(lines))).withColumn("tbl_dt", F.to_date("invoice_date"))
+    sales = line_revenue(normalize_key(valid_sales(lines)))
+    # The raw table is partitioned by its own tbl_dt. Keeping that lets date filters skip partitions.
+    return sales if "tbl_dt" in lines.columns else sales.withColumn("tbl_dt", F.to_date("invoice_date"))
 
 
 def daily_history(lines: DataFrame) -> DataFrame:

@@ -44,11 +44,11 @@ def _reset(warehouse: Warehouse, tables: Sequence[Table], other_paths: Sequence[
 
 def _ingestion_paths(warehouse: Warehouse) -> list[str]:
     landed = FileSystem(warehouse.spark, warehouse.landing).children(warehouse.landing)
-    return [*(f"{warehouse.landing}/{name}" for name in landed), warehouse.checkpoint]
+    return [*(f"{warehouse.landing}/{name}" for name in landed), warehouse.checkpoint, warehouse.summaries]
 
 
 def reset_raw(warehouse: Warehouse, confirm: str = "NO") -> Reset:
-    """Remove the landing files, the checkpoint and the raw table, which only make sense together."""
+    """Remove the landing files, the checkpoint, and the raw table with its summaries. They belong together."""
     return _reset(warehouse, [warehouse.raw], _ingestion_paths(warehouse), confirm)
 
 

@@ -9,6 +9,7 @@ from stockcast.config import DEFAULTS, Settings
 from stockcast.operators import model_reports, sales_reports, stock_reports
 from stockcast.plans.warehouse import Warehouse
 from stockcast.session import side_by_side
+from stockcast.sources.scratch import tidying_up
 
 
 def _reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings) -> dict[str, Callable[[], DataFrame]]:
@@ -38,6 +39,7 @@ def write_reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings = DEFAUL
     reports = _reports(warehouse, lines, cfg)
 
     def write(name: str) -> int:
-        return warehouse.table(f"reports/{name}").overwrite(reports[name]())
+        with tidying_up(warehouse.spark):
+            return warehouse.table(f"reports/{name}").overwrite(reports[name]())
 
     return dict(zip(reports, side_by_side(warehouse.spark, [partial(write, name) for name in reports])))

@@ -14,6 +14,8 @@ class Warehouse:
         self.root = root
         self.landing = landing or f"{root}/landing"
         self.checkpoint = f"{root}/checkpoints/ingest"
+        # Running summaries of the raw table, kept only by incremental refreshes.
+        self.summaries = f"{root}/bronze/summaries"
 
         self.raw = self.table("bronze/invoice_lines", "tbl_dt")
         self.history = self.table("silver/daily_history")

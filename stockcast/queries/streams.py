@@ -1,71 +1,78 @@
 """The streaming jobs, each replayed over the stored tables with a restart on the way."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.planning import weekday_demand
-from stockcast.queries.common import invoice_lines, series_and_anchor, stock_counts
-from stockcast.schemas import LINE_FIELDS, SALE_FIELDS
-from stockcast.sources.inputs import read_input
+from stockcast.queries.common import series_and_anchor
+from stockcast.schemas import INPUT_TABLES, LINE_FIELDS, SALE_FIELDS, ddl
+from stockcast.sources.inputs import input_path
 from stockcast.sources.scratch import materialize
 from stockcast.streaming.combined import live_kpis, live_sales_at_zero_stock
 from stockcast.streaming.monitoring import live_failure_rates
 from stockcast.streaming.replay import Feed, replay
 from stockcast.streaming.sales import live_distinct_lines, live_history, live_recent_sales
 from stockcast.streaming.stock import live_alerts, live_balances, live_color_changes
+from stockcast.streaming.summaries import SUMMARIZED_FIELDS
 
 
-def _line_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
-    return Feed(invoice_lines(spark, data_dir).select(*columns, "ingested_at"), "ingested_at")
+def _feed(data_dir: str, table: str, arrived_at: str, fields: Iterable[str] | None = None) -> Feed:
+    types = INPUT_TABLES[table]
+    columns = {name: types[name] for name in (*(fields or types), arrived_at)}
+    return Feed(input_path(data_dir, table), ddl(columns), arrived_at)
 
 
-def _count_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(stock_counts(spark, data_dir), "received_at")
+def _line_feed(data_dir: str, fields: Iterable[str] = SALE_FIELDS) -> Feed:
+    return _feed(data_dir, "invoice_lines", "ingested_at", fields)
+
+
+def _count_feed(data_dir: str) -> Feed:
+    return _feed(data_dir, "stock_counts", "received_at")
 
 
 def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product and day, kept current as lines arrive."""
-    return replay(live_history, _line_feed(spark, data_dir, *SALE_FIELDS))
+    return replay(spark, live_history, _line_feed(data_dir))
 
 
 def stream_recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue over a sliding three-day window."""
-    return replay(live_recent_sales, _line_feed(spark, data_dir, *SALE_FIELDS))
+    return replay(spark, live_recent_sales, _line_feed(data_dir))
 
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines without repeated and re-sent ones."""
-    return replay(live_distinct_lines, _line_feed(spark, data_dir, *LINE_FIELDS))
+    return replay(spark, live_distinct_lines, _line_feed(data_dir, LINE_FIELDS))
 
 
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest stock balance, from an out-of-order feed."""
-    return replay(live_balances, _count_feed(spark, data_dir))
+    return replay(spark, live_balances, _count_feed(data_dir))
 
 
 def stream_oos_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert with a reorder amount for each reading below its product's threshold."""
     demand = materialize(weekday_demand(*series_and_anchor(spark, data_dir)))
-    return replay(partial(live_alerts, demand=demand), _count_feed(spark, data_dir))
+    return replay(spark, partial(live_alerts, demand=demand), _count_feed(data_dir))
 
 
 def stream_color_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each change of a product's status colour."""
-    return replay(live_color_changes, _count_feed(spark, data_dir))
+    return replay(spark, live_color_changes, _count_feed(data_dir))
 
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table, kept current while sales and stock counts stream in."""
-    return replay(live_kpis, _line_feed(spark, data_dir, *SALE_FIELDS, "country"), _count_feed(spark, data_dir))
+    return replay(spark, live_kpis, _line_feed(data_dir, SUMMARIZED_FIELDS), _count_feed(data_dir))
 
 
 def stream_sales_at_zero_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that keep selling in the day after they were reported empty."""
-    feeds = _line_feed(spark, data_dir, *SALE_FIELDS), _count_feed(spark, data_dir)
-    return replay(live_sales_at_zero_stock, *feeds)
+    return replay(spark, live_sales_at_zero_stock, _line_feed(data_dir), _count_feed(data_dir))
 
 
 def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled job's failure rate per day."""
-    return replay(live_failure_rates, Feed(read_input(spark, data_dir, "run_log"), "logged_at"))
+    return replay(spark, live_failure_rates, _feed(data_dir, "run_log", "logged_at"))

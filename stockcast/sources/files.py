@@ -24,6 +24,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, rather than a folder, at ``path``."""
+        return self._fs.isFile(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there already."""
         self._fs.mkdirs(self._path(path))

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.schemas import INPUT_TABLES, ddl
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with the columns and types that the jobs expect."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table)
+    """Read an input table with the columns and types that the jobs expect."""
+    return read_as(spark, input_path(data_dir, table), table)
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -5,6 +5,9 @@ They are the only places from which this library ever deletes anything.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from stockcast.sources.files import FileSystem
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
+_made_in_this_block: ContextVar[list[str]] = ContextVar("made_in_this_block")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,6 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     files.make_folder(folder)
     files.delete_on_exit(folder)
     _made_in_this_run.add(folder)
+    _made_in_this_block.get([]).append(folder)
     return folder
 
 
@@ -51,6 +56,19 @@ def discard(spark: SparkSession, *paths: str) -> None:
         FileSystem(spark, path).delete(path)
 
 
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Discard the folders that this thread makes inside the block, so that a long-running job piles up none."""
+    folders: list[str] = []
+    outer_block = _made_in_this_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_this_block.reset(outer_block)
+        discard(spark, *folders)
+        _made_in_this_run.difference_update(folders)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 

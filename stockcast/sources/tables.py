@@ -46,12 +46,13 @@ class Table:
         """Whether the table can be read."""
         return self.schema() is not None
 
-    def read(self) -> DataFrame:
-        """All rows. Those written before a column was added read it as null."""
+    def read(self, streaming: bool = False) -> DataFrame:
+        """All rows, as a batch or a stream. Those written before a column was added read it as null."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
+        reader = self.spark.readStream if streaming else self.spark.read
+        return reader.schema(schema).parquet(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows whose first partition column holds one of ``values``, which may include None."""

@@ -13,13 +13,13 @@ from stockcast.config import DEFAULTS, Settings
 from stockcast.operators.balance import balance_snapshot, newest_per_day, usable_readings
 from stockcast.operators.history import anchor_date, sale_lines, sales_series
 from stockcast.operators.inventory import sales_after_readings
-from stockcast.operators.kpi import demand_outlook, latest_shipments, oos_kpis
-from stockcast.plans.increments import IncrementalHistory
-from stockcast.schemas import KPI_COLUMNS, SALE_FIELDS
+from stockcast.operators.kpi import demand_outlook, oos_kpis
+from stockcast.schemas import KPI_COLUMNS
 from stockcast.session import side_by_side
-from stockcast.sources.incremental import EventLog, MonthlyTable, ProductTable
+from stockcast.sources.incremental import EventLog, MonthlyTable
 from stockcast.sources.tables import Table
 from stockcast.streaming.live_table import LiveTable
+from stockcast.streaming.summaries import SUMMARIZED_FIELDS, LineSummaries
 
 ONE_DAY = timedelta(days=1)
 MATCH_COLUMNS = ["reading_id", "stock_code", "n_lines", "revenue", "first_sale_at"]
@@ -32,25 +32,23 @@ def live_kpis(lines: DataFrame, counts: DataFrame, folder: str, cfg: Settings =
     three summaries which are kept incrementally; the lines of earlier batches are never read again.
     """
     spark = lines.sparkSession
-    history = IncrementalHistory(spark, f"{folder}/daily_history")
-    shipments = ProductTable(spark, f"{folder}/latest_shipments")
+    summaries = LineSummaries(spark, folder)
     balances = MonthlyTable(spark, f"{folder}/daily_balances", "observation_date")
     kpis = Table(spark, f"{folder}/oos_kpis")
-    arrivals = lines.select(*SALE_FIELDS, "country").unionByName(usable_readings(counts), allowMissingColumns=True)
+    arrivals = lines.select(*SUMMARIZED_FIELDS).unionByName(usable_readings(counts), allowMissingColumns=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new_lines, new_readings = batch.where(F.isnull("reading_id")), batch.where(F.isnotnull("reading_id"))
         updates = [
-            lambda: history.add(new_lines, batch_id),
-            lambda: shipments.accumulate(new_lines, latest_shipments, batch_id),
+            lambda: summaries.add(new_lines, batch_id),
             lambda: balances.accumulate(new_readings, newest_per_day, batch_id),
         ]
         side_by_side(spark, updates)
 
-        sales = history.read()
-        anchor = anchor_date(sales)
-        outlook = demand_outlook(sales_series(sales), anchor, anchor, cfg)
-        kpis.overwrite(oos_kpis(balance_snapshot(balances.read(), anchor), outlook, shipments.read(), cfg))
+        history, countries = summaries.history.read(), summaries.shipments.read()
+        anchor = anchor_date(history)
+        outlook = demand_outlook(sales_series(history), anchor, anchor, cfg)
+        kpis.overwrite(oos_kpis(balance_snapshot(balances.read(), anchor), outlook, countries, cfg))
 
     return LiveTable(arrivals, on_batch, folder, kpis, KPI_COLUMNS)
 

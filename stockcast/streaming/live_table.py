@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stockcast.sources.scratch import tidying_up
 from stockcast.sources.tables import Table
 from stockcast.streaming import runner
 
@@ -31,8 +32,12 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, and run at an interval such as ``"1 minute"`` or until caught up."""
-        job = self.stream.writeStream.foreachBatch(self.on_batch)
-        return runner.start(job, f"{self.folder}/checkpoint", every)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with tidying_up(batch.sparkSession):
+                self.on_batch(batch, batch_id)
+
+        return runner.start(self.stream.writeStream.foreachBatch(process), f"{self.folder}/checkpoint", every)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then return."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import as_time
@@ -17,40 +17,48 @@ BACKLOG_SHARE = 0.9
 
 @dataclass(frozen=True)
 class Feed:
-    """Stored rows, and the never-null column that tells when each arrived."""
+    """Parquet data, the columns to read from it, and the never-null one that tells when a row arrived."""
 
-    rows: DataFrame
+    path: str
+    schema: str
     arrived_at: str
 
-    def deliveries(self, cuts: Sequence[float]) -> list[DataFrame]:
-        """All rows, oldest first, cut at rising fractions of the time over which they arrived."""
-        arrival = F.col(self.arrived_at)
-        first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
-        parts, rest = [], self.rows
-        for fraction in cuts:
-            cut = as_time(first and first + (last - first) * fraction)
-            parts.append(rest.where(arrival < cut))
-            rest = self.rows.where(arrival >= cut)
-        return [*parts, rest]
 
+class _Deliveries:
+    """A feed cut by time of arrival. The first part is streamed from where it lies; the others come to an inbox."""
 
-def replay(job: Callable[..., LiveTable], *feeds: Feed, cuts: Sequence[float] = (BACKLOG_SHARE,)) -> DataFrame:
-    """Feed ``job(*streams, folder)`` in order of arrival and return its final table.
+    def __init__(self, spark: SparkSession, feed: Feed, cuts: Sequence[float]):
+        self.inbox = new_folder(spark, "inbox")
+        self._rows = spark.read.schema(feed.schema).parquet(feed.path)
+        arrival = F.col(feed.arrived_at)
+        first, last = self._rows.agg(F.min(arrival), F.max(arrival)).first()
+        cuts_passed = ((arrival >= as_time(first and first + (last - first) * cut)).cast("int") for cut in cuts)
+        self._part_no = sum(cuts_passed, F.lit(0))
 
-    The job ends after each delivery and is started afresh for the next, so that all it knows of
-    earlier rows has to come from its checkpoint and its tables.
+        # Spark streams from a folder or a pattern, so a single file is named by a pattern that only it matches.
+        is_file = FileSystem(spark, feed.path).is_file(feed.path)
+        source = f"{feed.path[:-1]}[{feed.path[-1]}]" if is_file else feed.path
+        reader = spark.readStream.schema(feed.schema)
+        self.stream = reader.parquet(source).where(self._part_no == 0).unionByName(reader.parquet(self.inbox))
+
+    def deliver(self, part_no: int) -> None:
+        self._rows.where(self._part_no == part_no).write.mode("append").parquet(self.inbox)
+
+
+def replay(
+    spark: SparkSession, job: Callable[..., LiveTable], *feeds: Feed, cuts: Sequence[float] = (BACKLOG_SHARE,)
+) -> DataFrame:
+    """Feed ``job(*streams, folder)`` all rows in order of arrival, and return its final table.
+
+    ``cuts`` are fractions of the time over which the rows arrived. The job ends at each and is started
+    afresh, so that all it knows of earlier rows has to come from its checkpoint and its tables.
     """
-    spark = feeds[0].rows.sparkSession
-    folder = new_folder(spark, "replay")
-    inboxes = [f"{folder}/inbox_{index}" for index in range(len(feeds))]
-    for inbox in inboxes:
-        FileSystem(spark, inbox).make_folder(inbox)
-    streams = [spark.readStream.schema(feed.rows.schema).parquet(inbox) for feed, inbox in zip(feeds, inboxes)]
-    live = job(*streams, f"{folder}/job")
-
-    for delivery in zip(*(feed.deliveries(cuts) for feed in feeds)):
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox)
+    sources = [_Deliveries(spark, feed, cuts) for feed in feeds]
+    live = job(*(source.stream for source in sources), new_folder(spark, "live"))
+    live.catch_up()
+    for part_no in range(1, len(cuts) + 1):
+        for source in sources:
+            source.deliver(part_no)
         live.catch_up()
-    discard(spark, *inboxes)
+    discard(spark, *(source.inbox for source in sources))
     return live.read()

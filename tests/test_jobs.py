@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from stockcast.operators.uploads import earliest_uploads
 from stockcast.plans import maintenance
 from stockcast.plans.increments import IncrementalHistory, backfill_kpis
-from stockcast.plans.refresh import build_derived, refresh_all
+from stockcast.plans.refresh import build_derived, refresh_all, update_derived
 from stockcast.plans.reporting import write_reports
 from stockcast.plans.screening import store_screened
 from stockcast.plans.warehouse import Warehouse
@@ -22,6 +22,7 @@ from stockcast.schemas import KPI_COLUMNS
 from stockcast.sources.jdbc import in_process_table
 from stockcast.sources.landing import count_landed_files
 from stockcast.sources.tables import Table
+from stockcast.streaming.ingest import ingest_incremental
 from tests import made_up
 from tests.made_up import ANCHOR, INF, LAST_DAY, csv_line, drop_file, line, reading
 from tests.support import Outage, assert_matches_statement, assert_same_rows, database, outage, stated_rows
@@ -29,10 +30,14 @@ from tests.support import Outage, assert_matches_statement, assert_same_rows, da
 DAY = timedelta(days=1)
 
 
-def test_full_refresh_judges_the_landed_lines(spark, awkward_dir):
-    connection = database(awkward_dir)
+def with_landed_lines(data_dir):
+    connection = database(data_dir)
     connection.execute(f"CREATE OR REPLACE TABLE invoice_lines AS {statement('ingest_landing_files')}")
-    assert_matches_statement(jobs.full_refresh(spark, awkward_dir), connection, "oos_kpis")
+    return connection
+
+
+def test_full_refresh_judges_the_landed_lines(spark, awkward_dir):
+    assert_matches_statement(jobs.full_refresh(spark, awkward_dir), with_landed_lines(awkward_dir), "oos_kpis")
 
 
 def test_every_stored_layer_and_report_matches_its_statement(spark, warehouse, awkward_dir):
@@ -67,6 +72,26 @@ def test_refresh_stops_at_a_failed_stage_and_can_be_rerun(spark, warehouse):
     assert_same_rows(warehouse.held_back.read(), [("L" * 21, "stock_code", "too_long")])
 
 
+def test_incremental_refreshes_give_the_same_layers_without_rereading_old_lines(spark, awkward_dir):
+    archive, warehouse = upload_archive(spark, awkward_dir), Warehouse.scratch(spark)
+    files, counts = earliest_uploads(archive.uploads), stock_counts(spark, awkward_dir)
+    assert set(refresh_all(warehouse, counts, incremental=True).values()) == {0}
+    archive.land(files.where("file_name < 'b'"), warehouse.landing)
+    refresh_all(warehouse, counts, incremental=True)
+
+    summarized = list(Path(warehouse.raw.path.removeprefix("file:")).rglob("part-*.parquet"))
+    assert summarized
+    for path in summarized:
+        path.write_text("made unreadable for the test")
+    archive.land(files.where("file_name >= 'b'"), warehouse.landing)
+    ingest_incremental(warehouse.landing, warehouse.raw, warehouse.checkpoint)
+    update_derived(warehouse, counts)
+
+    connection = with_landed_lines(awkward_dir)
+    for table in warehouse.derived:
+        assert_matches_statement(table.read(), connection, table.name)
+
+
 def test_overnight_changes(spark, awkward_dir):
     def statuses(connection):
         rows = connection.sql(f"SELECT stock_code, is_oos, balance_color, tier, reorder_qty FROM ({kpis})").fetchall()

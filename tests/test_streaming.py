@@ -12,9 +12,10 @@ from stockcast.operators.inventory import sales_after_readings
 from stockcast.operators.planning import weekday_demand
 from stockcast.queries import streams
 from stockcast.queries.common import series_and_anchor
+from stockcast.schemas import INPUT_TABLES, ddl
 from stockcast.session import summary_frame
-from stockcast.sources.inputs import read_input
-from stockcast.sources.scratch import materialize
+from stockcast.sources.inputs import input_path, read_input
+from stockcast.sources.scratch import materialize, new_folder
 from stockcast.sources.tables import Table
 from stockcast.streaming import combined, monitoring, sales, stock
 from stockcast.streaming.replay import Feed, replay
@@ -28,7 +29,9 @@ CUTS = (0.3, 0.6)
 def in_any_order(spark, data_dir, table):
     """A feed in which every row, copies included, arrives at a time of its own that means nothing."""
     arrival = F.expr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(rand(5) * 100))")
-    return Feed(materialize(read_input(spark, data_dir, table).withColumn("arrival", arrival)), "arrival")
+    path = f"{new_folder(spark, 'feed')}/{table}"
+    read_input(spark, data_dir, table).withColumn("arrival", arrival).write.parquet(path)
+    return Feed(path, ddl({**INPUT_TABLES[table], "arrival": "timestamp_ntz"}), "arrival")
 
 
 def with_every_batch_repeated(job):
@@ -61,18 +64,19 @@ def with_every_batch_repeated(job):
 )
 def test_order_and_repeats_make_no_difference(spark, awkward_dir, name, job, tables):
     feeds = [in_any_order(spark, awkward_dir, table) for table in tables]
-    assert_matches_statement(replay(with_every_batch_repeated(job), *feeds, cuts=CUTS), database(awkward_dir), name)
+    result = replay(spark, with_every_batch_repeated(job), *feeds, cuts=CUTS)
+    assert_matches_statement(result, database(awkward_dir), name)
 
 
 def test_reading_alerts_once_when_its_copy_comes_in_another_batch(spark, awkward_dir):
     job = partial(stock.live_alerts, demand=materialize(weekday_demand(*series_and_anchor(spark, awkward_dir))))
-    alerts = replay(with_every_batch_repeated(job), in_any_order(spark, awkward_dir, "stock_counts"), cuts=CUTS)
+    alerts = replay(spark, with_every_batch_repeated(job), in_any_order(spark, awkward_dir, "stock_counts"), cuts=CUTS)
     assert_matches_statement(alerts, database(awkward_dir), "stream_oos_alerts")
 
 
 def test_colour_is_remembered_across_restarts_and_empty_batches(spark, awkward_dir):
-    feed = Feed(read_input(spark, awkward_dir, "stock_counts"), "received_at")
-    events = replay(with_every_batch_repeated(stock.live_color_changes), feed, cuts=(0, *CUTS))
+    feed = Feed(input_path(awkward_dir, "stock_counts"), ddl(INPUT_TABLES["stock_counts"]), "received_at")
+    events = replay(spark, with_every_batch_repeated(stock.live_color_changes), feed, cuts=(0, *CUTS))
     assert_matches_statement(events, database(awkward_dir), "stream_color_changes")
 
 

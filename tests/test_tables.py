@@ -124,6 +124,13 @@ def test_only_scratch_is_ever_discarded(spark, tmp_path):
     assert tmp_path.exists() and Path(own.removeprefix("file:")).exists()
 
 
+def test_tidying_up_removes_only_what_its_block_made(spark):
+    earlier = scratch.new_folder(spark, "earlier")
+    with scratch.tidying_up(spark):
+        inside = scratch.new_folder(spark, "inside")
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (earlier, inside)] == [True, False]
+
+
 def test_preferred_options_yield_to_the_caller_and_are_undone(spark):
     own, preferred = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with preferring(spark, {own: "99", preferred: "1"}):

@@ -19,13 +19,25 @@ from stockcast.plans.refresh import build_derived, publish_kpis, refresh_all
 from stockcast.plans.reporting import write_reports
 from stockcast.plans.warehouse import Warehouse
 from stockcast.queries import ready_made_queries
-from stockcast.sources.inputs import read_as
+from stockcast.sources.inputs import read_as, stream_input
 from stockcast.sources.jdbc import URL_OPTION, configured_table
 from stockcast.sources.sales_csv import scan_sales_csv, split_by_date
 from stockcast.sources.tables import table_row_counts
+from stockcast.streaming import combined, monitoring, runner, sales, stock
 from stockcast.streaming.ingest import ingest_incremental
 
 RESETS = {"raw": maintenance.reset_raw, "derived": maintenance.reset_derived, "all": maintenance.reset_all}
+# Each streaming job, and the input tables that it follows.
+LIVE_JOBS = {
+    "history": (sales.live_history, "invoice_lines"),
+    "recent-sales": (sales.live_recent_sales, "invoice_lines"),
+    "distinct-lines": (sales.live_distinct_lines, "invoice_lines"),
+    "balances": (stock.live_balances, "stock_counts"),
+    "color-changes": (stock.live_color_changes, "stock_counts"),
+    "kpis": (combined.live_kpis, "invoice_lines", "stock_counts"),
+    "sales-at-zero-stock": (combined.live_sales_at_zero_stock, "invoice_lines", "stock_counts"),
+    "failure-rates": (monitoring.live_failure_rates, "run_log"),
+}
 
 ARGUMENTS = {
     "root": {"help": "folder that holds the tables"},
@@ -41,6 +53,10 @@ ARGUMENTS = {
     "layer": {"choices": RESETS},
     "source": {"help": "CSV file or folder of invoice lines"},
     "target": {"help": "new folder for the daily folders"},
+    "--time-format": {"help": "how the export writes times, such as 'M/d/yyyy H:mm'"},
+    "job": {"choices": LIVE_JOBS},
+    "folder": {"help": "folder for the job's tables and checkpoint"},
+    "--every": {"help": "keep running at an interval such as '1 minute' (default: stop once caught up)"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "see the command 'queries'"},
     "data_dir": {"help": "folder of input tables, each named <table>.parquet"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
@@ -119,7 +135,16 @@ def reset_paths(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a bulk CSV export into daily folders, ready for the landing folder."""
-    print(f"days={split_by_date(scan_sales_csv(spark, args.source), args.target)}")
+    options = {"timestampNTZFormat": args.time_format} if args.time_format else {}
+    print(f"days={split_by_date(scan_sales_csv(spark, args.source, options=options), args.target)}")
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from input tables that keep gaining files."""
+    job, *tables = LIVE_JOBS[args.job]
+    live = job(*(stream_input(spark, args.data_dir, table) for table in tables), args.folder)
+    runner.finish(live.start(args.every))
+    _print_counts(table_row_counts([live.table]))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +166,8 @@ COMMANDS = {
     status: ("root",),
     health: ("root",),
     reset_paths: ("root", "layer", "--landing"),
-    split: ("source", "target"),
+    split: ("source", "target", "--time-format"),
+    stream: ("job", "data_dir", "folder", "--every"),
     query: ("name", "data_dir", "--output"),
 }
 

@@ -2,18 +2,18 @@
 
 import json
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import Day, as_day, in_last_days
+from stockcast.functions.numeric import ratio
 from stockcast.functions.rules import threshold_for
 from stockcast.functions.series import on_days, total, total_sales
 from stockcast.operators.forecast import winsorize
 from stockcast.operators.history import dated
-from stockcast.session import summary_frame
 from stockcast.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -107,16 +107,25 @@ def intermittent_forecast(history: DataFrame, smoothing: float = SMOOTHING) -> D
     )
 
 
-def _level_totals(products: DataFrame, factors: Mapping[date, float]) -> dict[date, float]:
-    """Fit each product's level to the given day factors, and total the levels of each day's sellers."""
+def _factor_on(day: Column, factors: Mapping[date, float]) -> Column:
+    """A day's factor, looked up by position; 1 while none has been fitted."""
+    if not factors:
+        return F.lit(1.0)
     first = min(factors)
-    by_offset = [0.0] * ((max(factors) - first).days + 1)
-    for day, factor in factors.items():
-        by_offset[(day - first).days] = factor
-    lookup = F.from_json(F.lit(json.dumps(by_offset)), "array<double>")
-    exposure = total("days", lambda day: F.get(lookup, F.datediff(day, F.lit(first))))
-    levels = products.select("days", F.coalesce(F.try_divide("revenue", exposure), F.lit(0.0)).alias("level"))
-    return dict(levels.select(F.explode("days").alias("day"), "level").groupBy("day").sum("level").collect())
+    by_offset = [factors.get(first + timedelta(days=offset)) for offset in range((max(factors) - first).days + 1)]
+    # As JSON the list reaches Spark in one call, and is folded into a constant there.
+    return F.get(F.from_json(F.lit(json.dumps(by_offset)), "array<double>"), F.datediff(day, as_day(first)))
+
+
+def _fitting_pass(products: DataFrame, factors: Mapping[date, float]) -> DataFrame:
+    """Fit each product's level to the given day factors, and then each day's ``factor`` to those levels."""
+    exposure = total("series", lambda entry: _factor_on(entry["tbl_dt"], factors))
+    return (
+        products.withColumn("exposure", exposure)
+        .select(F.inline("series"), ratio("revenue", "exposure", fallback=0.0).alias("level"))
+        .groupBy("tbl_dt")
+        .agg(F.count("*").alias("n_products"), ratio(F.sum("daily_sales"), F.sum("level"), 0.0).alias("factor"))
+    )
 
 
 def day_factors(products: DataFrame, cfg: Settings = DEFAULTS, passes: int = FITTING_PASSES) -> DataFrame:
@@ -126,17 +135,10 @@ def day_factors(products: DataFrame, cfg: Settings = DEFAULTS, passes: int = FIT
     number per calendar day, travel between passes, so a pass is one scan and no large shuffle.
     """
     capped = winsorize(products, cfg.cap_percent).select(on_days("series", F.isnotnull).alias("series"))
-    stored = materialize(
-        capped.select("series", F.col("series.tbl_dt").alias("days"), total_sales("series").alias("revenue"))
-    )
-    per_day = stored.select(F.inline("series")).groupBy("tbl_dt")
-    days = per_day.agg(F.count("*").alias("n_products"), F.sum("daily_sales").alias("revenue")).collect()
-
-    factors = {day.tbl_dt: 1.0 for day in days}
-    for _ in range(passes if days else 0):
-        levels = _level_totals(stored, factors)
-        factors = {day.tbl_dt: day.revenue / levels[day.tbl_dt] if levels[day.tbl_dt] else 0.0 for day in days}
-
-    scale = len(days) / sum(factors.values()) if any(factors.values()) else 0.0
-    rows = [(day.tbl_dt, day.n_products, factors[day.tbl_dt] * scale) for day in days]
-    return summary_frame(products.sparkSession, sorted(rows), "tbl_dt date, n_products bigint, day_factor double")
+    stored = materialize(capped.withColumn("revenue", total_sales("series")))
+    days = _fitting_pass(stored, {})
+    for _ in range(passes - 1):
+        days = _fitting_pass(stored, dict(days.select("tbl_dt", "factor").collect()))
+    # This window sees one row per day.
+    day_factor = ratio("factor", F.avg("factor").over(Window.partitionBy()), fallback=0.0)
+    return days.select("tbl_dt", "n_products", day_factor.alias("day_factor"))

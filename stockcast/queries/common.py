@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast.operators.balance import balance_snapshot
 from stockcast.operators.history import anchor_date, daily_history, sale_lines, sales_series
 from stockcast.operators.kpi import kpis_from_lines
 from stockcast.sources.inputs import read_input
@@ -44,6 +45,11 @@ def series_and_anchor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, da
     return sales_series(history), anchor
 
 
+def balances_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's counted balance on the last day with a sale."""
+    return balance_snapshot(stock_counts(spark, data_dir), anchor_date(sale_lines(invoice_lines(spark, data_dir))))
+
+
 def kpis_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI rows, not stored, so that a report computes only the columns it reads."""
     return kpis_from_lines(invoice_lines(spark, data_dir), stock_counts(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import backtest, balance, forecast, history, keys, kpi, sales_reports, serving
 from stockcast.queries.common import (
+    balances_of,
     history_and_anchor,
     history_of,
     invoice_lines,
@@ -89,8 +90,7 @@ def dedupe_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's counted balance as of the last sales day."""
-    anchor = history.anchor_date(valid_sales(spark, data_dir))
-    return stored(balance.balance_snapshot(stock_counts(spark, data_dir), anchor), "balance_snapshot")
+    return stored(balances_of(spark, data_dir), "balance_snapshot")
 
 
 def recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from stockcast.operators import model_reports, sales_reports, sketches, stock_re
 from stockcast.operators.backtest import forecast_accuracy
 from stockcast.operators.forecast import forecast
 from stockcast.operators.history import product_tiers, sale_lines, with_tier
-from stockcast.queries.common import history_of, invoice_lines, kpis_of, series_and_anchor
+from stockcast.operators.kpi import balance_color
+from stockcast.queries.common import balances_of, history_of, invoice_lines, kpis_of, series_and_anchor
 from stockcast.sources.scratch import materialize
 
 
@@ -92,7 +93,7 @@ def oos_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per status colour."""
-    return stock_reports.color_breakdown(kpis_of(spark, data_dir))
+    return stock_reports.color_breakdown(balance_color(balances_of(spark, data_dir)))
 
 
 def oos_country_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.schemas import INPUT_TABLES, ddl
+from stockcast.sources.files import FileSystem
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -18,3 +19,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet data at any path as the input table ``table``."""
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file, or a folder that keeps gaining files, as a stream."""
+    # Spark streams from a folder or a pattern, so a single file is named by a pattern that only it matches.
+    source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path
+    return spark.readStream.schema(schema).parquet(source)
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table as a stream."""
+    return stream_parquet(spark, input_path(data_dir, table), ddl(INPUT_TABLES[table]))

@@ -3,9 +3,10 @@
 import json
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stockcast.session import handling_many_files
@@ -13,6 +14,9 @@ from stockcast.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
+# How Spark spells a null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table:
     """A Parquet folder, optionally partitioned, with its schema noted beside the data.
@@ -48,17 +52,12 @@ class Table:
 
     def read(self, streaming: bool = False) -> DataFrame:
         """All rows, as a batch or a stream. Those written before a column was added read it as null."""
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        reader = self.spark.readStream if streaming else self.spark.read
-        return reader.schema(schema).parquet(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._scan(self.spark.readStream if streaming else self.spark.read, self.path)
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows whose first partition column holds one of ``values``, which may include None."""
-        column = F.col(self.partition_by[0])
-        wanted = column.isin([value for value in values if value is not None])
-        return self.read().where(wanted | column.isNull() if None in values else wanted)
+    def read_partitions(self, values: Collection[date | int | None]) -> DataFrame:
+        """The rows whose first partition column holds one of ``values``. No other partition is even listed."""
+        wanted = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
+        return self._read_folders([f"{self.path}/{name}" for name in self._files.children(self.path) if name in wanted])
 
     def count(self) -> int | None:
         """The number of rows, or None if the table is absent."""
@@ -100,6 +99,15 @@ class Table:
         self._write(rows, "overwrite", "dynamic")
         self.add_columns(rows.schema)
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(self.spark.read.option("basePath", self.path), *folders)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return reader.schema(schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
         writer.parquet(self.path, partitionBy=self.partition_by or None)

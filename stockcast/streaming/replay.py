@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import as_time
-from stockcast.sources.files import FileSystem
+from stockcast.sources.inputs import stream_parquet
 from stockcast.sources.scratch import discard, new_folder
 from stockcast.streaming.live_table import LiveTable
 
@@ -34,12 +34,8 @@ class _Deliveries:
         first, last = self._rows.agg(F.min(arrival), F.max(arrival)).first()
         cuts_passed = ((arrival >= as_time(first and first + (last - first) * cut)).cast("int") for cut in cuts)
         self._part_no = sum(cuts_passed, F.lit(0))
-
-        # Spark streams from a folder or a pattern, so a single file is named by a pattern that only it matches.
-        is_file = FileSystem(spark, feed.path).is_file(feed.path)
-        source = f"{feed.path[:-1]}[{feed.path[-1]}]" if is_file else feed.path
-        reader = spark.readStream.schema(feed.schema)
-        self.stream = reader.parquet(source).where(self._part_no == 0).unionByName(reader.parquet(self.inbox))
+        backlog = stream_parquet(spark, feed.path, feed.schema).where(self._part_no == 0)
+        self.stream = backlog.unionByName(stream_parquet(spark, self.inbox, feed.schema))
 
     def deliver(self, part_no: int) -> None:
         self._rows.where(self._part_no == part_no).write.mode("append").parquet(self.inbox)

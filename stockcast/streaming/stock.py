@@ -28,7 +28,7 @@ def live_balances(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> L
 def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings = DEFAULTS) -> LiveTable:
     """One alert per reading that is below its product's threshold for that weekday.
 
-    ``demand`` is a stored ``planning.weekday_demand``; it is read again for every batch.
+    ``demand`` is a stored ``planning.weekday_demand``. To take up newer forecasts, restart the job with them.
     """
     log = EventLog(counts.sparkSession, f"{folder}/alerts", "observation_date")
 

@@ -54,3 +54,17 @@ def test_queries_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path):
     assert [listed.split()[0] for listed in run("queries")] == list(ready_made_queries())
     run("query", "daily_revenue", awkward_dir, "--output", tmp_path / "result")
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/result"), database(awkward_dir), "daily_revenue")
+
+
+def test_bulk_export_may_write_times_its_own_way(run, tmp_path):
+    bulk = drop_file(tmp_path, "bulk.csv", csv_line("A", time="3/9/2024 8:26"), csv_line("B", time="unknown"))
+    assert run("split", bulk, tmp_path / "days", "--time-format", "M/d/yyyy H:mm") == ["days=1"]
+    (written,) = tmp_path.glob("days/sale_date=2024-03-09/*.csv")
+    assert written.read_text().splitlines()[1:] == [csv_line("A", time="2024-03-09 08:26:00")]
+
+
+def test_stream_takes_up_new_files_on_each_run(spark, run, tmp_path):
+    for n_products, code in enumerate("AB", 1):
+        counts = made_up.frame(spark, "stock_counts", [reading(n_products, code, ANCHOR, 7.0)])
+        counts.write.mode("append").parquet(f"{tmp_path}/stock_counts.parquet")
+        assert run("stream", "balances", tmp_path, tmp_path / "job") == [f"balances rows={n_products}"]

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockcast.queries import ingestion, jobs, ready_made_queries, streams
@@ -29,27 +31,30 @@ SHAPED_WHEN_EMPTY = [
     "tier_cut_calibration",
     "wape_summary",
 ]
+CASES = [
+    *(("awkward_dir", name) for name in STATED),
+    *(("sample_dir", name) for name in STATED if QUERIES[name].__module__ not in JOB_MODULES),
+    *(("small_dir", name) for name in SAMPLED_JOBS),
+    *(("empty_dir", name) for name in SHAPED_WHEN_EMPTY),
+]
 
 
-def check(spark, data_dir, name):
+def compare(spark, data_dir, name):
     assert_matches_statement(QUERIES[name](spark, data_dir), database(data_dir), name)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if QUERIES[name].__module__ not in JOB_MODULES])
-def test_sample(spark, sample_dir, name):
-    check(spark, sample_dir, name)
-
-
-@pytest.mark.parametrize("name", SAMPLED_JOBS)
-def test_jobs_on_small_sample(spark, small_dir, name):
-    check(spark, small_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running a few at a time, since each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(compare, spark, request.getfixturevalue(case["data"]), case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SHAPED_WHEN_EMPTY)
-def test_no_rows(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_matches_its_statement(comparisons, data, name):
+    comparisons[data, name].result()

@@ -2,7 +2,8 @@
 
 Sales on such days understate demand, and a forecast built on them orders too little, which causes the
 next stock-out. A Poisson regression learns a day's expected revenue from the days on which products
-were in stock, and that expectation then stands in for the days on which they were not.
+were in stock. A shelf counted as empty is often refilled before the next count, so a second step
+learns how much of that expectation really goes unserved, and only this is added to what was sold.
 """
 
 import logging
@@ -26,6 +27,8 @@ RECENT_OPEN_DAYS = 24
 PRIOR_SALES = 4
 # In training, a day counts as at most this many of the product's usual selling days.
 MAX_SURGE = 10
+# Counts older than this many days are all treated alike.
+MAX_COUNT_AGE = 7
 
 WEEKDAY_FEATURES = [f"is_{name.lower()}" for name in DAY_NAMES]
 FEATURES = ["recent_lift", "weekday_lift", "scarcity", "idleness", *WEEKDAY_FEATURES]
@@ -36,7 +39,8 @@ def open_days(
 ) -> DataFrame:
     """Each product on every trading day from its first sale on, with ``observed_sales``.
 
-    ``is_out`` says whether the last count up to that day was below the floor; it is null before the first.
+    ``is_out`` says whether the last count up to that day was below the floor, ``is_bare`` whether it
+    found nothing at all, and ``count_age`` how many days old it is. All are null before the first count.
     """
     day, anchor = F.col("day"), max(trading_days, default=None)
     sold = F.coalesce(F.when(F.col("tbl_dt") == day, F.col("daily_sales")), F.lit(0.0))
@@ -45,7 +49,8 @@ def open_days(
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
         .withColumn("tbl_dt", F.date_add(day, "days_on"))
         .where(is_among(F.col("tbl_dt"), trading_days))
-        .select("stock_code", "tbl_dt", "is_out", sold.alias("observed_sales"))
+        .withColumns({"is_bare": F.col("counted_balance") <= 0, "count_age": F.datediff("tbl_dt", "counted_on")})
+        .select("stock_code", "tbl_dt", "is_out", "is_bare", "count_age", sold.alias("observed_sales"))
     )
 
 
@@ -93,10 +98,14 @@ def demand_examples(days: DataFrame) -> DataFrame:
     )
 
 
+def _in_usual_sales(amount: str) -> Column:
+    """An amount in units of the product's usual selling day, so that every product weighs alike."""
+    return F.least(F.col(amount) / F.col("usual_sale"), F.lit(MAX_SURGE))
+
+
 def _fit(in_stock: DataFrame) -> LinearModel:
-    """Model a day's revenue in units of the product's usual sale, so that every product weighs alike."""
     examples = in_stock.where(F.col("usual_rate") > 0).select(
-        F.least(F.col("observed_sales") / F.col("usual_sale"), F.lit(MAX_SURGE)).alias("label"),
+        _in_usual_sales("observed_sales").alias("label"),
         F.log(F.col("usual_rate") / F.col("usual_sale")).alias("offset"),
         *FEATURES,
     )
@@ -105,14 +114,23 @@ def _fit(in_stock: DataFrame) -> LinearModel:
     return fit_glm(examples, FEATURES, family="poisson", offsetCol="offset")
 
 
+def _unserved_share(out_of_stock: DataFrame) -> Column:
+    """The share of expected revenue that fails to come in, by the count's age and for low and bare shelves apart."""
+    situation = 2 * F.least("count_age", F.lit(MAX_COUNT_AGE)) + F.col("is_bare").cast("int")
+    served = ratio(F.sum(_in_usual_sales("observed_sales")), F.sum(_in_usual_sales("expected_sales")), fallback=0.0)
+    learned = dict(out_of_stock.where(F.col("usual_rate") > 0).groupBy(situation).agg(settle(served)).collect())
+    shares = [max(0.0, 1 - learned.get(number, 0.0)) for number in range(2 * (MAX_COUNT_AGE + 1))]
+    return F.get(F.lit(shares), situation)
+
+
 def unconstrained_demand(
     history: DataFrame, balances: DataFrame, trading_days: Sequence[date], cfg: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per product and trading day since it was both first sold and first counted.
 
-    ``expected_sales`` is the model's revenue for the day with stock on hand. ``unconstrained_demand``
-    is what was sold, raised to that expectation on out-of-stock days. The holdout days are not trained
-    on, and their error in stock is logged beside that of the product's plain mean.
+    ``expected_sales`` is the model's revenue for the day with stock on hand. ``lost_sales`` is the
+    part of it that an empty shelf cost, and ``unconstrained_demand`` is that plus what was sold. The
+    holdout days are not trained on; their error in stock is logged beside that of the product's mean.
     """
     examples = materialize(demand_examples(open_days(history, balances, trading_days, cfg)))
     held_out = in_last_days(F.col("tbl_dt"), max(trading_days, default=None), cfg.holdout_days)
@@ -123,5 +141,9 @@ def unconstrained_demand(
     errors = [F.sqrt(F.avg((observed - F.col(name)) ** 2)) for name in ("expected_sales", "usual_rate")]
     log.info("unconstrained demand model_rmse=%s mean_rmse=%s", *days.where(in_stock & held_out).agg(*errors).first())
 
-    demand = F.when(in_stock, observed).otherwise(F.greatest(observed, "expected_sales")).alias("unconstrained_demand")
-    return days.select("stock_code", "tbl_dt", "is_out", observed, "expected_sales", demand)
+    unserved = F.col("expected_sales") * _unserved_share(days.where(~in_stock & ~held_out))
+    return (
+        days.withColumn("lost_sales", F.when(in_stock, 0.0).otherwise(unserved))
+        .select("stock_code", "tbl_dt", "is_out", observed, "expected_sales", "lost_sales")
+        .withColumn("unconstrained_demand", observed + F.col("lost_sales"))
+    )

@@ -86,8 +86,9 @@ def stock_timeline(history: DataFrame, balances: DataFrame) -> DataFrame:
 def stock_stretches(history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
     """The timeline from each product's first sale to the anchor, without spelling out the calendar.
 
-    A row stands for the ``n_days`` days up to the next one. ``is_out`` says whether the last count up
-    to then was below the floor; it is null before the first count.
+    A row stands for the ``n_days`` days up to the next one. It has the last count up to then as
+    ``counted_on`` and ``counted_balance``, and ``is_out`` if that was below the floor. All three are
+    null before the first count.
     """
     day, after_anchor = F.col("day"), F.date_add(as_day(anchor), 1)
     so_far = Window.partitionBy("stock_code").orderBy(day)
@@ -97,12 +98,14 @@ def stock_stretches(history: DataFrame, balances: DataFrame, anchor: Day, cfg: S
         .withColumns(
             {
                 "has_sold": F.count("daily_sales").over(so_far) > 0,
-                "is_out": F.last("current_balance", ignorenulls=True).over(so_far) < cfg.oos_floor,
+                "counted_balance": F.last("current_balance", ignorenulls=True).over(so_far),
+                "counted_on": F.max(F.when(F.isnotnull("current_balance"), day)).over(so_far),
                 "n_days": F.datediff(F.coalesce(F.lead(day).over(so_far), after_anchor), day),
             }
         )
         .where("has_sold")
         .drop("has_sold")
+        .withColumn("is_out", F.col("counted_balance") < cfg.oos_floor)
     )
 
 

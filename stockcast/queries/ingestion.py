@@ -52,6 +52,8 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, warehouse = upload_archive(spark, data_dir), Warehouse.scratch(spark)
     archive.land(earliest_uploads(archive.uploads), warehouse.landing)
     _ingest(warehouse)
+    # The checkpoint knows every file by now, so a second run adds nothing.
+    _ingest(warehouse)
     return warehouse.raw.read().select(*LINE_FIELDS, "tbl_dt", "source_file")
 
 

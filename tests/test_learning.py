@@ -98,7 +98,8 @@ def test_segments_recover_planted_patterns_however_the_rows_are_split(spark):
     assert column(weekday_segments(profiles.repartition(3)), "segment_no") == segments
 
 
-def test_demand_hidden_by_empty_shelves_is_restored(spark):
+@pytest.mark.parametrize("days_until_refill", [10, 3])
+def test_demand_hidden_by_empty_shelves_is_restored(spark, days_until_refill):
     rng = random.Random(7)
     calendar = [ANCHOR - timedelta(days=back) for back in reversed(range(112))]
     sales, counts, hidden = [], [], 0.0
@@ -107,7 +108,7 @@ def test_demand_hidden_by_empty_shelves_is_restored(spark):
         counts += [(code, calendar[30], 500.0), (code, calendar[start], 0.0), (code, calendar[start + 10], 500.0)]
         for day in calendar:
             demand = level * (3 if day.weekday() == 4 else 1) * rng.uniform(0.7, 1.3)
-            if day in calendar[start : start + 10]:
+            if day in calendar[start : start + days_until_refill]:
                 hidden += demand
             else:
                 sales.append((code, day, demand))
@@ -118,10 +119,17 @@ def test_demand_hidden_by_empty_shelves_is_restored(spark):
         calendar,
     ).toPandas()
     assert days.is_out.sum() == 400
-    assert days.unconstrained_demand[days.is_out].sum() == pytest.approx(hidden, rel=0.1)
+    assert (days.unconstrained_demand - days.observed_sales).sum() == pytest.approx(hidden, rel=0.1)
     assert (days.unconstrained_demand == days.observed_sales)[~days.is_out].all()
 
 
+def test_restored_demand_is_neither_too_low_nor_too_high_on_the_sample(spark, sample_dir):
+    days = learned.learned_unconstrained_demand(spark, sample_dir).toPandas()
+    totals = days.groupby("is_out")[["observed_sales", "expected_sales", "unconstrained_demand"]].sum()
+    assert totals.observed_sales[True] < 0.6 * totals.expected_sales[True]
+    assert list(totals.unconstrained_demand) == pytest.approx(list(totals.expected_sales), rel=0.15)
+
+
 @pytest.mark.parametrize(("query", "estimate"), MODELS)
 def test_estimates_are_finite_and_not_negative_on_awkward_rows(spark, awkward_dir, query, estimate):
     values = query(spark, awkward_dir).toPandas()[estimate]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import Day, as_day, in_last_days, weekdays
 from stockcast.functions.numeric import clip, ratio
-from stockcast.functions.series import at_percent, mean, median_sales, on_days, on_weekday, total
+from stockcast.functions.series import at_percent, mean, median_sales, on_days, on_weekday, once, total
 from stockcast.operators.history import with_tier
 
 # A fitted value smaller than this is floating-point noise around a flat line.
@@ -26,10 +26,11 @@ def sales_cap(products: DataFrame, percent: int | Column) -> DataFrame:
 def winsorize(products: DataFrame, percent: int | Column = DEFAULTS.cap_percent) -> DataFrame:
     """Lower every amount in ``series`` to ``sales_cap``, so that bulk orders do not set the trend."""
 
-    def capped(entry: Column) -> Column:
-        return entry.withField("daily_sales", F.least(entry["daily_sales"], "sales_cap"))
+    def lowered(entry: Column, cap: Column) -> Column:
+        return F.when(entry["daily_sales"] > cap, entry.withField("daily_sales", cap)).otherwise(entry)
 
-    return sales_cap(products, percent).withColumn("series", F.transform("series", capped))
+    capped = once("sales_cap", lambda cap: F.transform("series", lambda entry: lowered(entry, cap)))
+    return sales_cap(products, percent).withColumn("series", capped)
 
 
 def overall_median(products: DataFrame) -> DataFrame:

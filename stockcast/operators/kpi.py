@@ -139,11 +139,15 @@ def kpi_snapshots(
     The lines are scanned and shuffled as often as for a single day.
     """
     run_date = F.col("run_date")
+
+    def is_known(day: Column) -> Column:
+        return day.isNull() | (day <= run_date)
+
     products = (
         sales_series(daily_history(lines))
         .withColumn("run_date", F.explode(as_days(anchors)))
-        .withColumn("series", on_days("series", lambda day: day.isNull() | (day <= run_date)))
-        .where(F.size("series") > 0)
+        .where(F.exists("series", lambda entry: is_known(entry["tbl_dt"])))
+        .withColumn("series", on_days("series", is_known))
     )
     balance = _latest_on_each_day(usable_readings(counts), F.col("observation_date"), reading_recency(), anchors)
     countries = _latest_on_each_day(normalize_key(lines), F.to_date("invoice_date"), shipment_recency(), anchors)

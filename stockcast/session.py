@@ -31,12 +31,14 @@ def preferring(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
 
 
 def handling_many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Prefer options that suit a file or folder per day, where opening a file can cost more than filling it.
+    """Prefer options that suit a file or folder per day, most of them small.
 
-    A small write keeps all cores busy, and listing takes one task per core instead of one per path.
+    A small write still keeps all cores busy, a scan is shared out by bytes rather than by the number
+    of files, and listing takes one task per core instead of one per path.
     """
     options = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     return preferring(spark, options)
@@ -45,6 +47,9 @@ def handling_many_files(spark: SparkSession) -> AbstractContextManager[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage is kept, so lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     # Otherwise a cache keeps every shuffle partition, however empty, and each becomes a file when written.
     with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()

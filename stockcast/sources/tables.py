@@ -76,12 +76,14 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema, and report how many rows it now has.
 
-        A folder that holds anything but a table's files is refused, in case the path is a mistake.
+        In case the path is a mistake, a folder is refused unless it is empty or was written as a table.
         """
-        table_files = ("_", ".", "part-", *(f"{column}=" for column in self.partition_by))
-        foreign = [name for name in self._files.children(self.path) if not name.startswith(table_files)]
-        if foreign:
-            raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
+        # The claim lies beside the folder, so that it outlasts an overwrite that breaks off.
+        claim = f"{self.path}/../_{self.name}.table"
+        if not self._files.exists(claim):
+            if self._files.children(self.path) and not self.exists():
+                raise FileExistsError(f"{self.path} holds files that were not written as a table")
+            self._files.write_text(claim, "")
         self._write(rows, "overwrite", "static")
         self.set_note("schema.json", rows.schema.json())
         n_rows = self.read().count()
@@ -90,6 +92,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
+        if self._files.exists(f"{self.path}/_spark_metadata"):
+            raise ValueError(f"a stream writes {self.name}, and readers see only the files in that stream's log")
         self.add_columns(rows.schema)
         with handling_many_files(self.spark):
             self._write(rows.hint("rebalance", *self.partition_by), "append", "static")

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.session import preferring, summary_frame
+from stockcast.session import cached, preferring, summary_frame
 from stockcast.sources import scratch
 from stockcast.sources.incremental import EventLog, MonthlyTable
 from stockcast.sources.tables import Table, table_row_counts
@@ -37,9 +37,19 @@ def test_overwrite_replaces_rows_and_schema(spark, tmp_path):
 
 def test_overwrite_spares_a_folder_that_is_no_table(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("only copy")
-    with pytest.raises(FileExistsError):
-        Table(spark, str(tmp_path)).overwrite(amounts(spark))
-    assert (tmp_path / "thesis.txt").exists()
+    amounts(spark, (MARCH, 1)).write.parquet(f"{tmp_path}/theirs")
+    for folder in (tmp_path, tmp_path / "theirs"):
+        with pytest.raises(FileExistsError):
+            Table(spark, str(folder)).overwrite(amounts(spark))
+    assert (tmp_path / "thesis.txt").exists() and data_files(tmp_path / "theirs")
+
+
+def test_overwrite_that_broke_off_leaves_no_readable_table_and_can_be_repeated(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    with outage(Table, "set_note"), pytest.raises(Outage):
+        table.overwrite(amounts(spark, (MARCH, 1), (MARCH, 2)))
+    assert not table.exists()
+    assert table.overwrite(amounts(spark, (MARCH, 3))) == 1
 
 
 def test_empty_table_differs_from_an_absent_one(spark, tmp_path):
@@ -136,3 +146,12 @@ def test_preferred_options_yield_to_the_caller_and_are_undone(spark):
     with preferring(spark, {own: "99", preferred: "1"}):
         assert (spark.conf.get(own), spark.conf.get(preferred)) == ("8", "1")
     assert spark.conf.get(preferred, None) is None
+
+
+def test_only_a_cache_that_the_block_made_is_dropped(spark):
+    rows = amounts(spark, (MARCH, 1))
+    with cached(rows):
+        with cached(rows):
+            pass
+        assert rows.is_cached
+    assert not rows.is_cached

@@ -1,11 +1,13 @@
 """Grouping products by how their revenue spreads over the week, with k-means.
 
 MLlib's k-means draws its starting centres per partition, so its answer changes with the layout of the
-input. Here they are chosen by hashes of the data, and the same rows always give the same segments.
+input. Here nothing is drawn: starting from one segment, the most scattered one is split until there
+are enough (Linde, Buzo and Gray, 1980). The same rows therefore always give the same segments.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import WEEK
@@ -15,13 +17,15 @@ from stockcast.sources.scratch import materialize
 
 MIN_ACTIVE_DAYS = 20
 SEGMENTS = 4
-# The starting centres are the best of several tries on this many profiles; all profiles then refine them.
-SEED_PROFILES = 2_000
-SEED_TRIES = 10
 MAX_PASSES = 20
-# Centres have settled once no share moves by more than this.
-SETTLED_SHIFT = 1e-3
-CENTRE_DECIMALS = 9
+# The segments have settled once a pass removes less than this share of their scatter.
+LEAST_GAIN = 0.01
+# A split moves a centre this far either way, so that its own profiles divide and few others move.
+NUDGE = 1e-6
+# Figures are cut to this many decimals, below which they depend on the order of summation.
+DECIMALS = 9
+
+Centre = Sequence[float]
 
 
 def weekday_profiles(capped: DataFrame, min_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
@@ -44,49 +48,53 @@ def weekday_profiles(capped: DataFrame, min_days: int = MIN_ACTIVE_DAYS) -> Data
     )
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _nearest(centres: Sequence[Centre]) -> Column:
+    def distance(centre: Centre) -> str:
+        return " + ".join(f"pow(weekday_shares[{day}] - ({share!r}D), 2)" for day, share in enumerate(centre))
+
+    distances = F.array([F.expr(distance(centre)) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
 
+def _regroup(profiles: DataFrame, centres: Sequence[Centre]) -> list[Row]:
+    """One pass over all profiles. Gives each non-empty segment's new ``centre`` and its ``scatter`` by weekday."""
 
-def _try_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007) on a few distinct points."""
-    centres = points[[rng.integers(len(points))]]
-    while len(centres) < k:
-        gaps = _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[rng.choice(len(points), p=gaps / gaps.sum())]])
-    for _ in range(MAX_PASSES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        for index in np.unique(nearest):
-            centres[index] = points[nearest == index].mean(axis=0)
-    return centres
+    def by_weekday(aggregate: str) -> Column:
+        terms = (aggregate.format(f"weekday_shares[{day}]") for day in range(WEEK))
+        return F.expr(f"array({', '.join(terms)})")
 
+    segments = profiles.groupBy(_nearest(centres).alias("segment_no")).agg(
+        by_weekday(f"round(avg({{}}), {DECIMALS})").alias("centre"),
+        by_weekday(f"round(var_pop({{}}), {DECIMALS}) * count(*)").alias("scatter"),
+    )
+    return sorted(segments.collect())
 
-def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:
-    shares = profiles.select("weekday_shares").distinct()
-    drawn = shares.orderBy(F.xxhash64("weekday_shares"), "weekday_shares").limit(SEED_PROFILES).collect()
-    points = np.array([row.weekday_shares for row in drawn] or [[1 / WEEK] * WEEK])
-    rng = np.random.default_rng(0)
-    tries = [_try_centres(points, min(k, len(points)), rng) for _ in range(SEED_TRIES)]
-    return min(tries, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
 
+def _split_widest(segments: Sequence[Row]) -> list[Centre]:
+    """The centres, with the most scattered segment cut in two across the weekday on which it varies most."""
+    *others, widest = sorted(segments, key=lambda segment: max(segment.scatter))
+    weekday = widest.scatter.index(max(widest.scatter))
+    halves = [
+        [share + nudge * (day == weekday) for day, share in enumerate(widest.centre)] for nudge in (-NUDGE, NUDGE)
+    ]
+    return [*(segment.centre for segment in others), *halves]
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"pow(weekday_shares[{day}] - {share:.12f}D, 2)" for day, share in enumerate(centre)))
 
-    distances = F.array([distance(centre) for centre in centres])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _total_scatter(segments: Sequence[Row]) -> float:
+    return sum(sum(segment.scatter) for segment in segments)
 
 
 def weekday_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """Add ``segment_no``, from 0 to ``k - 1``. Each pass is one scan that returns only the ``k`` centres."""
+    """Add ``segment_no``, from 0 to ``k - 1``. Each pass is one scan that returns only ``k`` summary rows."""
     profiles = materialize(profiles)
-    centres = _starting_centres(profiles, k)
-    mean_shares = F.array([F.round(F.avg(F.col("weekday_shares")[day]), CENTRE_DECIMALS) for day in range(WEEK)])
-    for _ in range(MAX_PASSES):
-        before = centres.copy()
-        for segment_no, centre in profiles.groupBy(_nearest(before)).agg(mean_shares).collect():
-            centres[segment_no] = centre
-        if np.abs(centres - before).max() <= SETTLED_SHIFT:
+    centres = [[1 / WEEK] * WEEK]
+    segments = _regroup(profiles, centres)
+    for _ in range(k + MAX_PASSES):
+        scatter, has_enough = _total_scatter(segments), len(segments) == k
+        if not scatter:
+            break
+        centres = [segment.centre for segment in segments] if has_enough else _split_widest(segments)
+        segments = _regroup(profiles, centres)
+        if has_enough and len(segments) == k and _total_scatter(segments) > (1 - LEAST_GAIN) * scatter:
             break
     return profiles.withColumn("segment_no", _nearest(centres))

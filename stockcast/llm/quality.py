@@ -1,8 +1,9 @@
 """A quality classifier: a linear SVM on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed unigrams and bigrams of words, punctuation runs and line breaks. Each indicator is
-scaled by its class log-count ratio, which Spark counts over all labelled texts. The hinge loss is then minimised on
-a bounded sample by dual coordinate descent (Hsieh and others, 2008).
+A text is the set of its hashed unigrams and bigrams of words, punctuation runs and line breaks. A set cannot show
+repetition, so n-grams of the pattern in which tokens recur are added. Each indicator is scaled by its class
+log-count ratio, which Spark counts over all labelled texts. The hinge loss is then minimised on a bounded sample by
+dual coordinate descent (Hsieh and others, 2008).
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.arrays import as_lists, bounded, flat, indicators, ngrams
+from stockcast.llm.arrays import as_lists, bounded, flat, indicators, ngrams, positions
 from stockcast.llm.columns import LETTERS_OR_DIGITS, word_hashes
 from stockcast.llm.frames import hash_sample, in_small_batches
 from stockcast.llm.supervision import Sigmoid, fit_sigmoid, labelled_texts
@@ -21,6 +22,7 @@ from stockcast.sources.scratch import tidying_up
 
 TOKEN = LETTERS_OR_DIGITS + r"|[^\s\p{L}\p{M}\p{N}]+|\n"
 FOLDS = 4
+ECHO_REACH = 3
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,28 @@ class QualityModel:
     calibration: Sigmoid
 
 
-def _features(tokens: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    rows, hashes = ngrams(*flat(tokens), orders=(1, 2))
+def _echoes(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many places back each token last stood in its text; 0 if that is beyond ``ECHO_REACH``."""
+    echoes, place = np.zeros(len(tokens), np.int64), positions(lengths)
+    for back in range(ECHO_REACH, 0, -1):
+        echoes[(tokens == np.roll(tokens, back)) & (place >= back)] = back
+    return echoes
+
+
+def _features(texts: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    tokens, lengths = flat(texts)
+    kinds = ngrams(tokens, lengths, orders=(1, 2)), ngrams(_echoes(tokens, lengths), lengths, orders=(5,))
+    rows, hashes = map(np.concatenate, zip(*kinds))
     return indicators(rows, hashes % np.uint64(n_features))
 
 
-def log_count_ratios(counts: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
-    """How much likelier each feature is under label 1 than under label 0, given a row of counts per label."""
-    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
+def log_count_ratios(counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
+    """How much likelier each feature is under label 1 than under label 0, given a row of counts per label.
+
+    The rarer label's counts gain ``smoothing`` and the other's in proportion, so that a rare feature stays neutral.
+    """
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    shares = counts / totals + smoothing / totals.min()
     return np.log(shares[1] / shares[0])
 
 

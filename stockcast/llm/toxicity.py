@@ -8,7 +8,7 @@ their backoff counts instead:
 - A word or bigram keeps counts of its own only if the classes use it at clearly different rates. Any other bigram
   leaves its mass to the backoff, and any other word takes its share from the continuation counts of both classes.
 
-An expression counts once per text, so that one text cannot make a case by repeating itself.
+A bigram counts once per text and a word up to four times, so that no text makes a case by repeating itself.
 """
 
 import logging
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.arrays import bounded, find, flat, owners, starts_of
-from stockcast.llm.columns import LETTERS_OR_DIGITS, bind, words
+from stockcast.llm.columns import bind, words
 from stockcast.llm.frames import in_small_batches, stored_result
 from stockcast.llm.supervision import Sigmoid, fit_sigmoid, labelled_texts
 from stockcast.sources.scratch import tidying_up
@@ -30,8 +30,11 @@ from stockcast.sources.scratch import tidying_up
 log = logging.getLogger(__name__)
 
 CLASSES = ("ordinary", "toxic")
-# An expression is ``history << 32 | word``, both 32-bit hashes. Two histories are reserved.
-NO_HISTORY, TEXT_START = 0, 1
+# Long words are read five letters at a time, so that in any language a stem's inflected forms share their counts.
+TOKEN = r"[\p{L}\p{M}\p{N}]{1,5}"
+COUNTS_PER_TEXT = 4
+# An expression is ``history << 32 | word``, both 32-bit hashes. The histories up to ``TEXT_START`` are reserved.
+NO_HISTORY, TEXT_START = 0, COUNTS_PER_TEXT
 WORD_BITS = 0xFFFFFFFF
 
 
@@ -79,25 +82,33 @@ class ToxicityModel:
 
 def token_ids(text: Column | str) -> Column:
     """The 32-bit hashes of the text's lower-cased words."""
-    return F.transform(words(F.lower(text), LETTERS_OR_DIGITS), lambda word: F.xxhash64(word).bitwiseAND(WORD_BITS))
+    return F.transform(words(F.lower(text), TOKEN), lambda word: F.xxhash64(word).bitwiseAND(WORD_BITS))
 
 
 def _history() -> Column:
     return F.shiftrightunsigned("expression", 32)
 
 
+def _last_word() -> Column:
+    return F.col("expression").bitwiseAND(WORD_BITS)
+
+
 @stored_result
 def count_expressions(texts: DataFrame) -> DataFrame:
-    """In how many ``ordinary`` and ``toxic`` texts each word and each bigram (``expression``) occurs."""
+    """How often each word and each bigram (``expression``) counts in the ``ordinary`` and in the ``toxic`` texts."""
 
     def words_and_bigrams(tokens: Column) -> Column:
         def bigram(token: Column, at: Column) -> Column:
             return F.shiftleft(F.coalesce(F.get(tokens, at - 1), F.lit(TEXT_START)), 32).bitwiseOR(token)
 
-        return F.array_union(tokens, F.transform(tokens, bigram))
+        def word_in_lane(token: Column, at: Column) -> Column:
+            return F.shiftleft((at % COUNTS_PER_TEXT).cast("long"), 32).bitwiseOR(token)
+
+        return F.array_union(F.transform(tokens, word_in_lane), F.transform(tokens, bigram))
 
     found = texts.select("label", F.explode(bind(token_ids("text"), words_and_bigrams)).alias("expression"))
-    return found.groupBy("expression").agg(F.sum(1 - F.col("label")).alias("ordinary"), F.sum("label").alias("toxic"))
+    expression = F.when(_history() < TEXT_START, _last_word()).otherwise(F.col("expression")).alias("expression")
+    return found.groupBy(expression).agg(F.sum(1 - F.col("label")).alias("ordinary"), F.sum("label").alias("toxic"))
 
 
 def _evidence(own: Column, other: Column, odds: float) -> Column:
@@ -180,8 +191,7 @@ def estimate_class_models(
     is_bigram = expressions >> 32 != NO_HISTORY
     histories = expressions[is_bigram] >> 32 & WORD_BITS
     vocabulary = np.union1d(histories, expressions & WORD_BITS)
-    last_word = F.col("expression").bitwiseAND(WORD_BITS)
-    continuations = _sums_by_word(pairs, last_word, list(map(_continuation, CLASSES)), vocabulary)
+    continuations = _sums_by_word(pairs, _last_word(), list(map(_continuation, CLASSES)), vocabulary)
     followers = _sums_by_word(pairs, _history(), list(map(F.col, CLASSES)), vocabulary)
 
     history_rows = find(vocabulary, histories)

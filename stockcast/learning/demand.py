@@ -1,33 +1,28 @@
 """One model for all products of what a selling day brings: its median, or a high percentile.
 
-The model learns from a replay of the backtest. For each of the weeks before the holdout, a product is
-described by what was known before that week, and the week's days are the examples. The holdout is
+The model learns from a replay of the backtest. Every dated day before the holdout is an example,
+described by what was known of its product before that day's week. The holdout is
 described in the same way, so none of its amounts can reach a prediction. Revenue is modelled on a log
 scale relative to the product's own median, which lets large and small sellers share one model.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
-from stockcast.functions.dates import DAY_NAMES, Day, as_day, period_ends
+from stockcast.functions.dates import DAY_NAMES, Day, as_day
 from stockcast.functions.numeric import clip, ratio, settle
 from stockcast.functions.rules import threshold_for
-from stockcast.functions.series import at_percent, median_sales, on_days, on_weekday, total
 from stockcast.learning.linear import fit_quantile
-from stockcast.operators.backtest import holdout_split, sold_in_holdout
 from stockcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-TRAINING_WEEKS = 8
-RECENT_DAYS = 28
+RECENT_WEEKS = 4
 # A mean over few days is pulled towards zero as if this many ordinary days had been seen too.
 PRIOR_DAYS = 6
-# No single day counts as further than this from the median, on the log scale.
-MAX_DEVIATION = 1.5
 # No prediction is further than this from the median, on the log scale.
 MAX_ADJUSTMENT = 12.0
 
@@ -45,63 +40,58 @@ FEATURES = [
 ]
 
 
-def _log_percentile(percent: int) -> Column:
-    return F.coalesce(F.log1p(at_percent("train", percent)["daily_sales"]), F.lit(0.0))
-
-
-def _lift(series: str, beyond: Column | float = 0.0) -> Column:
+def _lift(days: WindowSpec, beyond: Column | float = 0.0) -> Column:
     """How far a selection of days lies above the product's median, shrunk when there are few."""
-
-    def deviation(entry: Column) -> Column:
-        return clip(F.log1p(entry["daily_sales"]) - F.col("level"), (-MAX_DEVIATION, MAX_DEVIATION))
-
-    return (total(series, deviation) - F.size(series) * beyond) / (F.size(series) + PRIOR_DAYS)
+    n_days = F.count("*").over(days)
+    excess = F.coalesce(F.sum("log_sales").over(days), F.lit(0.0)) - n_days * (F.col("level") + beyond)
+    return excess / (n_days + PRIOR_DAYS)
 
 
 def demand_examples(products: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
-    """One row per selling day of the holdout and of the weeks before it, with features and ``label``."""
-    week_end, days = F.col("week_end"), cfg.holdout_days
-    weeks = products.withColumn("week_end", F.explode(period_ends(anchor, TRAINING_WEEKS + 1, days)))
-    trust = F.size("train") / (F.size("train") + PRIOR_DAYS)
-    described = (
-        holdout_split(sold_in_holdout(weeks, week_end, days), week_end, days)
-        .withColumns(
-            {
-                "level": _log_percentile(50),
-                "scarcity": 1 / F.sqrt(F.size("train") + 1),
-                "recent": on_days("train", lambda day: day > F.date_sub(week_end, days + RECENT_DAYS)),
-            }
-        )
-        .withColumn("overall_lift", _lift("train"))
-        .withColumns(
-            {
-                "recent_lift": _lift("recent", beyond=F.col("overall_lift")),
-                "upper_spread": trust * (_log_percentile(90) - F.col("level")),
-                "inner_spread": trust * (_log_percentile(75) - _log_percentile(25)),
-                "scarce_level": F.col("scarcity") * F.col("level"),
-                "is_new": (F.size("train") == 0).cast("double"),
-            }
-        )
-    )
-    dow = F.col("dow")
+    """One row per product and dated selling day up to the anchor, with features and ``label``.
+
+    The features are running values over the product's earlier weeks, which the calendar bounds.
+    """
+    dow, week, level = F.col("dow"), F.col("week"), F.col("level")
+    product, weekday = Window.partitionBy("stock_code").orderBy(week), Window.partitionBy("stock_code", dow)
+    earlier = product.rangeBetween(Window.unboundedPreceding, -1)
+    same_weekday = weekday.orderBy(week).rangeBetween(Window.unboundedPreceding, -1)
+
+    n_known = F.count("*").over(earlier)
+    quantiles = F.coalesce(F.percentile("log_sales", [0.25, 0.5, 0.75, 0.9]).over(earlier), F.lit([0.0] * 4))
+    lower, median, upper, top = (F.col("quantiles")[place] for place in range(4))
+    trust, scarcity = n_known / (n_known + PRIOR_DAYS), 1 / F.sqrt(n_known + 1)
     # The shop's weekday pattern stands in for as much of a product's own as is still unknown.
-    unknown = PRIOR_DAYS / (F.size("same_weekday") + PRIOR_DAYS)
-    shop_pattern = {name: (dow == number).cast("double") * unknown for number, name in enumerate(WEEKDAY_FEATURES, 1)}
+    unknown = PRIOR_DAYS / (F.count("*").over(same_weekday) + PRIOR_DAYS)
+    # The sketch is exact for as few values as a weekday has dates.
+    baseline = F.percentile_approx(F.when(week < 0, F.col("actual")), 0.5).over(weekday)
     return (
-        described.select("*", F.inline("test").alias("actual", "tbl_dt", "dow"))
-        .withColumn("same_weekday", on_weekday("train", dow))
-        .withColumns({"weekday_lift": _lift("same_weekday", beyond=F.col("overall_lift")), **shop_pattern})
+        products.select("stock_code", F.inline("series").alias("actual", "tbl_dt", "dow"))
+        .where(F.col("tbl_dt") <= as_day(anchor))
+        .withColumn("week", F.ceil(F.datediff("tbl_dt", as_day(anchor)) / cfg.holdout_days))
+        .withColumn("log_sales", F.log1p("actual"))
+        .withColumn("quantiles", quantiles)
+        .withColumn("level", median)
+        .withColumn("overall_lift", _lift(earlier))
         .select(
             "stock_code",
             "tbl_dt",
             "actual",
-            F.coalesce(median_sales("same_weekday"), F.lit(0.0)).alias("baseline"),
-            (week_end == as_day(anchor)).alias("held_out"),
-            "level",
-            (F.log1p("actual") - F.col("level")).alias("label"),
+            (week == 0).alias("held_out"),
+            level,
+            (F.col("log_sales") - level).alias("label"),
             # Errors are paid in money, so large sellers weigh more, but not so much that one decides the fit.
-            F.exp(F.col("level") / 2).alias("weight"),
-            *FEATURES,
+            F.exp(level / 2).alias("weight"),
+            "overall_lift",
+            _lift(product.rangeBetween(-RECENT_WEEKS, -1), beyond=F.col("overall_lift")).alias("recent_lift"),
+            (trust * (top - level)).alias("upper_spread"),
+            (trust * (upper - lower)).alias("inner_spread"),
+            scarcity.alias("scarcity"),
+            (scarcity * level).alias("scarce_level"),
+            (n_known == 0).cast("double").alias("is_new"),
+            _lift(same_weekday, beyond=F.col("overall_lift")).alias("weekday_lift"),
+            *(((dow == day).cast("double") * unknown).alias(name) for day, name in enumerate(WEEKDAY_FEATURES, 1)),
+            F.coalesce(baseline, F.lit(0.0)).alias("baseline"),
         )
     )
 

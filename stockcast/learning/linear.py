@@ -1,8 +1,10 @@
 """Linear models fitted with MLlib and applied as plain column expressions."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,14 +12,18 @@ from pyspark.sql import functions as F
 
 from stockcast.session import cached
 
-# A light ridge penalty keeps the fit defined when features are constant or repeat one another.
-RIDGE = 1e-4
-# With fewer examples per feature than this, a fit would be mostly noise and is not attempted.
-MIN_EXAMPLES_PER_FEATURE = 10
+log = logging.getLogger(__name__)
+
+# The ridge penalty weighs as much as one example, so it steadies a small fit and fades in a large one. Its floor
+# keeps the fit defined when features are constant or repeat one another.
+LEAST_RIDGE = 1e-4
 # Coefficients are cut to this many decimals, below which they depend on the order of summation.
 COEFFICIENT_DECIMALS = 6
 
-QUANTILE_PASSES = 4
+# A quantile fit has settled once a pass removes less than this share of the loss.
+LEAST_GAIN = 1e-3
+# A fit that has not settled after this many passes is used as it is, with a warning.
+PASS_LIMIT = 100
 # Residuals nearer to zero than this all weigh alike, so that no single example takes over a pass.
 LEAST_RESIDUAL = 0.05
 RESIDUAL_DECIMALS = 2
@@ -40,32 +46,31 @@ def _assembled(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
-def _fit(assembled: DataFrame, features: Sequence[str], **settings: str | float) -> LinearModel:
-    fitted = GeneralizedLinearRegression(regParam=RIDGE, **settings).fit(assembled)
+def _fit(assembled: DataFrame, n_examples: int, features: Sequence[str], **settings: str | float) -> LinearModel:
+    ridge = max(1 / n_examples, LEAST_RIDGE)
+    fitted = GeneralizedLinearRegression(regParam=ridge, maxIter=PASS_LIMIT, **settings).fit(assembled)
+    if fitted.summary.numIterations >= PASS_LIMIT:
+        log.warning("the fit has not settled after %d passes", PASS_LIMIT)
     weights = (round(float(weight), COEFFICIENT_DECIMALS) for weight in fitted.coefficients)
     return LinearModel(round(fitted.intercept, COEFFICIENT_DECIMALS), dict(zip(features, weights)))
 
 
-def has_enough(n_examples: int, features: Sequence[str]) -> bool:
-    """Whether that many examples can support a fit."""
-    return n_examples >= MIN_EXAMPLES_PER_FEATURE * len(features)
-
-
 def fit_glm(examples: DataFrame, features: Sequence[str], **settings: str | float) -> LinearModel:
-    """Fit the column ``label`` with a generalised linear model; ``settings`` choose family and link."""
+    """Fit the column ``label`` of one or more examples with a generalised linear model of the given family."""
     with cached(_assembled(examples, features).drop(*features)) as assembled:
-        return _fit(assembled, features, **settings)
+        return _fit(assembled, assembled.count(), features, **settings)
 
 
-def _weighted_quantile(examples: DataFrame, value: Column, level: float) -> float:
-    """A quantile of values on a log scale, from a histogram whose size that scale bounds."""
-    bins = sorted(examples.groupBy(F.round(value, RESIDUAL_DECIMALS)).sum("weight").collect())
-    still_below = level * sum(weight for _, weight in bins)
-    for value_of_bin, weight in bins:
-        still_below -= weight
-        if still_below <= 0:
-            return value_of_bin
-    return 0.0
+def _centred(examples: DataFrame, slopes: Mapping[str, float], level: float) -> tuple[LinearModel, float]:
+    """The model with these slopes that has ``level`` of the weight below it, and its pinball loss.
+
+    Both come from a histogram of the residuals, whose size their log scale bounds.
+    """
+    unexplained = F.round(F.col("label") - LinearModel(0.0, slopes).score(), RESIDUAL_DECIMALS)
+    values, weights = np.array(sorted(examples.groupBy(unexplained).sum("weight").collect())).T
+    intercept = float(values[np.searchsorted(np.cumsum(weights), level * weights.sum())])
+    residuals = values - intercept
+    return LinearModel(intercept, slopes), weights @ np.maximum(level * residuals, (level - 1) * residuals)
 
 
 def fit_quantile(examples: DataFrame, features: Sequence[str], level: float) -> LinearModel:
@@ -75,18 +80,18 @@ def fit_quantile(examples: DataFrame, features: Sequence[str], level: float) ->
     the intercept is set so that the intended share of the weight lies below the fit, which is the
     part that reweighting alone is slow to find. ``examples`` is scanned many times; store it first.
     """
-
-    def centred(slopes: Mapping[str, float]) -> LinearModel:
-        unexplained = F.col("label") - LinearModel(0.0, slopes).score()
-        return LinearModel(_weighted_quantile(examples, unexplained, level), slopes)
-
-    model = centred({})
-    if not has_enough(examples.count(), features):
-        return model
+    n_examples = examples.count()
+    if not n_examples:
+        log.warning("there are no examples, so the quantile model predicts 0")
+        return LinearModel()
     assembled = _assembled(examples, features)
-    for _ in range(QUANTILE_PASSES):
+    model, loss = _centred(examples, {}, level)
+    for _ in range(PASS_LIMIT):
         residual = F.col("label") - model.score()
         pull = F.when(residual > 0, level).otherwise(1 - level) / F.greatest(F.abs(residual), F.lit(LEAST_RESIDUAL))
-        reweighted = assembled.withColumn("weight", F.col("weight") * pull)
-        model = centred(_fit(reweighted, features, weightCol="weight").coefficients)
+        refit = _fit(assembled.withColumn("weight", F.col("weight") * pull), n_examples, features, weightCol="weight")
+        earlier_loss, (model, loss) = loss, _centred(examples, refit.coefficients, level)
+        if loss >= (1 - LEAST_GAIN) * earlier_loss:
+            return model
+    log.warning("the quantile fit has not settled after %d passes", PASS_LIMIT)
     return model

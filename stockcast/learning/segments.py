@@ -5,6 +5,7 @@ input. Here nothing is drawn: starting from one segment, the most scattered one
 are enough (Linde, Buzo and Gray, 1980). The same rows therefore always give the same segments.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,9 +16,12 @@ from stockcast.functions.numeric import settle
 from stockcast.operators.history import dated
 from stockcast.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_ACTIVE_DAYS = 20
 SEGMENTS = 4
-MAX_PASSES = 20
+# Segments that have not settled after this many passes are used as they are, with a warning.
+PASS_LIMIT = 100
 # The segments have settled once a pass removes less than this share of their scatter.
 LEAST_GAIN = 0.01
 # A split moves a centre this far either way, so that its own profiles divide and few others move.
@@ -89,12 +93,14 @@ def weekday_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
     profiles = materialize(profiles)
     centres = [[1 / WEEK] * WEEK]
     segments = _regroup(profiles, centres)
-    for _ in range(k + MAX_PASSES):
-        scatter, has_enough = _total_scatter(segments), len(segments) == k
+    for _ in range(k + PASS_LIMIT):
+        scatter, is_complete = _total_scatter(segments), len(segments) == k
         if not scatter:
             break
-        centres = [segment.centre for segment in segments] if has_enough else _split_widest(segments)
+        centres = [segment.centre for segment in segments] if is_complete else _split_widest(segments)
         segments = _regroup(profiles, centres)
-        if has_enough and len(segments) == k and _total_scatter(segments) > (1 - LEAST_GAIN) * scatter:
+        if is_complete and len(segments) == k and _total_scatter(segments) > (1 - LEAST_GAIN) * scatter:
             break
+    else:
+        log.warning("the segments have not settled after %d passes", PASS_LIMIT)
     return profiles.withColumn("segment_no", _nearest(centres))

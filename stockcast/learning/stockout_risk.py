@@ -1,6 +1,7 @@
 """The chance that a product in stock now is below the floor at its next count."""
 
 import logging
+import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import before_last_days
 from stockcast.functions.numeric import clip, ratio
-from stockcast.learning.linear import fit_glm, has_enough
+from stockcast.learning.linear import LinearModel, fit_glm
 from stockcast.operators.inventory import stock_timeline
 from stockcast.sources.scratch import materialize
 
@@ -82,13 +83,13 @@ def risk_examples(history: DataFrame, balances: DataFrame, cfg: Settings = DEFAU
     )
 
 
-def _log_odds(train: DataFrame) -> Column:
-    n_examples, n_ran_out = train.agg(F.count("*"), F.count_if("ran_out")).first()
-    if not has_enough(min(n_ran_out, n_examples - n_ran_out), FEATURES):
-        # Too few examples of one outcome to learn from; expected demand against stock is the best guess.
-        return F.col("usual_pressure")
+def _fit(train: DataFrame) -> LinearModel:
+    n_ran_out, n_lasted = train.agg(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
+    if not (n_ran_out and n_lasted):
+        log.warning("an outcome never occurs in the earlier counts, so every risk is the smoothed base rate")
+        return LinearModel(math.log((n_ran_out + 1) / (n_lasted + 1)))
     labelled = train.select(F.col("ran_out").cast("double").alias("label"), *FEATURES)
-    return fit_glm(labelled, FEATURES, family="binomial").score()
+    return fit_glm(labelled, FEATURES, family="binomial")
 
 
 def stockout_risk(history: DataFrame, balances: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +102,7 @@ def stockout_risk(history: DataFrame, balances: DataFrame, cfg: Settings = DEFAU
     examples = counts.where((F.col("current_balance") >= cfg.oos_floor) & F.isnotnull("next_date"))
     is_earlier = before_last_days(F.col("next_date"), last_count, TEST_DAYS)
 
-    risk = (1 / (1 + F.exp(-_log_odds(examples.where(is_earlier))))).alias("risk")
+    risk = (1 / (1 + F.exp(-_fit(examples.where(is_earlier)).score()))).alias("risk")
     scored = examples.where(~is_earlier).select("stock_code", "observation_date", "next_date", "ran_out", risk)
     if not scored.isEmpty():
         labelled = scored.withColumn("label", F.col("ran_out").cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import DAY_NAMES, in_last_days, is_among
 from stockcast.functions.numeric import ratio, settle
-from stockcast.learning.linear import LinearModel, fit_glm, has_enough
+from stockcast.learning.linear import LinearModel, fit_glm
 from stockcast.operators.inventory import stock_stretches
 from stockcast.sources.scratch import materialize
 
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 RECENT_OPEN_DAYS = 24
 # A rate over few days is pulled towards the product's usual one, as if this many usual sales had been seen too.
 PRIOR_SALES = 4
-# In training, a day counts as at most this many of the product's usual selling days.
-MAX_SURGE = 10
 # Counts older than this many days are all treated alike.
 MAX_COUNT_AGE = 7
 
@@ -100,7 +98,7 @@ def demand_examples(days: DataFrame) -> DataFrame:
 
 def _in_usual_sales(amount: str) -> Column:
     """An amount in units of the product's usual selling day, so that every product weighs alike."""
-    return F.least(F.col(amount) / F.col("usual_sale"), F.lit(MAX_SURGE))
+    return F.col(amount) / F.col("usual_sale")
 
 
 def _fit(in_stock: DataFrame) -> LinearModel:
@@ -109,7 +107,8 @@ def _fit(in_stock: DataFrame) -> LinearModel:
         F.log(F.col("usual_rate") / F.col("usual_sale")).alias("offset"),
         *FEATURES,
     )
-    if not has_enough(examples.where(F.col("label") > 0).count(), FEATURES):
+    if examples.where(F.col("label") > 0).isEmpty():
+        log.warning("nothing sold on the in-stock days, so each product is expected to sell at its usual rate")
         return LinearModel()
     return fit_glm(examples, FEATURES, family="poisson", offsetCol="offset")
 

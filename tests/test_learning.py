@@ -2,12 +2,14 @@
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.learning.demand import learned_forecast
+from stockcast.learning import linear
+from stockcast.learning.demand import demand_examples, learned_forecast
 from stockcast.learning.segments import weekday_segments
 from stockcast.learning.stockout_risk import stockout_risk
 from stockcast.learning.unconstrained import unconstrained_demand
@@ -46,6 +48,33 @@ def test_forecast_ignores_held_out_amounts_and_the_layout_of_its_input(spark, sa
     assert_same_rows(predictions(inflated), predictions(history))
 
 
+def test_every_dated_row_before_the_holdout_is_an_example(spark, awkward_dir):
+    history, anchor = history_and_anchor(spark, awkward_dir)
+    examples = demand_examples(sales_series(history), anchor).where("NOT held_out").dropna()
+    earlier = history.where(F.col("tbl_dt") < anchor - timedelta(days=6))
+    assert_same_rows(examples.select("stock_code", "tbl_dt", "actual"), earlier)
+
+
+def test_quantile_fit_learns_from_few_rows_and_warns_only_if_it_is_cut_short(spark, caplog):
+    examples = spark.range(0, 9, numPartitions=1).selectExpr("double(id) AS x", "id / 2 AS label", "1D AS weight")
+    assert linear.fit_quantile(examples, ["x"], 0.5).coefficients["x"] == pytest.approx(0.5, abs=0.1)
+    assert not caplog.text
+    with mock.patch.object(linear, "PASS_LIMIT", 1):
+        linear.fit_quantile(examples, ["x"], 0.5)
+    assert "quantile fit has not settled" in caplog.text
+
+
+def test_risk_model_is_fitted_on_the_smallest_sample(spark, small_dir):
+    def fit(*arguments, **settings):
+        models.append(linear.fit_glm(*arguments, **settings))
+        return models[-1]
+
+    models = []
+    with mock.patch("stockcast.learning.stockout_risk.fit_glm", fit):
+        learned.learned_stockout_risk(spark, small_dir)
+    assert len(models) == 1 and all(models[0].coefficients.values())
+
+
 def test_threshold_covers_about_nine_days_in_ten_at_less_cost_than_the_rule(spark, sample_dir):
     def loss(threshold):
         shortfall = days.actual - threshold

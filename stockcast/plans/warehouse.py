@@ -7,11 +7,23 @@ from stockcast.sources.tables import Table
 
 
 class Warehouse:
-    """The layers under one root: raw lines in bronze, the models in silver, and results in gold."""
-
-    def __init__(self, spark: SparkSession, root: str, landing: str | None = None):
+    """The layers under one root: raw lines in bronze, the models in silver, and results in gold.
+
+    With ``named``, every table is also kept in Spark's catalog as ``layer.table``, such as ``gold.oos_kpis``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        landing: str | None = None,
+        table_format: str = "parquet",
+        named: bool = False,
+    ):
         self.spark = spark
         self.root = root
+        self.format = table_format
+        self.named = named
         self.landing = landing or f"{root}/landing"
         self.checkpoint = f"{root}/checkpoints/ingest"
         # Running summaries of the raw table, kept only by incremental refreshes.
@@ -34,7 +46,8 @@ class Warehouse:
 
     def table(self, name: str, *partition_by: str) -> Table:
         """The table ``layer/name``."""
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+        catalog_name = name.replace("/", ".") if self.named else None
+        return Table(self.spark, f"{self.root}/{name}", partition_by, self.format, catalog_name)
 
     @property
     def derived(self) -> list[Table]:

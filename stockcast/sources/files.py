@@ -1,6 +1,9 @@
 """Small file operations on whichever file system Spark is configured to use for a path."""
 
+from functools import cached_property
+
 from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +14,13 @@ class FileSystem:
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._gateway = spark.sparkContext._gateway
+
+    @cached_property
+    def _plain_fs(self) -> JavaObject:
+        """The file system without checksum files, which could not be renamed in one step with their data."""
+        has_checksum_files = is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        return self._fs.getRawFileSystem() if has_checksum_files else self._fs
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme and without ``..`` steps."""
@@ -51,19 +61,26 @@ class FileSystem:
         """The content of a small text file; empty if it is absent."""
         if not self.exists(path):
             return ""
-        stream = self._fs.open(self._path(path))
+        stream = self._plain_fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small text file."""
-        stream = self._fs.create(self._path(path), True)
+        """Write a small text file. A reader or a crash finds either the old text or the new one."""
+        draft = self._path(f"{path}.draft")
+        stream = self._plain_fs.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._plain_fs.rename(draft, self._path(path)):
+            # Unlike a local disk, HDFS and object stores rename onto an existing file only when asked to.
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._plain_fs, draft, self._path(path), overwrite)
 
     def delete(self, path: str) -> None:
         """Delete a file or folder. Use ``scratch.discard``, which first checks whose it is."""

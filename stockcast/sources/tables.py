@@ -1,8 +1,9 @@
-"""Stored tables: plain Parquet folders that any Spark job can read."""
+"""Stored tables: plain folders of files that any Spark job can read, by their location or by name."""
 
 import json
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,39 +11,57 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stockcast.session import handling_many_files
+from stockcast.sources import catalog
 from stockcast.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
 # How Spark spells a null in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The two folders that a table's overwrites take turns with.
+VERSIONS = ("version-a", "version-b")
 
 
 class Table:
-    """A Parquet folder, optionally partitioned, with its schema noted beside the data.
+    """A folder of files, optionally partitioned, with its schema noted beside the data.
 
     The note lets an empty table be read, and lets a table gain a column without a scan of every
-    file's footer. Parquet has no transactions: give a table one writer at a time, and do not read
-    it while that writer is replacing rows.
+    file's footer. With a ``catalog_name``, other sessions can query the table in SQL. Plain files
+    have no transactions, so give a table one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        table_format: str = "parquet",
+        catalog_name: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.name = path.rstrip("/").rpartition("/")[2]
         self.partition_by = list(partition_by)
+        self.format = table_format
+        self.catalog_name = catalog_name
         self._files = FileSystem(spark, path)
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the current rows: the last finished overwrite's, or else the table's own."""
+        version = self._version()
+        return f"{self.path}/{version}" if version else self.path
+
     def note(self, name: str) -> str:
         """A short text kept beside the data; empty if there is none. An overwrite clears all notes."""
-        return self._files.read_text(f"{self.path}/_{name}")
+        return self._files.read_text(f"{self.location}/_{name}")
 
     def set_note(self, name: str, text: str) -> None:
         """Keep a short text beside the data, in a file that Spark's readers skip."""
-        self._files.write_text(f"{self.path}/_{name}", text)
+        self._files.write_text(f"{self.location}/_{name}", text)
 
     def schema(self) -> StructType | None:
-        """The table's schema, or None if it was never written or its last overwrite broke off."""
+        """The table's schema, or None if no write to it has ever finished."""
         noted = self.note("schema.json")
         return StructType.fromJson(json.loads(noted)) if noted else None
 
@@ -52,12 +71,14 @@ class Table:
 
     def read(self, streaming: bool = False) -> DataFrame:
         """All rows, as a batch or a stream. Those written before a column was added read it as null."""
-        return self._scan(self.spark.readStream if streaming else self.spark.read, self.path)
+        return self._scan(self.spark.readStream if streaming else self.spark.read, self.location)
 
     def read_partitions(self, values: Collection[date | int | None]) -> DataFrame:
         """The rows whose first partition column holds one of ``values``. No other partition is even listed."""
         wanted = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
-        return self._read_folders([f"{self.path}/{name}" for name in self._files.children(self.path) if name in wanted])
+        location = self.location
+        folders = [f"{location}/{name}" for name in self._files.children(location) if name in wanted]
+        return self._scan(self.spark.read.option("basePath", location), *folders)
 
     def count(self) -> int | None:
         """The number of rows, or None if the table is absent."""
@@ -76,45 +97,67 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema, and report how many rows it now has.
 
-        In case the path is a mistake, a folder is refused unless it is empty or was written as a table.
+        The rows are written beside the current ones, which stay readable meanwhile and are only
+        superseded once the write has finished. In case the path is a mistake, a folder is refused
+        unless it is empty or was made by an overwrite.
         """
-        # The claim lies beside the folder, so that it outlasts an overwrite that breaks off.
-        claim = f"{self.path}/../_{self.name}.table"
-        if not self._files.exists(claim):
-            if self._files.children(self.path) and not self.exists():
-                raise FileExistsError(f"{self.path} holds files that were not written as a table")
-            self._files.write_text(claim, "")
-        self._write(rows, "overwrite", "static")
-        self.set_note("schema.json", rows.schema.json())
+        pointer = f"{self.path}/_current"
+        if not self._files.exists(pointer):
+            if self._files.children(self.path):
+                raise FileExistsError(f"{self.path} holds files that no overwrite of this table wrote")
+            self._files.write_text(pointer, "")
+        version = VERSIONS[self._version() == VERSIONS[0]]
+        spare = Table(self.spark, f"{self.path}/{version}", self.partition_by, self.format)
+        spare._save(self._clustered(rows), "overwrite", "static")
+        spare.set_note("schema.json", rows.schema.json())
+        self._files.write_text(pointer, version)
+        self.register()
         n_rows = self.read().count()
         log.info("%s rows=%d", self.name, n_rows)
         return n_rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
-        if self._files.exists(f"{self.path}/_spark_metadata"):
+        if self._files.exists(f"{self.location}/_spark_metadata"):
             raise ValueError(f"a stream writes {self.name}, and readers see only the files in that stream's log")
         self.add_columns(rows.schema)
-        with handling_many_files(self.spark):
-            self._write(rows.hint("rebalance", *self.partition_by), "append", "static")
+        self._write(rows, "append", "static")
+        self.register()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep all others. Safe to repeat."""
         self._write(rows, "overwrite", "dynamic")
         self.add_columns(rows.schema)
+        self.register()
+
+    def register(self) -> None:
+        """Bring the table's catalog entry up to date, if it is to have one."""
+        if self.catalog_name:
+            catalog.register(self.spark, self.catalog_name, self.location, self.schema(), self.format, self.partition_by)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(self.spark.read.option("basePath", self.path), *folders)
+    def _version(self) -> str | None:
+        noted = self._files.read_text(f"{self.path}/_current")
+        return noted if noted in VERSIONS else None
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return reader.schema(schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        with handling_many_files(self.spark):
+            rows = reader.schema(schema).format(self.format).load(paths[0] if len(paths) == 1 else list(paths))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files however many tasks made them, yet split one that is oversized."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
+        self._save(self._clustered(rows), mode, partition_mode)
+
+    def _save(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        writer.parquet(self.path, partitionBy=self.partition_by or None)
+        with handling_many_files(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.save(self.location, self.format, partitionBy=self.partition_by or None)
 
 
 def table_row_counts(tables: Iterable[Table]) -> dict[str, int | None]:

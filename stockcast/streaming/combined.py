@@ -15,8 +15,8 @@ from stockcast.operators.history import anchor_date, sale_lines, sales_series
 from stockcast.operators.inventory import sales_after_readings
 from stockcast.operators.kpi import demand_outlook, oos_kpis
 from stockcast.schemas import KPI_COLUMNS
-from stockcast.session import side_by_side
-from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.session import cached, side_by_side
+from stockcast.sources.incremental import DailyTable, EventLog
 from stockcast.sources.tables import Table
 from stockcast.streaming.live_table import LiveTable
 from stockcast.streaming.summaries import SUMMARIZED_FIELDS, LineSummaries
@@ -33,7 +33,7 @@ def live_kpis(lines: DataFrame, counts: DataFrame, folder: str, cfg: Settings =
     """
     spark = lines.sparkSession
     summaries = LineSummaries(spark, folder)
-    balances = MonthlyTable(spark, f"{folder}/daily_balances", "observation_date")
+    balances = DailyTable(spark, f"{folder}/daily_balances", "observation_date")
     kpis = Table(spark, f"{folder}/oos_kpis")
     arrivals = lines.select(*SUMMARIZED_FIELDS).unionByName(usable_readings(counts), allowMissingColumns=True)
 
@@ -43,7 +43,8 @@ def live_kpis(lines: DataFrame, counts: DataFrame, folder: str, cfg: Settings =
             lambda: summaries.add(new_lines, batch_id),
             lambda: balances.accumulate(new_readings, newest_per_day, batch_id),
         ]
-        side_by_side(spark, updates)
+        with cached(batch):
+            side_by_side(spark, updates)
 
         history, countries = summaries.history.read(), summaries.shipments.read()
         anchor = anchor_date(history)
@@ -60,7 +61,7 @@ def live_sales_at_zero_stock(lines: DataFrame, counts: DataFrame, folder: str) -
     """
     spark, is_reading = lines.sparkSession, F.isnotnull("reading_id")
     log = EventLog(spark, f"{folder}/events", "at")
-    matches = MonthlyTable(spark, f"{folder}/matches", "reading_day")
+    matches = DailyTable(spark, f"{folder}/matches", "reading_day")
     sales = sale_lines(lines).select("stock_code", F.col("invoice_date").alias("at"), "line_revenue")
     empty = usable_readings(counts).where(F.col("current_balance") <= 0)
     events = sales.where(F.isnotnull("at")).unionByName(
@@ -69,9 +70,10 @@ def live_sales_at_zero_stock(lines: DataFrame, counts: DataFrame, folder: str) -
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         by_moment = batch.groupBy("stock_code", "at", "reading_id")
-        log.add_batch(by_moment.agg(F.count("*").alias("n_lines"), F.sum("line_revenue").alias("revenue")), batch_id)
+        with cached(by_moment.agg(F.count("*").alias("n_lines"), F.sum("line_revenue").alias("revenue"))) as moments:
+            log.add_batch(moments, batch_id)
+            new_days = log.days_of(moments)
 
-        new_days = log.days_of(log.read_batch(batch_id))
         affected = log.read_days(new_days | {day - ONE_DAY for day in new_days}).where(is_reading)
         reading_days = log.days_of(affected)
         nearby = log.read_days(reading_days | {day + ONE_DAY for day in reading_days}).where(~is_reading)

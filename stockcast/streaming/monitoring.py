@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stockcast.operators.monitoring import ended_runs, failure_rates
-from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.session import cached
+from stockcast.sources.incremental import DailyTable, EventLog
 from stockcast.streaming.live_table import LiveTable
 
 RATE_COLUMNS = ["log_date", "job_name", "n_ended", "n_failed", "failure_rate"]
@@ -13,11 +14,12 @@ def live_failure_rates(run_log: DataFrame, folder: str) -> LiveTable:
     """Each job's failure rate per day. Repeated records count once, and late ones restate their day."""
     spark = run_log.sparkSession
     log = EventLog(spark, f"{folder}/ended_runs", "logged_at")
-    rates = MonthlyTable(spark, f"{folder}/rates", "log_date")
+    rates = DailyTable(spark, f"{folder}/rates", "log_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = log.days_of(batch)
-        log.add_unseen(batch, batch_id, key=batch.columns, days=days)
+        with cached(batch):
+            days = log.days_of(batch)
+            log.add_unseen(batch, batch_id, key=batch.columns, days=days)
         rates.upsert(failure_rates(log.read_days(days)), ["log_date", "job_name"], batch_id)
 
     return LiveTable(ended_runs(run_log), on_batch, folder, rates, RATE_COLUMNS)

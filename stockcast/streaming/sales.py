@@ -7,7 +7,8 @@ from stockcast.config import DEFAULTS, Settings
 from stockcast.operators.history import dated, sale_lines
 from stockcast.plans.increments import IncrementalHistory
 from stockcast.schemas import LINE_FIELDS, SALE_FIELDS
-from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.session import cached
+from stockcast.sources.incremental import DailyTable, EventLog
 from stockcast.streaming.live_table import LiveTable
 
 
@@ -24,7 +25,7 @@ def _window_totals(sales: DataFrame) -> DataFrame:
 
 def live_recent_sales(lines: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
     """Each product's revenue in every sliding window of ``recent_days`` days, named by its last day."""
-    windows = MonthlyTable(lines.sparkSession, f"{folder}/recent_sales", "last_day")
+    windows = DailyTable(lines.sparkSession, f"{folder}/recent_sales", "last_day")
     sales_by_window = (
         dated(sale_lines(lines))
         .withColumn("days_later", F.explode(F.lit(list(range(cfg.recent_days)))))
@@ -47,6 +48,7 @@ def live_distinct_lines(lines: DataFrame, folder: str) -> LiveTable:
     log, fields = EventLog(lines.sparkSession, f"{folder}/lines", "invoice_date"), list(LINE_FIELDS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.add_unseen(batch, batch_id, key=fields)
+        with cached(batch):
+            log.add_unseen(batch, batch_id, key=fields)
 
     return LiveTable(lines.select(fields), on_batch, folder, log, fields)

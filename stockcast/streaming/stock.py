@@ -8,7 +8,8 @@ from stockcast.operators.balance import newest_readings, usable_readings
 from stockcast.operators.inventory import COLOR_CHANGE_COLUMNS, color_changes
 from stockcast.operators.kpi import balance_color, flag_oos, reorder_qty
 from stockcast.operators.planning import demand_on
-from stockcast.sources.incremental import EventLog, ProductTable
+from stockcast.session import cached
+from stockcast.sources.incremental import EventLog, ReducedTable
 from stockcast.streaming.live_table import LiveTable
 
 BALANCE_COLUMNS = ["stock_code", "reading_id", "observation_date", "current_balance", "balance_color"]
@@ -17,12 +18,12 @@ ALERT_COLUMNS = ["reading_id", "stock_code", "observation_date", "current_balanc
 
 def live_balances(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS) -> LiveTable:
     """Each product's newest reading with its colour. An older count that arrives late changes nothing."""
-    balances = ProductTable(counts.sparkSession, f"{folder}/balances")
 
-    def on_batch(readings: DataFrame, batch_id: int) -> None:
-        balances.accumulate(readings, lambda rows: balance_color(newest_readings(rows), cfg), batch_id)
+    def newest(readings: DataFrame) -> DataFrame:
+        return balance_color(newest_readings(readings), cfg)
 
-    return LiveTable(usable_readings(counts), on_batch, folder, balances, BALANCE_COLUMNS)
+    balances = ReducedTable(counts.sparkSession, f"{folder}/balances", newest)
+    return LiveTable(usable_readings(counts), balances.accumulate, folder, balances, BALANCE_COLUMNS)
 
 
 def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings = DEFAULTS) -> LiveTable:
@@ -40,7 +41,8 @@ def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings
             .where("is_oos")
             .transform(reorder_qty, cfg)
         )
-        log.add_unseen(alerts.select(ALERT_COLUMNS), batch_id, key=["reading_id"], days=log.days_of(readings))
+        with cached(alerts.select(ALERT_COLUMNS)) as raised:
+            log.add_unseen(raised, batch_id, key=["reading_id"])
 
     return LiveTable(usable_readings(counts), on_batch, folder, log, ALERT_COLUMNS)
 
@@ -52,12 +54,14 @@ def live_color_changes(counts: DataFrame, folder: str, cfg: Settings = DEFAULTS)
     a busy product's readings to a single task.
     """
     spark = counts.sparkSession
-    log, status = EventLog(spark, f"{folder}/events", "observation_date"), ProductTable(spark, f"{folder}/status")
+    log = EventLog(spark, f"{folder}/events", "observation_date")
+    status = ReducedTable(spark, f"{folder}/status", newest_readings)
 
     def on_batch(readings: DataFrame, batch_id: int) -> None:
         # The status moves on last, so a batch that it already contains has written its events too.
         if not status.has_merged(batch_id):
-            log.add_batch(color_changes(readings, status.read() if status.exists() else None, cfg), batch_id)
-            status.accumulate(readings, newest_readings, batch_id)
+            with cached(readings):
+                log.add_batch(color_changes(readings, status.read() if status.exists() else None, cfg), batch_id)
+                status.accumulate(readings, batch_id)
 
     return LiveTable(usable_readings(counts), on_batch, folder, log, COLOR_CHANGE_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from stockcast.operators.serving import conform_serving, servable
 from stockcast.queries.common import kpis_of
-from stockcast.sources.incremental import EventLog, ProductTable
+from stockcast.sources.incremental import DailyTable, EventLog, ReducedTable
 from stockcast.sources.jdbc import in_process_table
 from stockcast.sources.scratch import materialize
 from stockcast.sources.tables import Table
@@ -37,10 +37,13 @@ def test_overwrite(spark, tmp_path, kpis):
 
 
 def test_merges(spark, tmp_path, kpis):
-    table = ProductTable(spark, f"{tmp_path}/t")
+    daily = DailyTable(spark, f"{tmp_path}/daily", "observation_date")
+    reduced = ReducedTable(spark, f"{tmp_path}/reduced", lambda rows: rows)
     for increment, condition in enumerate(["is_oos", "NOT is_oos"]):
-        table.upsert(dying_once(kpis.where(condition)), ["stock_code"], increment)
-    assert_same_rows(table.read().select(kpis.columns), kpis)
+        daily.upsert(dying_once(kpis.where(condition)), ["stock_code"], increment)
+        reduced.accumulate(dying_once(kpis.where(condition)), increment)
+    for table in (daily, reduced):
+        assert_same_rows(table.read(), kpis)
 
 
 def test_event_log(spark, tmp_path, kpis):

@@ -5,15 +5,16 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stockcast.session import cached, preferring, summary_frame
 from stockcast.sources import scratch
-from stockcast.sources.incremental import EventLog, MonthlyTable
+from stockcast.sources.incremental import DailyTable, EventLog, ReducedTable
 from stockcast.sources.tables import Table, table_row_counts
 from tests.support import Outage, assert_same_rows, outage
 
-JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 5)
+JANUARY, MARCH, NEXT_DAY = date(2024, 1, 5), date(2024, 3, 5), date(2024, 3, 6)
 
 
 def amounts(spark, *rows):
@@ -44,7 +45,7 @@ def test_overwrite_spares_a_folder_that_is_no_table(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists() and data_files(tmp_path / "theirs")
 
 
-def test_overwrite_that_broke_off_leaves_no_readable_table_and_can_be_repeated(spark, tmp_path):
+def test_first_overwrite_that_broke_off_leaves_no_readable_table_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/t")
     with outage(Table, "set_note"), pytest.raises(Outage):
         table.overwrite(amounts(spark, (MARCH, 1), (MARCH, 2)))
@@ -52,6 +53,25 @@ def test_overwrite_that_broke_off_leaves_no_readable_table_and_can_be_repeated(s
     assert table.overwrite(amounts(spark, (MARCH, 3))) == 1
 
 
+def test_failed_overwrite_keeps_the_last_good_rows(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.overwrite(amounts(spark, (MARCH, 1)))
+    with pytest.raises(SparkRuntimeException):
+        table.overwrite(spark.range(100).where("assert_true(id < 99) IS NULL"))
+    with outage(Table, "set_note"), pytest.raises(Outage):
+        table.overwrite(amounts(spark, (MARCH, 2)))
+    assert_same_rows(table.read(), [(MARCH, 1)])
+
+
+def test_reader_keeps_its_rows_through_an_overwrite_that_is_built_from_them(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.overwrite(amounts(spark, (MARCH, 1)))
+    for amount in (1, 2, 4):
+        earlier = table.read()
+        table.overwrite(earlier.withColumn("amount", earlier.amount * 2))
+        assert (earlier.first().amount, table.read().first().amount) == (amount, 2 * amount)
+
+
 def test_empty_table_differs_from_an_absent_one(spark, tmp_path):
     empty, absent = Table(spark, f"{tmp_path}/empty", ["day"]), Table(spark, f"{tmp_path}/absent")
     empty.overwrite(amounts(spark))
@@ -71,18 +91,60 @@ def test_append_may_add_a_column_but_not_change_one(spark, tmp_path):
     assert first_load < data_files(table.path)
 
 
-def test_upsert_matches_null_keys_and_leaves_other_months_alone(spark, tmp_path):
-    table = MonthlyTable(spark, f"{tmp_path}/t", "day")
+def test_upsert_matches_null_keys_and_leaves_other_days_alone(spark, tmp_path):
+    table = DailyTable(spark, f"{tmp_path}/t", "day")
     table.upsert(amounts(spark, (JANUARY, 1), (MARCH, 2), (None, 3)), ["day"], 0)
-    january = data_files(f"{table.path}/month_start=2024-01-01")
-    table.upsert(amounts(spark, (date(2024, 3, 6), 4), (None, 5)), ["day"], 1)
-    assert_same_rows(table.read().select("day", "amount"), [(JANUARY, 1), (MARCH, 2), (date(2024, 3, 6), 4), (None, 5)])
-    assert january and january < data_files(table.path)
+    untouched = data_files(f"{table.path}/day={MARCH}")
+    table.upsert(amounts(spark, (NEXT_DAY, 4), (None, 5)), ["day"], 1)
+    assert_same_rows(table.read(), [(JANUARY, 1), (MARCH, 2), (NEXT_DAY, 4), (None, 5)])
+    assert untouched and untouched < data_files(table.path)
+
+
+def test_late_row_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    table, log = DailyTable(spark, f"{tmp_path}/t", "day"), EventLog(spark, f"{tmp_path}/log", "day")
+
+    def take_in(rows, batch_id):
+        table.accumulate(rows, day_totals, batch_id)
+        log.add_unseen(rows, batch_id, key=rows.columns)
+
+    take_in(amounts(spark, (MARCH, 1), (NEXT_DAY, 2)), 0)
+    others = [path for path in data_files(tmp_path) if f"day={NEXT_DAY}" in str(path)]
+    for path in others:
+        path.write_text("made unreadable for the test")
+    take_in(amounts(spark, (MARCH, 5)), 1)
+    assert [path.read_text() for path in others] == ["made unreadable for the test"] * 2
+    assert_same_rows(table.read_partitions([MARCH]), [(MARCH, 6)])
+    assert_same_rows(log.read_days([MARCH]).select("amount"), [(1,), (5,)])
+
+
+def test_number_of_files_does_not_follow_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(0, 320, numPartitions=32).selectExpr("DATE '2024-03-01' + int(id % 5) AS day", "id AS amount")
+    table, log = DailyTable(spark, f"{tmp_path}/t", "day"), EventLog(spark, f"{tmp_path}/log", "day")
+    log.add_batch(rows, 0)
+    for increment in (0, 1):
+        table.upsert(rows, rows.columns, increment)
+        assert len(table.read().inputFiles()) == len(log.read().inputFiles()) == 5
+
+
+def test_reduced_table_writes_only_a_batchs_rows_and_compacts_without_counting_twice(spark, tmp_path):
+    table = ReducedTable(spark, f"{tmp_path}/t", day_totals, max_parts=2)
+    table.accumulate(amounts(spark, (JANUARY, 100), (MARCH, 0)), 0)
+    first_batch = set(table.read().inputFiles())
+    table.accumulate(amounts(spark, (MARCH, 1)), 1)
+    (added,) = set(table.read().inputFiles()) - first_batch
+    assert first_batch < set(table.read().inputFiles()) and spark.read.parquet(added).count() == 1
+
+    with outage(Table, "set_note"), pytest.raises(Outage):
+        table.accumulate(amounts(spark, (MARCH, 1)), 2)
+    for batch_id in (2, 2, 3, 3, 4, 4):
+        table.accumulate(amounts(spark, (MARCH, 1)), batch_id)
+    assert_same_rows(table.read(), [(JANUARY, 100), (MARCH, 4)])
+    assert len(table.read().inputFiles()) == 1
 
 
 @pytest.mark.parametrize("failing_note", ["merges/done/0", "schema.json", "merges/staged", "merges/done/1"])
 def test_increment_counts_once_wherever_its_merge_broke_off(spark, tmp_path, failing_note):
-    table = MonthlyTable(spark, f"{tmp_path}/t", "day")
+    table = DailyTable(spark, f"{tmp_path}/t", "day")
 
     def merge_both():
         table.accumulate(amounts(spark, (JANUARY, 1), (MARCH, 2)), day_totals, 0)
@@ -94,12 +156,12 @@ def test_increment_counts_once_wherever_its_merge_broke_off(spark, tmp_path, fai
     assert_same_rows(table.read().select("day", "amount"), [(JANUARY, 1), (MARCH, 32)])
 
 
-def test_month_that_was_half_replaced_is_restored_by_the_next_merge(spark, tmp_path):
-    table = MonthlyTable(spark, f"{tmp_path}/t", "day")
+def test_day_that_was_half_replaced_is_restored_by_the_next_merge(spark, tmp_path):
+    table = DailyTable(spark, f"{tmp_path}/t", "day")
     table.accumulate(amounts(spark, (MARCH, 2)), day_totals, 0)
     with outage(Table, "_write"), pytest.raises(Outage):
         table.accumulate(amounts(spark, (MARCH, 10)), day_totals, 1)
-    for path in data_files(f"{table.path}/month_start=2024-03-01"):
+    for path in data_files(f"{table.path}/day={MARCH}"):
         path.unlink()
     table.accumulate(amounts(spark, (JANUARY, 5)), day_totals, 2)
     assert_same_rows(table.read().select("day", "amount"), [(JANUARY, 5), (MARCH, 12)])

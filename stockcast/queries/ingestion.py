@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from stockcast.queries.common import invoice_lines, upload_archive
 from stockcast.schemas import LINE_FIELDS
 from stockcast.session import handling_many_files, summary_frame
 from stockcast.sources import sales_csv
-from stockcast.sources.landing import count_landed_files
+from stockcast.sources.landing import count_landed_files, with_upload_names
 from stockcast.sources.scratch import new_folder
 from stockcast.streaming.ingest import ingest_incremental, start_ingest
 from stockcast.streaming.runner import stop_inside_batch
@@ -54,7 +55,7 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     _ingest(warehouse)
     # The checkpoint knows every file by now, so a second run adds nothing.
     _ingest(warehouse)
-    return warehouse.raw.read().select(*LINE_FIELDS, "tbl_dt", "source_file")
+    return with_upload_names(warehouse.raw.read()).select(*LINE_FIELDS, "tbl_dt", "source_file")
 
 
 def _number_drops(uploads: DataFrame) -> DataFrame:
@@ -99,12 +100,14 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, warehouse = upload_archive(spark, data_dir), Warehouse.scratch(spark)
     archive.land(earliest_uploads(archive.uploads), warehouse.landing)
     locations = warehouse.landing, warehouse.raw, warehouse.checkpoint
-    n_files = max(1, count_landed_files(spark, warehouse.landing))
-    in_batches = {"maxFilesPerTrigger": str(math.ceil(n_files / BATCHES_AROUND_OUTAGE))}
-    with handling_many_files(spark):
-        stop_inside_batch(start_ingest(*locations, options=in_batches), after_batches=min(1, n_files - 1))
+    n_files = count_landed_files(spark, warehouse.landing)
+    in_batches = {"maxFilesPerTrigger": str(max(1, math.ceil(n_files / BATCHES_AROUND_OUTAGE)))}
+    if n_files:
+        resume = partial(start_ingest, *locations, options=in_batches)
+        with handling_many_files(spark):
+            stop_inside_batch(spark, resume, warehouse.checkpoint, after_batches=min(1, n_files - 1))
     ingest_incremental(*locations, options=in_batches)
-    return _line_totals(warehouse.raw.read(), "source_file", "tbl_dt")
+    return _line_totals(with_upload_names(warehouse.raw.read()), "source_file", "tbl_dt")
 
 
 def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Starting, awaiting and stopping streaming queries."""
 
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-POLL_SECONDS = 0.05
+from stockcast.sources.files import FileSystem
+
+POLL_SECONDS = 0.02
 
 
 def start(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -19,11 +24,31 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def stop_inside_batch(query: StreamingQuery, after_batches: int = 1) -> None:
-    """Let a query commit some batches, then cut it off during the next, as an outage would."""
-    try:
-        while not query.awaitTermination(POLL_SECONDS):
-            if len(query.recentProgress) >= after_batches and query.status["message"] == "Processing new data":
-                return
-    finally:
-        query.stop()
+def open_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of the batch that a checkpoint has begun but not committed, if there is one."""
+    files = FileSystem(spark, checkpoint)
+    unfinished = set(files.children(f"{checkpoint}/offsets")) - set(files.children(f"{checkpoint}/commits"))
+    return max((int(name) for name in unfinished if name.isdigit()), default=None)
+
+
+def stop_inside_batch(
+    spark: SparkSession, resume: Callable[[], StreamingQuery], checkpoint: str, after_batches: int = 1
+) -> None:
+    """Let a job commit some batches, then cut it off during another, as an outage would.
+
+    A batch that commits before the stop takes effect is no outage, so the job is resumed and stopped in the
+    next. Raises if the job runs out of batches first.
+    """
+
+    def is_inside() -> bool:
+        batch = open_batch(spark, checkpoint)
+        return batch is not None and batch >= after_batches
+
+    while not is_inside():
+        query = resume()
+        try:
+            while not is_inside():
+                if query.awaitTermination(POLL_SECONDS):
+                    raise RuntimeError("the job finished before any batch could be broken off")
+        finally:
+            query.stop()

@@ -9,13 +9,13 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.operators.audits import refresh_health
 from stockcast.plans import maintenance
 from stockcast.plans.increments import backfill_kpis
-from stockcast.plans.refresh import build_derived, publish_kpis, refresh_all
+from stockcast.plans.refresh import build_derived, publish_kpis, refresh_all, stored_headlines
 from stockcast.plans.reporting import write_reports
 from stockcast.plans.warehouse import Warehouse
 from stockcast.queries import ready_made_queries
@@ -41,6 +41,8 @@ LIVE_JOBS = {
 
 ARGUMENTS = {
     "root": {"help": "folder that holds the tables"},
+    "--format": {"default": "parquet", "help": "file format of the tables, such as orc (default: parquet)"},
+    "--catalog": {"action": "store_true", "help": "also keep the tables in Spark's catalog, such as gold.oos_kpis"},
     "--landing": {"help": "folder into which CSV files are dropped (default: ROOT/landing)"},
     "--counts": {"help": "stock counts as Parquet; without them, balances are imputed from recent sales"},
     "--as-of": {"type": date.fromisoformat, "help": "day to forecast (default: the last day with a sale)"},
@@ -64,22 +66,28 @@ ARGUMENTS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, getattr(args, "landing", None))
+    return Warehouse(spark, args.root, getattr(args, "landing", None), args.format, args.catalog)
 
 
 def _counts(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return read_as(spark, args.counts, "stock_counts") if args.counts else None
 
 
-def _print_counts(row_counts: Mapping[str, int | None]) -> None:
+def _print_counts(row_counts: Mapping[str, int | None], if_none: str = "absent") -> None:
     for name, n_rows in row_counts.items():
-        print(name, "absent" if n_rows is None else f"rows={n_rows}")
+        print(name, if_none if n_rows is None else f"rows={n_rows}")
+
+
+def _print_headlines(figures: Row) -> None:
+    print("headlines", *(f"{name}={value}" for name, value in figures.asDict().items()))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest new files, rebuild every layer, and publish if a serving database is configured."""
+    """Ingest new files, rebuild and validate every layer, and publish if a serving database is configured."""
     warehouse, counts, serving = _warehouse(spark, args), _counts(spark, args), configured_table(spark)
-    _print_counts(refresh_all(warehouse, counts, args.settings, args.as_of, serving, args.incremental))
+    done = refresh_all(warehouse, counts, args.settings, args.as_of, serving, args.incremental)
+    _print_counts(done.row_counts, if_none="skipped")
+    _print_headlines(done.headlines)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,13 +108,13 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     serving = configured_table(spark)
     if serving is None:
         raise SystemExit(f"set {URL_OPTION} to the database's JDBC URL")
-    _print_counts({"serving": publish_kpis(_warehouse(spark, args), serving)})
+    _print_counts(publish_kpis(_warehouse(spark, args), serving))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all reports from the stored layers."""
     warehouse = _warehouse(spark, args)
-    _print_counts(write_reports(warehouse, warehouse.raw.read(), args.settings))
+    _print_counts(write_reports(warehouse, warehouse.raw.read()))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +130,11 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(table_row_counts([warehouse.raw, *warehouse.derived]))
 
 
+def headlines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the tier split, backtest quality and out-of-stock totals of the stored layers."""
+    _print_headlines(stored_headlines(_warehouse(spark, args)).first())
+
+
 def health(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that the stored tier split, trends and out-of-stock rate lie in their usual ranges."""
     warehouse = _warehouse(spark, args)
@@ -156,16 +169,18 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+WAREHOUSE = ("root", "--format", "--catalog")
 COMMANDS = {
-    refresh: ("root", "--landing", "--counts", "--as-of", "--settings", "--incremental"),
-    ingest: ("root", "--landing", "--extra-columns", "--multi-line"),
-    rebuild: ("root", "--counts", "--as-of", "--settings"),
-    publish: ("root",),
-    report: ("root", "--settings"),
-    backfill: ("root", "counts", "run_dates", "--settings"),
-    status: ("root",),
-    health: ("root",),
-    reset_paths: ("root", "layer", "--landing"),
+    refresh: (*WAREHOUSE, "--landing", "--counts", "--as-of", "--settings", "--incremental"),
+    ingest: (*WAREHOUSE, "--landing", "--extra-columns", "--multi-line"),
+    rebuild: (*WAREHOUSE, "--counts", "--as-of", "--settings"),
+    publish: WAREHOUSE,
+    report: WAREHOUSE,
+    backfill: (*WAREHOUSE, "counts", "run_dates", "--settings"),
+    status: WAREHOUSE,
+    headlines: WAREHOUSE,
+    health: WAREHOUSE,
+    reset_paths: (*WAREHOUSE, "layer", "--landing"),
     split: ("source", "target", "--time-format"),
     stream: ("job", "data_dir", "folder", "--every"),
     query: ("name", "data_dir", "--output"),

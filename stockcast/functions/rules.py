@@ -36,5 +36,5 @@ def is_short(balance: Column, threshold: Column) -> Column:
 
 
 def reorder_amount(demand: Column, balance: Column, days: float | Column) -> Column:
-    """The whole amount of money that lifts the balance to ``days`` of demand."""
+    """The whole amount of money that lifts the balance to ``days`` of demand, up to 2**63 - 1."""
     return F.ceil(F.greatest(settle(demand * days - balance), F.lit(0.0)))

@@ -10,6 +10,7 @@ from stockcast.functions.cleaning import has_product, is_paid, line_value, produ
 from stockcast.functions.numeric import settle
 from stockcast.functions.rules import tier_of
 from stockcast.functions.series import mean, median_sales, total
+from stockcast.sources.scratch import materialize
 
 HISTORY_KEY = ["stock_code", "tbl_dt"]
 
@@ -45,6 +46,11 @@ def daily_history(lines: DataFrame) -> DataFrame:
     return sale_lines(lines).groupBy(HISTORY_KEY).agg(settle(F.sum("line_revenue")).alias("daily_sales"))
 
 
+def stored_history(lines: DataFrame) -> DataFrame:
+    """The ``daily_history``, computed once. Its anchor and calendar then cost no further pass over the lines."""
+    return materialize(daily_history(lines))
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """Leave out the rows that have no ``tbl_dt``."""
     return rows.where(F.col("tbl_dt").isNotNull())

@@ -15,7 +15,7 @@ from stockcast.functions.series import on_days
 from stockcast.operators.backtest import backtest
 from stockcast.operators.balance import balance_snapshot, imputed_balance, usable_readings
 from stockcast.operators.forecast import fit_model, forecast_for_day, forecast_on
-from stockcast.operators.history import anchor_date, daily_history, normalize_key, sale_lines, sales_series
+from stockcast.operators.history import anchor_date, daily_history, normalize_key, sales_series, stored_history
 from stockcast.schemas import KPI_COLUMNS
 
 OUTLOOK_COLUMNS = ["tier", "forecast", "wape", "bias_correction"]
@@ -101,14 +101,19 @@ def current_balances(counts: DataFrame | None, history: DataFrame, anchor: Day,
 
 
 def kpis_from_lines(
-    lines: DataFrame, counts: DataFrame | None, cfg: Settings = DEFAULTS, as_of: date | None = None
+    lines: DataFrame,
+    counts: DataFrame | None,
+    cfg: Settings = DEFAULTS,
+    as_of: date | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """The KPI table straight from raw lines and stock counts, without storing any layer.
+    """The KPI table straight from raw lines and stock counts, without a warehouse.
 
     ``as_of`` is the day to forecast, by default the last day with a sale. Without ``counts`` the
-    balances are imputed.
+    balances are imputed. Pass the lines' stored ``history`` if it is at hand.
     """
-    anchor, history = anchor_date(sale_lines(lines)), daily_history(lines)
+    history = stored_history(lines) if history is None else history
+    anchor = anchor_date(history)
     outlook = demand_outlook(sales_series(history), anchor, as_of or anchor, cfg)
     balance = current_balances(counts, history, anchor, cfg)
     return oos_kpis(balance, outlook, latest_country(lines), cfg, imputed=counts is None)

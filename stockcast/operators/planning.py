@@ -81,7 +81,10 @@ def policy_sweep(
     threshold_days: Sequence[float] = (1, 2, 3),
     topup_days: Sequence[float] = (2, 4, 7),
 ) -> DataFrame:
-    """Out-of-stock counts and reorder spend for every combination of settings, in one pass."""
+    """Out-of-stock counts and reorder spend for every combination of settings, in one pass.
+
+    A spend beyond the range of a 64-bit integer is null.
+    """
     grid = {"floor_amount": floors, "threshold_days": threshold_days, "topup_days": topup_days}
     demand, balance = F.col("corrected_forecast"), F.col("current_balance")
     rows = kpis.select(demand, balance)
@@ -95,6 +98,6 @@ def policy_sweep(
             F.count("*").alias("n_products"),
             F.count_if(is_short(balance, threshold)).alias("n_oos"),
             F.count_if(F.col("amount") > 0).alias("n_reorders"),
-            F.sum("amount").alias("total_reorder_qty"),
+            F.try_sum("amount").alias("total_reorder_qty"),
         )
     )

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.dates import DAY_NAMES
 from stockcast.functions.numeric import ratio
-from stockcast.operators.history import dated, product_tiers
+from stockcast.operators.history import dated
 
 
 def share_of_total(column: str) -> Column:
@@ -47,11 +46,16 @@ def tier_counts(stats: DataFrame) -> DataFrame:
     return stats.groupBy("tier").agg(F.count("*").alias("n_products")).orderBy("tier")
 
 
-def tier_pareto(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
-    """Each tier's products and revenue, and their shares of the whole."""
+def revenue_and_tier(history: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each product's total ``revenue`` beside the ``tier`` that ``stats`` gives it."""
+    totals = history.groupBy("stock_code").agg(F.sum("daily_sales").alias("revenue"))
+    return stats.select("stock_code", "tier").join(totals, "stock_code", "left").fillna(0.0, "revenue")
+
+
+def tier_pareto(products: DataFrame) -> DataFrame:
+    """Each tier's products and revenue and their shares of the whole, from each product's ``tier`` and ``revenue``."""
     return (
-        product_tiers(history, cfg)
-        .groupBy("tier")
+        products.groupBy("tier")
         .agg(F.count("*").alias("n_products"), F.sum("revenue").alias("total_revenue"))
         .withColumns({"pct_products": share_of_total("n_products"), "pct_revenue": share_of_total("total_revenue")})
         .orderBy("tier")

@@ -5,21 +5,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stockcast.config import DEFAULTS, Settings
 from stockcast.operators import model_reports, sales_reports, stock_reports
 from stockcast.plans.warehouse import Warehouse
 from stockcast.session import side_by_side
 from stockcast.sources.scratch import tidying_up
 
 
-def _reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings) -> dict[str, Callable[[], DataFrame]]:
+def _reports(warehouse: Warehouse, lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     history, forecasts = warehouse.history.read(), warehouse.forecast.read()
     accuracy, kpis = warehouse.accuracy.read(), warehouse.kpis.read()
-    described = accuracy.join(warehouse.stats.read(), "stock_code")
+    stats = warehouse.stats.read()
+    described = accuracy.join(stats, "stock_code")
+    pareto, cutoff = stock_reports.pareto_and_cutoff(kpis)
     return {
         "data_shape": lambda: sales_reports.data_shape(lines),
         "daily_revenue": lambda: sales_reports.daily_revenue(history),
-        "tier_pareto": lambda: sales_reports.tier_pareto(history, cfg),
+        "tier_pareto": lambda: sales_reports.tier_pareto(sales_reports.revenue_and_tier(history, stats)),
         "weekday_seasonality": lambda: sales_reports.dow_seasonality(history),
         "trend_summary": lambda: model_reports.trend_summary(forecasts),
         "trend_histogram": lambda: model_reports.trend_histogram(forecasts),
@@ -29,17 +30,18 @@ def _reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings) -> dict[str,
         "worst_forecasts": lambda: model_reports.worst_forecasts(described),
         "oos_by_country": lambda: stock_reports.oos_by_country(kpis),
         "color_breakdown": lambda: stock_reports.color_breakdown(kpis),
-        "reorder_pareto": lambda: stock_reports.reorder_pareto(kpis),
-        "reorder_pareto_cutoff": lambda: stock_reports.pareto_cutoff(kpis),
+        "reorder_pareto": lambda: pareto,
+        "reorder_pareto_cutoff": lambda: cutoff,
     }
 
 
-def write_reports(warehouse: Warehouse, lines: DataFrame, cfg: Settings = DEFAULTS) -> dict[str, int]:
+def write_reports(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     """Replace each report's table under ``reports/``, and return their row counts. The layers are only read."""
-    reports = _reports(warehouse, lines, cfg)
 
-    def write(name: str) -> int:
+    def write(name: str, report: Callable[[], DataFrame]) -> int:
         with tidying_up(warehouse.spark):
-            return warehouse.table(f"reports/{name}").overwrite(reports[name]())
+            return warehouse.table(f"reports/{name}").overwrite(report())
 
-    return dict(zip(reports, side_by_side(warehouse.spark, [partial(write, name) for name in reports])))
+    with tidying_up(warehouse.spark):
+        reports = _reports(warehouse, lines)
+        return dict(zip(reports, side_by_side(warehouse.spark, [partial(write, *named) for named in reports.items()])))

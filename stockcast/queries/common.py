@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.balance import balance_snapshot
-from stockcast.operators.history import anchor_date, daily_history, sale_lines, sales_series
+from stockcast.operators.history import anchor_date, daily_history, sale_lines, sales_series, stored_history, trading_days
 from stockcast.operators.kpi import kpis_from_lines
 from stockcast.sources.inputs import read_input
 from stockcast.sources.landing import UploadArchive
@@ -34,9 +34,15 @@ def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_and_anchor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
-    """The history and its last day. The day comes from the lines, which takes a scan but no shuffle."""
-    lines = invoice_lines(spark, data_dir)
-    return daily_history(lines), anchor_date(sale_lines(lines))
+    """The history and its last day, from one pass over the lines."""
+    history = stored_history(invoice_lines(spark, data_dir))
+    return history, anchor_date(history)
+
+
+def history_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
+    """The history and its trading days, from one pass over the lines."""
+    history = stored_history(invoice_lines(spark, data_dir))
+    return history, trading_days(history)
 
 
 def series_and_anchor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import backtest, demand, tuning
-from stockcast.operators.history import daily_history, product_tiers, sale_lines, sales_series, trading_days
-from stockcast.queries.common import history_and_anchor, history_of, invoice_lines, series_and_anchor
+from stockcast.operators.history import product_tiers, sales_series
+from stockcast.queries.common import history_and_anchor, history_and_calendar, history_of, series_and_anchor
 
 
 def _series_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
-    lines = invoice_lines(spark, data_dir)
-    return sales_series(daily_history(lines)), trading_days(sale_lines(lines))
+    history, calendar = history_and_calendar(spark, data_dir)
+    return sales_series(history), calendar
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

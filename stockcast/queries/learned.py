@@ -8,8 +8,8 @@ from stockcast.learning.stockout_risk import stockout_risk
 from stockcast.learning.unconstrained import unconstrained_demand
 from stockcast.operators.balance import daily_balances
 from stockcast.operators.forecast import capped_history
-from stockcast.operators.history import daily_history, sale_lines, sales_series, trading_days
-from stockcast.queries.common import history_of, invoice_lines, series_and_anchor, stock_counts
+from stockcast.operators.history import sales_series
+from stockcast.queries.common import history_and_calendar, history_of, series_and_anchor, stock_counts
 
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,5 @@ def learned_weekday_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_unconstrained_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand of the counted products, with days of empty shelves restored to what would have sold."""
-    lines, balances = invoice_lines(spark, data_dir), daily_balances(stock_counts(spark, data_dir))
-    return unconstrained_demand(daily_history(lines), balances, trading_days(sale_lines(lines)))
+    history, calendar = history_and_calendar(spark, data_dir)
+    return unconstrained_demand(history, daily_balances(stock_counts(spark, data_dir)), calendar)

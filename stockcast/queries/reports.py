@@ -43,7 +43,7 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's share of the products and of the revenue."""
-    return sales_reports.tier_pareto(history_of(spark, data_dir))
+    return sales_reports.tier_pareto(product_tiers(history_of(spark, data_dir)))
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators import audits, inventory, planning
+from stockcast.operators import audits, inventory, planning, purchasing
 from stockcast.operators.balance import balance_snapshot, daily_balances, imputed_balance
-from stockcast.operators.history import daily_history, sale_lines, trading_days
-from stockcast.operators.kpi import kpi_snapshots
+from stockcast.operators.history import sales_series
+from stockcast.operators.kpi import kpi_snapshots, kpis_from_lines
 from stockcast.queries.common import (
     history_and_anchor,
+    history_and_calendar,
     history_of,
     invoice_lines,
     kpis_of,
     series_and_anchor,
     stock_counts,
 )
-
-AUDITED_DAYS = 6
+from stockcast.sources.inputs import read_input
 
 
 def _balance_and_demand(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +41,7 @@ def sales_against_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular sellers that suddenly stopped selling, and so are probably out of stock."""
-    lines = invoice_lines(spark, data_dir)
-    return inventory.silent_products(daily_history(lines), trading_days(sale_lines(lines)))
+    return inventory.silent_products(*history_and_calendar(spark, data_dir))
 
 
 def projected_runout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +54,14 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.reorder_plan(*_balance_and_demand(spark, data_dir))
 
 
+def lead_time_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's supplier orders: demand over each product's measured lead time, net of stock and open orders."""
+    history, anchor = history_and_anchor(spark, data_dir)
+    balance = balance_snapshot(stock_counts(spark, data_dir), anchor)
+    demand = planning.weekday_demand(sales_series(history), anchor)
+    return purchasing.supplier_orders(balance, demand, history, read_input(spark, data_dir, "deliveries"), anchor)
+
+
 def oos_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-stock counts and reorder spend under other thresholds and top-ups."""
     return planning.policy_sweep(kpis_of(spark, data_dir))
@@ -66,14 +73,16 @@ def stale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_counts(balance_snapshot(stock_counts(spark, data_dir), anchor), products, anchor)
 
 
-def oos_flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the flags of the past six trading days foretold the next day's shortfalls."""
-    lines = invoice_lines(spark, data_dir)
-    days = trading_days(sale_lines(lines))[-AUDITED_DAYS - 1 :]
-    snapshots = kpi_snapshots(lines, stock_counts(spark, data_dir), days[:-1])
-    return audits.flag_outcomes(snapshots, daily_history(lines), days)
+def oos_flag_outcomes(spark: SparkSession, data_dir: str, audited_days: int = 6) -> DataFrame:
+    """How well the flags of the past trading days, six by default, foretold the next day's shortfalls."""
+    history, calendar = history_and_calendar(spark, data_dir)
+    days = calendar[-audited_days - 1 :]
+    snapshots = kpi_snapshots(invoice_lines(spark, data_dir), stock_counts(spark, data_dir), days[:-1])
+    return audits.flag_outcomes(snapshots, history, days)
 
 
 def imputation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often balances imputed from sales give the same flag as real counts."""
-    return audits.imputation_agreement(kpis_of(spark, data_dir), imputed_balance(*history_and_anchor(spark, data_dir)))
+    history, anchor = history_and_anchor(spark, data_dir)
+    kpis = kpis_from_lines(invoice_lines(spark, data_dir), stock_counts(spark, data_dir), history=history)
+    return audits.imputation_agreement(kpis, imputed_balance(history, anchor))

@@ -33,6 +33,13 @@ INPUT_TABLES = {
         "header_line": "string",
     },
     "landing_lines": {"line_id": "bigint", "upload_id": "bigint", "line_text": "string"},
+    "deliveries": {
+        "delivery_id": "bigint",
+        "stock_code": "string",
+        "ordered_at": "timestamp_ntz",
+        "delivered_at": "timestamp_ntz",
+        "amount": "double",
+    },
     "run_log": {
         "run_id": "bigint",
         "job_name": "string",

@@ -140,6 +140,17 @@ def _awkward_counts(rng):
     return counts + rng.sample(counts, 60)
 
 
+def _awkward_deliveries(rng):
+    lots = []
+    for delivery_id in range(400):
+        ordered_at = LAST_DAY - timedelta(days=rng.randrange(-2, 60), hours=-rng.choice([0, 23]))
+        delivered_at = ordered_at + timedelta(days=rng.choice([-2, 0, 1, 3, 5, 12, 40]), hours=rng.choice([-1, 2]))
+        times = [time if rng.random() < 0.9 else None for time in (ordered_at, delivered_at)]
+        amount = rng.choice([0.1, 2.5, 7.0] * 4 + [0.0, -5.0, NAN, INF, None])
+        lots.append((delivery_id, rng.choice(["HOT"] * 18 + CODES + ODD_CODES + ["UNSOLD"]), *times, amount))
+    return [*lots, *rng.sample(lots, 40), (400, "FLAT", LAST_DAY - timedelta(days=400), LAST_DAY, 1.0)]
+
+
 def _awkward_uploads(rng):
     names = ["a.csv", "b b.csv", "_hidden.csv", "../up.csv", "50%+x:[1].csv", "%41.csv", "é.csv", "c.csv.gz", "d.csv"]
     uploads = [
@@ -188,7 +199,7 @@ def _awkward_logs(rng):
 
 
 def awkward_tables(seed=1):
-    """All six tables, dense with nulls, ties, copies, boundary values and one dominant product."""
+    """All tables, dense with nulls, ties, copies, boundary values and one dominant product."""
     rng = random.Random(seed)
     uploads, uploaded_lines = _awkward_uploads(rng)
     runs, steps = _awkward_logs(rng)
@@ -199,4 +210,5 @@ def awkward_tables(seed=1):
         "landing_lines": uploaded_lines,
         "run_log": runs,
         "step_log": steps,
+        "deliveries": _awkward_deliveries(rng),
     }

@@ -31,11 +31,12 @@ def test_from_bulk_export_to_serving_table(spark, run, warehouse, tmp_path):
     assert run("ingest", warehouse.root) == ["invoice_lines rows=2"]
     with in_process_table(spark) as serving, preferring(spark, {URL_OPTION: serving.url}):
         stages = run("refresh", warehouse.root, "--counts", counts, "--as-of", "2024-04-01")
-        assert (stages[0], stages[-1]) == ("invoice_lines rows=2", "serving rows=2")
+        assert (stages[0], stages[-2]) == ("invoice_lines rows=2", "serving rows=2")
+        assert run("headlines", warehouse.root) == stages[-1:] and "n_products=2 n_oos=0" in stages[-1]
         assert column(serving.read(), "is_oos") == {"A": False, "B": False}
 
         run("rebuild", warehouse.root, "--counts", counts, "--settings", settings)
-        assert run("publish", warehouse.root) == ["serving rows=2"]
+        assert run("publish", warehouse.root) == ["serving_violations rows=0", "serving rows=2"]
         assert column(serving.read(), "is_oos") == {"A": True, "B": False}
 
     assert "color_breakdown rows=3" in run("report", warehouse.root)

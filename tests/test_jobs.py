@@ -1,17 +1,20 @@
 """Whole jobs, against the KPI statement run over input that has been cut down by hand."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import Row
 
+from stockcast import Settings
+from stockcast.operators import stock_reports
 from stockcast.operators.uploads import earliest_uploads
 from stockcast.plans import maintenance
 from stockcast.plans.increments import IncrementalHistory, backfill_kpis
-from stockcast.plans.refresh import build_derived, refresh_all, update_derived
+from stockcast.plans.refresh import build_derived, refresh_all, stored_headlines
 from stockcast.plans.reporting import write_reports
 from stockcast.plans.screening import store_screened
 from stockcast.plans.warehouse import Warehouse
@@ -22,10 +25,9 @@ from stockcast.schemas import KPI_COLUMNS
 from stockcast.sources.jdbc import in_process_table
 from stockcast.sources.landing import count_landed_files
 from stockcast.sources.tables import Table
-from stockcast.streaming.ingest import ingest_incremental
 from tests import made_up
 from tests.made_up import ANCHOR, INF, LAST_DAY, csv_line, drop_file, line, reading
-from tests.support import Outage, assert_matches_statement, assert_same_rows, database, outage, stated_rows
+from tests.support import Outage, assert_matches_statement, assert_same_rows, column, database, outage, stated_rows
 
 DAY = timedelta(days=1)
 
@@ -51,13 +53,42 @@ def test_every_stored_layer_and_report_matches_its_statement(spark, warehouse, a
     assert_same_rows(spark.sql("SELECT * FROM oos_kpis"), warehouse.kpis.read())
 
 
+def test_reports_and_headlines_use_the_stored_tiers_and_rank_once(spark, warehouse, awkward_dir):
+    lines = invoice_lines(spark, awkward_dir)
+    build_derived(warehouse, lines, stock_counts(spark, awkward_dir), Settings(t1_min_daily=100, t2_min_daily=30))
+    stored = Counter(column(warehouse.stats.read(), "tier").values())
+    assert stored != dict(stated_rows(database(awkward_dir), "tier_counts"))
+    with mock.patch.object(stock_reports, "ranked", wraps=stock_reports.ranked) as ranked:
+        write_reports(warehouse, lines)
+    assert ranked.call_count == 1
+    assert column(warehouse.table("reports/tier_pareto").read(), "n_products", by="tier") == stored
+    assert stored_headlines(warehouse).first()[:3] == (stored["T1"], stored["T2"], stored["T3"])
+
+
+def test_headlines_sum_up_the_refreshed_layers(spark, awkward_dir):
+    connection = with_landed_lines(awkward_dir)
+    tiers = dict(stated_rows(connection, "tier_counts"))
+    figures = "count(*), quantile_disc(wape, 0.5), avg(CAST(wape < 0.5 AS INTEGER))"
+    backtest = connection.sql(f"SELECT {figures} FROM ({statement('forecast_accuracy')})").fetchone()
+    (totals,) = stated_rows(connection, "kpi_headline")
+    expected = (*(tiers.get(tier, 0) for tier in ("T1", "T2", "T3")), *backtest, *totals)
+    assert_same_rows(jobs.refresh_headlines(spark, awkward_dir), [expected])
+
+
+def test_refresh_without_a_database_still_validates_and_shows_the_skipped_load(warehouse):
+    drop_file(warehouse.landing, "day.csv", csv_line("A"), csv_line("L" * 21))
+    refresh = refresh_all(warehouse, None)
+    assert list(refresh.row_counts.items())[-2:] == [("serving_violations", 1), ("serving", None)]
+    assert (refresh.headlines.n_t3, refresh.headlines.n_products) == (2, 2)
+
+
 def test_refresh_stops_at_a_failed_stage_and_can_be_rerun(spark, warehouse):
     drop_file(warehouse.landing, "day.csv", csv_line("A"), csv_line("a"), csv_line("L" * 21))
     with in_process_table(spark) as serving:
         with outage(Table, "overwrite", lambda table, _: table is warehouse.forecast), pytest.raises(Outage):
             refresh_all(warehouse, None, serving=serving)
         assert [table.exists() for table in warehouse.derived] == [True, True, False, False, False, False]
-        row_counts = refresh_all(warehouse, None, serving=serving)
+        row_counts = refresh_all(warehouse, None, serving=serving).row_counts
 
     assert row_counts == {
         "invoice_lines": 3,
@@ -67,6 +98,7 @@ def test_refresh_stops_at_a_failed_stage_and_can_be_rerun(spark, warehouse):
         "forecast_accuracy": 2,
         "balance_snapshot": 2,
         "oos_kpis": 2,
+        "serving_violations": 1,
         "serving": 1,
     }
     assert_same_rows(warehouse.held_back.read(), [("L" * 21, "stock_code", "too_long")])
@@ -75,7 +107,9 @@ def test_refresh_stops_at_a_failed_stage_and_can_be_rerun(spark, warehouse):
 def test_incremental_refreshes_give_the_same_layers_without_rereading_old_lines(spark, awkward_dir):
     archive, warehouse = upload_archive(spark, awkward_dir), Warehouse.scratch(spark)
     files, counts = earliest_uploads(archive.uploads), stock_counts(spark, awkward_dir)
-    assert set(refresh_all(warehouse, counts, incremental=True).values()) == {0}
+    nothing_yet = refresh_all(warehouse, counts, incremental=True)
+    assert list(nothing_yet.row_counts.values()) == [0] * 8 + [None]
+    assert nothing_yet.headlines == (0, 0, 0, 0, None, None, 0, 0, None, None)
     archive.land(files.where("file_name < 'b'"), warehouse.landing)
     refresh_all(warehouse, counts, incremental=True)
 
@@ -84,10 +118,10 @@ def test_incremental_refreshes_give_the_same_layers_without_rereading_old_lines(
     for path in summarized:
         path.write_text("made unreadable for the test")
     archive.land(files.where("file_name >= 'b'"), warehouse.landing)
-    ingest_incremental(warehouse.landing, warehouse.raw, warehouse.checkpoint)
-    update_derived(warehouse, counts)
+    row_counts = refresh_all(warehouse, counts, incremental=True).row_counts
 
     connection = with_landed_lines(awkward_dir)
+    assert connection.sql("SELECT count(*) FROM invoice_lines").fetchone() == (row_counts["invoice_lines"],)
     for table in warehouse.derived:
         assert_matches_statement(table.read(), connection, table.name)
 
@@ -173,7 +207,8 @@ def test_screening_cleans_kept_lines_and_stores_dropped_ones_unchanged(spark, tm
 def test_resets_need_confirmation_and_spare_the_other_layers(spark, awkward_dir):
     archive, warehouse = upload_archive(spark, awkward_dir), Warehouse.scratch(spark)
     archive.land(earliest_uploads(archive.uploads), warehouse.landing)
-    row_counts = refresh_all(warehouse, None)
+    stages = refresh_all(warehouse, None).row_counts
+    row_counts = {table.name: stages[table.name] for table in (warehouse.raw, *warehouse.derived)}
 
     dry_run = maintenance.reset_all(warehouse, "Y")
     assert (dry_run.executed, dry_run.row_counts) == (False, row_counts)

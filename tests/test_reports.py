@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.operators import model_reports, ordering, stock_reports
+from stockcast.operators import model_reports, ordering, planning, stock_reports
 from stockcast.operators.histogram import histogram
+from stockcast.operators.kpi import flag_oos, reorder_qty
 from stockcast.session import preferring, summary_frame
 from tests.support import assert_same_rows, column
 
@@ -80,6 +81,14 @@ def test_pareto_total_may_exceed_64_bits(spark):
     assert_same_rows(stock_reports.pareto_cutoff(kpis, share=0.75), [("C", 2**62, 3, 0.75, 0.75)])
 
 
+def test_reorder_stops_at_64_bits_and_a_total_beyond_them_is_null(spark):
+    rows = summary_frame(spark, [(1.0, -1e19), (1.0, 0.0)], "corrected_forecast double, current_balance double")
+    kpis = reorder_qty(flag_oos(rows))
+    assert_same_rows(kpis.select("reorder_qty"), [(2**63 - 1,), (2,)])
+    for report in (stock_reports.kpi_headline, planning.policy_sweep):
+        assert {row.total_reorder_qty for row in report(kpis).collect()} == {None}
+
+
 def test_error_summary_counts_unscored_products_apart(spark):
     scores = [("A", 0.2, 2.0, 10.0), ("B", 0.5, 15.0, 30.0), ("C", None, 99.0, 0.0)]
     accuracy = summary_frame(spark, scores, "stock_code string, wape double, sum_abs_err double, sum_actual double")

@@ -245,7 +245,8 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int, skip_own: bool = True)
     nearest = located.withColumn("least", F.array_min("centres")).select("query", "least", by_pivot)
     homes = lookup(nearest.where("centre = least"), index.segments, ["pivot"], ["query"]).groupBy("query")
     homes = homes.agg(F.min(F.struct(gap.alias("gap"), "pivot", "segment", "centre")).alias("home"))
-    located = materialize(located.join(homes, "query"))
+    # A query whose nearest pivot holds no vector has no home, and goes on with an unlimited radius.
+    located = materialize(located.join(homes, "query", "left"))
     first_probes = located.select("query", "vector", "home.*", F.lit(math.inf).alias("radius"))
     at_home = materialize(_searched(first_probes, index, n_blocks, k, skip_own))
 
@@ -253,7 +254,8 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int, skip_own: bool = True)
     reaching = materialize(located.join(radii, "query", "left").fillna(math.inf, "radius"))
     reaching = reaching.select("query", "vector", "home", "radius", by_pivot)
     probes = lookup(reaching, index.segments, ["pivot"], ["query"]).where(gap <= F.col("radius"))
-    elsewhere = _searched(probes.where("pivot != home.pivot OR segment != home.segment"), index, n_blocks, k, skip_own)
+    probes = probes.where("NOT (pivot <=> home.pivot AND segment <=> home.segment)")
+    elsewhere = _searched(probes, index, n_blocks, k, skip_own)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     found = at_home.union(elsewhere).withColumn("rank", rank)
     return found.where(F.col("rank") <= k).select("query.query_id", "rank", "vec_id", "score")

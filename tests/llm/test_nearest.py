@@ -1,6 +1,7 @@
 """The index gives exactly the brute-force neighbours, and skips what the bounds rule out."""
 
 import math
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -39,9 +40,13 @@ def test_clustered_vectors_leave_most_segments_unvisited(spark):
     points = np.eye(8)[rng.integers(0, 8, 800)] + rng.normal(0, 0.02, (800, 8))
     rows = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
     index = nearest.build_index(vectors(spark, rows, "double"), n_pivots=32, segment_rows=50)
-    with mock.patch.object(nearest, "_searched", wraps=nearest._searched) as searched:
-        searched.side_effect = lambda probes, *_: visits.append(probes.count()) or mock.DEFAULT
-        visits = []
+    visits, searched = [], nearest._searched
+
+    def counting(probes, *arguments):
+        visits.append(probes.count())
+        return searched(probes, *arguments)
+
+    with mock.patch.object(nearest, "_searched", counting):
         found = nearest.top_k(vectors(spark, rows[::20], "double"), index, 3)
     assert_same_rows(found, by_brute_force(rows[::20], rows, 3))
     assert sum(visits) < len(rows[::20]) * index.segments.count() / 3
@@ -58,3 +63,11 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 0]), (4, [])]
     found = nearest.top_k(vectors(spark, rows), nearest.build_index(vectors(spark, rows), segment_rows=2), 2)
     assert_same_rows(found, by_brute_force(rows, rows, 2))
+
+
+def test_query_next_to_a_pivot_without_vectors_is_answered(spark):
+    rows, query = [(1, [4, 0]), (2, [0, 4]), (3, [3, 2])], (9, [1, 1])
+    index = nearest.build_index(vectors(spark, rows), n_pivots=3)
+    space = replace(index.space, pivots=np.vstack([index.space.pivots, [1, 1, 0]]))
+    found = nearest.top_k(vectors(spark, [query]), replace(index, space=space), 2)
+    assert_same_rows(found, by_brute_force([query], rows, 2))

@@ -44,12 +44,12 @@ def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
 
 
 def _roots_by_task(links: DataFrame, links_per_task: int, seed: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered(batches, links_per_task):
             yield local_roots(held[0].to_numpy(), held[1].to_numpy(), seed)
 
     dealt = links.repartition(max(math.ceil(links.count() / links_per_task), 1))
-    return dealt.mapInArrow(contract, "node long, root long, priority long")
+    return dealt.mapInArrow(join_up, "node long, root long, priority long")
 
 
 @stored_result

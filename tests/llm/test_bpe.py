@@ -12,7 +12,7 @@ from stockcast.llm import bpe, queries
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
-AWKWARD = ["<|endoftext|>", "<|", "'s", "'ll", "'", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "a", "aa", "à", "0", "!"]
+AWKWARD = ["<|endoftext|>", "<|", "'s", "'ll", "  ", "aa", *"' \n\t\xa0\x85\x1caà0!"]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,10 @@ from stockcast.llm import quality, queries, supervision, toxicity
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, column
 
-CLASSIFIERS = [(quality.fit_quality_model, quality.score_quality), (toxicity.fit_toxicity_model, toxicity.score_toxicity)]
+CLASSIFIERS = [
+    (quality.fit_quality_model, quality.score_quality),
+    (toxicity.fit_toxicity_model, toxicity.score_toxicity),
+]
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,8 @@ from tests.support import column
 
 NOTICES = {
     "The source code of this site is made available under the MIT license.": "MIT",
-    "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software and associated\n"
+    "# Permission is hereby granted, free of charge, to any person obtaining\n"
+    "# a copy of this software and associated\n"
     "# documentation files, to deal in the Software without restriction, including": "MIT",
     ' * Licensed under the Apache License, Version 2.0 (the "License");': "Apache",
     "Copyright 2031 Example Ltd. All rights reserved. Shared under the BSD 3-Clause License.": "BSD",

@@ -50,8 +50,8 @@ def test_covering_connects_exactly_what_all_pairs_connect(spark, max_distance, b
 
     values = set()
     for n_bits in [1, 2, 3, 4, 5] * 100:
-        centre = rng.getrandbits(64)
-        values |= {signed(centre), flipped(centre, rng.choice([range(64), range(64), range(32), range(32, 64)]), n_bits)}
+        centre, places = rng.getrandbits(64), rng.choice([range(64), range(64), range(32), range(32, 64)])
+        values |= {signed(centre), flipped(centre, places, n_bits)}
     crowd = rng.getrandbits(64)
     values |= {flipped(crowd, [0, 1, 2, *range(31, 64)], rng.randrange(3, 7)) for _ in range(200)}
     rows = summary_frame(spark, [(value,) for value in values], "fingerprint long").coalesce(1)

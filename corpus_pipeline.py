@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the columns that they were given, extra ones included, and an empty table passes through as an empty table.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = _apply(docs, stage, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.balance import balance_snapshot
-from stockcast.operators.history import anchor_date, daily_history, sale_lines, sales_series, stored_history, trading_days
+from stockcast.operators.history import (
+    anchor_date,
+    daily_history,
+    sale_lines,
+    sales_series,
+    stored_history,
+    trading_days,
+)
 from stockcast.operators.kpi import kpis_from_lines
 from stockcast.sources.inputs import read_input
 from stockcast.sources.landing import UploadArchive

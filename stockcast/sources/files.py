@@ -76,11 +76,14 @@ class FileSystem:
         finally:
             stream.close()
         if not self._plain_fs.rename(draft, self._path(path)):
-            # Unlike a local disk, HDFS and object stores rename onto an existing file only when asked to.
-            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-            overwrite = self._gateway.new_array(option, 1)
-            overwrite[0] = option.OVERWRITE
-            getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._plain_fs, draft, self._path(path), overwrite)
+            self._rename_over(draft, self._path(path))
+
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        """Unlike a local disk, HDFS and object stores rename onto an existing file only when asked to."""
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._plain_fs, source, target, overwrite)
 
     def delete(self, path: str) -> None:
         """Delete a file or folder. Use ``scratch.discard``, which first checks whose it is."""

@@ -133,7 +133,8 @@ class Table:
     def register(self) -> None:
         """Bring the table's catalog entry up to date, if it is to have one."""
         if self.catalog_name:
-            catalog.register(self.spark, self.catalog_name, self.location, self.schema(), self.format, self.partition_by)
+            layout = self.schema(), self.format, self.partition_by
+            catalog.register(self.spark, self.catalog_name, self.location, *layout)
 
     def _version(self) -> str | None:
         noted = self._files.read_text(f"{self.path}/_current")

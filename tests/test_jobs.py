@@ -69,7 +69,7 @@ def test_headlines_sum_up_the_refreshed_layers(spark, awkward_dir):
     connection = with_landed_lines(awkward_dir)
     tiers = dict(stated_rows(connection, "tier_counts"))
     figures = "count(*), quantile_disc(wape, 0.5), avg(CAST(wape < 0.5 AS INTEGER))"
-    backtest = connection.sql(f"SELECT {figures} FROM ({statement('forecast_accuracy')})").fetchone()
+    (backtest,) = connection.sql(f"SELECT {figures} FROM ({statement('forecast_accuracy')})").fetchall()
     (totals,) = stated_rows(connection, "kpi_headline")
     expected = (*(tiers.get(tier, 0) for tier in ("T1", "T2", "T3")), *backtest, *totals)
     assert_same_rows(jobs.refresh_headlines(spark, awkward_dir), [expected])
@@ -121,7 +121,7 @@ def test_incremental_refreshes_give_the_same_layers_without_rereading_old_lines(
     row_counts = refresh_all(warehouse, counts, incremental=True).row_counts
 
     connection = with_landed_lines(awkward_dir)
-    assert connection.sql("SELECT count(*) FROM invoice_lines").fetchone() == (row_counts["invoice_lines"],)
+    assert connection.sql("SELECT count(*) FROM invoice_lines").fetchall() == [(row_counts["invoice_lines"],)]
     for table in warehouse.derived:
         assert_matches_statement(table.read(), connection, table.name)
 

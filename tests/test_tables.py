@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockcast.session import cached, preferring, summary_frame
 from stockcast.sources import scratch
+from stockcast.sources.files import FileSystem
 from stockcast.sources.incremental import DailyTable, EventLog, ReducedTable
 from stockcast.sources.tables import Table, table_row_counts
 from tests.support import Outage, assert_same_rows, outage
@@ -175,6 +176,14 @@ def test_event_log_keeps_a_repeated_batch_and_drops_later_copies(spark, tmp_path
     assert_same_rows(log.read().select("amount", "batch_id"), [(1, 0), (2, 0), (3, 1)])
 
 
+def test_note_can_be_renamed_over_an_older_one(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    for name in ("old", "new"):
+        files.write_text(f"{tmp_path}/{name}", name)
+    files._rename_over(files._path(f"{tmp_path}/new"), files._path(f"{tmp_path}/old"))
+    assert (files.children(str(tmp_path)), files.read_text(f"{tmp_path}/old")) == (["old"], "new")
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     (path,) = scratch.materialize(amounts(spark, (MARCH, 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -24,6 +24,7 @@ from stockcast.streaming.runner import stop_inside_batch
 CHANNEL_HEADER = ",SalesChannel"
 DROPS = 3
 BATCHES_AROUND_OUTAGE = 3
+OUTAGE_ATTEMPTS = 10
 
 
 def _ingest(warehouse: Warehouse, extra_columns: Sequence[str] = ()) -> None:
@@ -95,18 +96,28 @@ def ingest_in_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_frame(spark, runs, columns)
 
 
+def _broken_off_load(spark: SparkSession, landing: str, options: dict[str, str], after_batches: int) -> Warehouse:
+    """A warehouse whose ingestion was stopped inside a batch. A small load can outrun the stop, and is then redone."""
+    for _ in range(OUTAGE_ATTEMPTS):
+        warehouse = Warehouse(spark, new_folder(spark, "warehouse"), landing)
+        resume = partial(start_ingest, landing, warehouse.raw, warehouse.checkpoint, options=options)
+        with handling_many_files(spark):
+            if stop_inside_batch(spark, resume, warehouse.checkpoint, after_batches):
+                return warehouse
+    raise RuntimeError("the ingestion always finished before a batch could be broken off")
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut an ingestion off inside a batch, resume it, and total the raw table by file and day."""
-    archive, warehouse = upload_archive(spark, data_dir), Warehouse.scratch(spark)
-    archive.land(earliest_uploads(archive.uploads), warehouse.landing)
-    locations = warehouse.landing, warehouse.raw, warehouse.checkpoint
-    n_files = count_landed_files(spark, warehouse.landing)
+    archive, landing = upload_archive(spark, data_dir), new_folder(spark, "landing")
+    archive.land(earliest_uploads(archive.uploads), landing)
+    n_files = count_landed_files(spark, landing)
     in_batches = {"maxFilesPerTrigger": str(max(1, math.ceil(n_files / BATCHES_AROUND_OUTAGE)))}
     if n_files:
-        resume = partial(start_ingest, *locations, options=in_batches)
-        with handling_many_files(spark):
-            stop_inside_batch(spark, resume, warehouse.checkpoint, after_batches=min(1, n_files - 1))
-    ingest_incremental(*locations, options=in_batches)
+        warehouse = _broken_off_load(spark, landing, in_batches, after_batches=min(1, n_files - 1))
+    else:
+        warehouse = Warehouse.scratch(spark)
+    ingest_incremental(landing, warehouse.raw, warehouse.checkpoint, options=in_batches)
     return _line_totals(with_upload_names(warehouse.raw.read()), "source_file", "tbl_dt")
 
 

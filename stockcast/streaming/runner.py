@@ -1,6 +1,7 @@
 """Starting, awaiting and stopping streaming queries."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,22 +34,20 @@ def open_batch(spark: SparkSession, checkpoint: str) -> int | None:
 
 def stop_inside_batch(
     spark: SparkSession, resume: Callable[[], StreamingQuery], checkpoint: str, after_batches: int = 1
-) -> None:
+) -> bool:
     """Let a job commit some batches, then cut it off during another, as an outage would.
 
     A batch that commits before the stop takes effect is no outage, so the job is resumed and stopped in the
-    next. Raises if the job runs out of batches first.
+    next. Returns whether a batch was left uncommitted before the job ran out of them.
     """
-
-    def is_inside() -> bool:
-        batch = open_batch(spark, checkpoint)
-        return batch is not None and batch >= after_batches
-
-    while not is_inside():
+    files = FileSystem(spark, checkpoint)
+    for batch in count(after_batches):
         query = resume()
         try:
-            while not is_inside():
+            while not files.exists(f"{checkpoint}/offsets/{batch}"):
                 if query.awaitTermination(POLL_SECONDS):
-                    raise RuntimeError("the job finished before any batch could be broken off")
+                    return False
         finally:
             query.stop()
+        if open_batch(spark, checkpoint) is not None:
+            return True

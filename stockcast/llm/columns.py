@@ -2,7 +2,6 @@
 
 import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,11 +42,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, where Spark would recompute it at every mention."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

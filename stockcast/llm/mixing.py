@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockcast.llm.columns import WORD_AND_GAP, bind, constant, document_key, quotient, words
+from stockcast.functions.series import once
+from stockcast.llm.columns import WORD_AND_GAP, constant, document_key, quotient, words
 from stockcast.llm.frames import keyed_rows, shuffle_partitions, stored_result, unpacked
 from stockcast.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ class Mix:
         """
         spans = F.when(_words_in_spans() < F.col("size"), F.sort_array(F.collect_list("span")))
         draws = self.pieces().groupBy("key", "offset", "size", "epoch").agg(spans.alias("spans"))
-        drawn = bind(
+        drawn = once(
             words("row.text", WORD_AND_GAP), lambda tokens: F.transform("spans", lambda span: _cut(tokens, span))
         )
         text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.concat_ws("", F.flatten(drawn)))
@@ -97,7 +98,7 @@ class Mix:
         """The mix as training blocks: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``tokens``."""
         uses = self.pieces().groupBy("key", "source", "offset")
         uses = uses.agg(F.collect_list(F.struct("shard", "slot", "span")).alias("uses"))
-        filled = bind(
+        filled = once(
             words("row.text"),
             lambda tokens: F.transform("uses", lambda use: use.withField("tokens", _cut(tokens, use["span"]))),
         )

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.functions.series import once
 from stockcast.llm.arrays import bounded, find, flat, owners, starts_of
-from stockcast.llm.columns import bind, words
+from stockcast.llm.columns import words
 from stockcast.llm.frames import in_small_batches, stored_result
 from stockcast.llm.supervision import Sigmoid, fit_sigmoid, labelled_texts
 from stockcast.sources.scratch import tidying_up
@@ -106,7 +107,7 @@ def count_expressions(texts: DataFrame) -> DataFrame:
 
         return F.array_union(F.transform(tokens, word_in_lane), F.transform(tokens, bigram))
 
-    found = texts.select("label", F.explode(bind(token_ids("text"), words_and_bigrams)).alias("expression"))
+    found = texts.select("label", F.explode(once(token_ids("text"), words_and_bigrams)).alias("expression"))
     expression = F.when(_history() < TEXT_START, _last_word()).otherwise(F.col("expression")).alias("expression")
     return found.groupBy(expression).agg(F.sum(1 - F.col("label")).alias("ordinary"), F.sum("label").alias("toxic"))
 

@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.columns import bind, word_hashes
+from stockcast.functions.series import once
+from stockcast.llm.columns import word_hashes
 
 GRAM = 5
 WINDOW = 8
@@ -26,7 +27,7 @@ def _with_later(values: Column, later: Column, step: int, combine: Callable[[Col
 
 def _whole_runs(values: Column, width: int) -> Column:
     """Drop the runs that reach past the end. A text shorter than ``width`` keeps its one short run."""
-    return bind(values, lambda runs: F.slice(runs, 1, F.greatest(F.size(runs) - width + 1, F.lit(1))))
+    return once(values, lambda runs: F.slice(runs, 1, F.greatest(F.size(runs) - width + 1, F.lit(1))))
 
 
 def _roll(bits: int) -> Callable[[Column, Column], Column]:
@@ -51,16 +52,16 @@ def rolling_hashes(tokens: Column, gram: int) -> Column:
             return hashes
         if width % 2:
             return _with_later(over(hashes, width - 1), hashes, width - 1, _roll(1))
-        return bind(over(hashes, width // 2), lambda half: _with_later(half, half, width // 2, _roll(width // 2)))
+        return once(over(hashes, width // 2), lambda half: _with_later(half, half, width // 2, _roll(width // 2)))
 
-    return _whole_runs(bind(tokens, lambda hashes: over(hashes, gram)), gram)
+    return _whole_runs(once(tokens, lambda hashes: over(hashes, gram)), gram)
 
 
 def _running_minimum(values: Column, width: int) -> Column:
     if width == 1:
         return values
     halves = _running_minimum(values, (width + 1) // 2)
-    return bind(halves, lambda half: _with_later(half, half, width // 2, lambda left, right: F.least(left, right)))
+    return once(halves, lambda half: _with_later(half, half, width // 2, lambda left, right: F.least(left, right)))
 
 
 def select_marks(hashes: Column, window: int) -> Column:
@@ -75,7 +76,7 @@ def select_marks(hashes: Column, window: int) -> Column:
         places = F.transform(winners, lambda rank: (LAST_POSITION - rank.bitwiseAND(LAST_POSITION)).cast("int"))
         return F.transform(places, lambda at: F.struct(values[at].alias("hash"), at.alias("position")))
 
-    return bind(hashes, marks)
+    return once(hashes, marks)
 
 
 def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:

@@ -135,7 +135,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks as good (1) or poor (0).
 
-    The ratios cover every labelled text. The SVM sees a sample of at most ``max_examples`` distinct whole texts,
+    The ratios cover every distinct labelled text. The SVM sees a sample of at most ``max_examples`` of them,
     thinned further to about ``sample_bytes`` if they are long. It is fitted once per fold, each in its own task:
     the model is their mean, and the margins on the left-out folds calibrate it.
 

@@ -14,12 +14,16 @@ BROADCAST_LABELS = 2_000_000
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of every document that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
+    """``text`` and ``label`` of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
+    Of copies with the same label only the smallest id is kept, so that a flood of them cannot pass for a class.
     Null ids and other label values are ignored. A document marked both ways counts as 1, and a null text as empty.
     """
     marked = labels.select("doc_id", F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    known = materialize(marked.groupBy("doc_id").agg(F.max("label").alias("label")))
+    contents = docs.select("doc_id", F.xxhash64(or_empty("text")).alias("content"))
+    copies = marked.groupBy("doc_id").agg(F.max("label").alias("label")).join(contents, "doc_id")
+    firsts = copies.groupBy("content", "label").agg(F.min("doc_id").alias("doc_id"))
+    known = materialize(firsts.drop("content").distinct())
     if known.count() <= BROADCAST_LABELS:
         known = F.broadcast(known)
     return docs.select("doc_id", or_empty("text").alias("text")).join(known, "doc_id").drop("doc_id")

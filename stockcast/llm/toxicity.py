@@ -9,6 +9,7 @@ their backoff counts instead:
   leaves its mass to the backoff, and any other word takes its share from the continuation counts of both classes.
 
 A bigram counts once per text and a word up to four times, so that no text makes a case by repeating itself.
+A long text is as toxic as its worst passage: over its whole length, a burst of abuse would average out.
 """
 
 import logging
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.series import once
-from stockcast.llm.arrays import bounded, find, flat, owners, starts_of
+from stockcast.llm.arrays import bounded, find, flat, owners, positions, scramble, starts_of
 from stockcast.llm.columns import words
 from stockcast.llm.frames import in_small_batches, stored_result
 from stockcast.llm.supervision import Sigmoid, fit_sigmoid, labelled_texts
@@ -37,6 +38,14 @@ COUNTS_PER_TEXT = 4
 # An expression is ``history << 32 | word``, both 32-bit hashes. The histories up to ``TEXT_START`` are reserved.
 NO_HISTORY, TEXT_START = 0, COUNTS_PER_TEXT
 WORD_BITS = 0xFFFFFFFF
+PASSAGE_WORDS = 200
+# A passage is normalised as if it had this many more neutral words, so that a few words prove little.
+PRIOR_WORDS = 100
+# How much of each class's model is the mixture of both. Most words of a toxic text are like anyone's, so harmless
+# wording cannot make up for abuse; and no single word is impossible in an ordinary text.
+POOLING = np.array([0.1, 0.9])
+# Log ratios are summed as multiples of this, which is exact whatever else is in the batch.
+RESOLUTION = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -62,14 +71,27 @@ class ClassModels:
         backed_off = self.backoff[find(self.vocabulary, histories)] * self.lower_order[find(self.vocabulary, tokens)]
         return (own + backed_off) @ self.blend
 
-    def log_ratios(self, texts: pa.Array, prior_length: float) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word, as if each text had ``prior_length`` more neutral words."""
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """Each text's highest toxic minus ordinary log-likelihood per word, over all its passages.
+
+        As in the counts, a bigram that the text has used before is passed over.
+        """
         tokens, lengths = flat(texts)
-        histories = np.roll(tokens, 1)
+        histories, owner = np.roll(tokens, 1), owners(lengths)
         histories[starts_of(lengths)[lengths > 0]] = TEXT_START
-        ordinary, toxic = self.probabilities(histories, tokens).T
-        totals = np.bincount(owners(lengths), np.log(toxic / ordinary), minlength=len(lengths))
-        return totals / np.maximum(lengths + prior_length, 1.0)
+        new = np.sort(np.unique(scramble(histories << 32 | tokens).view(np.int64) ^ owner, return_index=True)[1])
+        ordinary, toxic = self.probabilities(histories[new], tokens[new]).T
+        return _worst_passages(np.log(toxic / ordinary), np.bincount(owner[new], minlength=len(lengths)))
+
+
+def _worst_passages(ratios: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each text's largest normalised sum of ``PASSAGE_WORDS`` consecutive ratios, or of all if it has fewer."""
+    running = np.append(0, np.cumsum(np.rint(ratios / RESOLUTION).astype(np.int64)))
+    widths = np.minimum(lengths, PASSAGE_WORDS)
+    n_passages = lengths - widths + 1
+    starts = np.repeat(starts_of(lengths), n_passages) + positions(n_passages)
+    sums = running[starts + np.repeat(widths, n_passages)] - running[starts]
+    return np.maximum.reduceat(sums, starts_of(n_passages)) * RESOLUTION / (widths + PRIOR_WORDS)
 
 
 @dataclass(frozen=True)
@@ -77,7 +99,6 @@ class ToxicityModel:
     """The two language models, and the calibration of their length-normalised log-likelihood ratio."""
 
     classes: ClassModels
-    prior_length: float
     calibration: Sigmoid
 
 
@@ -168,13 +189,12 @@ def _lower_order(continuations: np.ndarray, is_own: np.ndarray, totals: np.ndarr
 
 
 def estimate_class_models(
-    counts: DataFrame, discount: float = 0.75, min_ratio: float = 2.0, pooling: float = 0.1, max_size: int = 200_000
+    counts: DataFrame, discount: float = 0.75, min_ratio: float = 2.0, max_size: int = 200_000
 ) -> ClassModels:
     """Estimate both models from the result of ``count_expressions``.
 
     At most ``max_size`` expressions keep counts of their own, which bounds what is collected and sent to tasks.
-    Each model is blended with ``pooling`` of their mixture, so that no single word is decisive. If a class has no
-    words at all, the two models are the same.
+    If a class has no words at all, the two models are the same.
     """
     pairs = counts.where(_history() != NO_HISTORY)
     n_texts, n_ordinary, n_toxic, *all_continuations = pairs.agg(
@@ -207,19 +227,19 @@ def estimate_class_models(
         backoff=backoff,
         bigrams=expressions[is_bigram],
         discounted=np.vstack([discounted, np.zeros(2)]),
-        blend=(1 - pooling) * np.eye(2) + pooling * class_shares,
+        blend=np.diag(1 - POOLING) + POOLING * class_shares,
     )
 
 
-def _log_ratio(classes: ClassModels, prior_length: float) -> Column:
+def _log_ratio(classes: ClassModels) -> Column:
     @F.arrow_udf("double")
     def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(classes.log_ratios(texts, prior_length)) for texts in bounded(batches))
+        return (pa.array(classes.log_ratios(texts)) for texts in bounded(batches))
 
     return log_ratio(token_ids("text"))
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, prior_length: float = 50.0, **smoothing) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, **smoothing) -> ToxicityModel:
     """Learn from all texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or ordinary (0).
 
     ``smoothing`` goes to ``estimate_class_models``. The calibration sees every labelled text through a histogram of
@@ -228,13 +248,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, prior_length: float =
     with tidying_up(docs.sparkSession):
         texts = labelled_texts(docs, labels)
         classes = estimate_class_models(count_expressions(texts), **smoothing)
-        ratios = texts.select(F.round(_log_ratio(classes, prior_length), 3).alias("ratio"), "label")
+        ratios = texts.select(F.round(_log_ratio(classes), 3).alias("ratio"), "label")
         histogram = sorted(ratios.groupBy("ratio", "label").count().collect())
-    return ToxicityModel(classes, prior_length, fit_sigmoid(*np.array([(0.0, 0, 1), *histogram]).T))
+    return ToxicityModel(classes, fit_sigmoid(*np.array([(0.0, 0, 1), *histogram]).T))
 
 
 def _score(model: ToxicityModel) -> Column:
-    return model.calibration.column(_log_ratio(model.classes, model.prior_length))
+    return model.calibration.column(_log_ratio(model.classes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

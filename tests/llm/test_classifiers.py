@@ -44,6 +44,12 @@ def test_word_order_and_unseen_contexts_count(spark, insults):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_burst_of_abuse_is_found_anywhere_in_a_long_text(spark, insults):
+    burst, harmless = " ".join(f"grok {prose(seed, 10)}" for seed in range(6)), prose(1, 10_000)
+    texts = [f"{burst} {harmless}", f"{harmless} {burst} {prose(2, 10_000)}", f"{harmless} {burst}", harmless]
+    assert [row.doc_id for row in toxicity.drop_toxic(documents(spark, enumerate(texts)), insults).collect()] == [3]
+
+
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     rng = np.random.default_rng(0)
     present, scale = rng.random((80, 12)) < 0.4, rng.normal(size=12)
@@ -98,7 +104,9 @@ def test_one_label_only_gives_every_text_the_same_score(spark, fit, score):
     assert value < 0.3
 
 
-def test_labels_beyond_the_broadcast_bound_meet_the_same_texts(spark):
-    docs, marks = documents(spark, [(1, "a"), (2, None), (3, "c")]), labels(spark, [(1, 0), (1, 1), (2, 0), (9, 1)])
-    with mock.patch.object(supervision, "BROADCAST_LABELS", 1):
-        assert_same_rows(supervision.labelled_texts(docs, marks), [("a", 1), ("", 0)])
+@pytest.mark.parametrize("broadcast_bound", [1, 100])
+def test_each_distinct_text_meets_its_label_by_either_join(spark, broadcast_bound):
+    docs = documents(spark, [(1, "a"), (2, None), (3, "c"), (4, "a"), (5, "a")])
+    marks = labels(spark, [(1, 0), (1, 1), (2, 0), (4, 1), (5, 0), (9, 1)])
+    with mock.patch.object(supervision, "BROADCAST_LABELS", broadcast_bound):
+        assert_same_rows(supervision.labelled_texts(docs, marks), [("a", 1), ("a", 0), ("", 0)])

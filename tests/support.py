@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
+from pyspark import TaskContext
 
 from stockcast.queries.sql import statement
 from stockcast.schemas import INPUT_TABLES
@@ -79,3 +80,15 @@ def outage(owner, method, when=lambda *args: True):
 
     with mock.patch.object(owner, method, failing):
         yield
+
+
+def dying_once(rows):
+    """The same rows, from tasks whose first attempt hands them all on and then fails."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    packed = rows.selectExpr("struct(*) AS row")
+    return packed.mapInArrow(hand_on, packed.schema).select("row.*")

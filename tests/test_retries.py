@@ -1,7 +1,6 @@
 """Writes lose and double nothing when tasks die halfway and are run again."""
 
 import pytest
-from pyspark import TaskContext
 
 from stockcast.operators.serving import conform_serving, servable
 from stockcast.queries.common import kpis_of
@@ -11,18 +10,7 @@ from stockcast.sources.scratch import materialize
 from stockcast.sources.tables import Table
 from stockcast.streaming.ingest import append_partitioned
 from stockcast.streaming.runner import finish
-from tests.support import assert_same_rows
-
-
-def dying_once(rows):
-    """The same rows, from tasks whose first attempt hands them all on and then fails."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("task lost")
-
-    return rows.mapInArrow(hand_on, rows.schema)
+from tests.support import assert_same_rows, dying_once
 
 
 @pytest.fixture(scope="module")

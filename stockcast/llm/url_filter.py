@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.columns import ascii_lower, constant, or_empty
-from stockcast.llm.frames import lookup, stored_result, with_group_size
+from stockcast.llm.frames import lookup, shuffle_partitions, stored_result, with_group_size
+from stockcast.session import cached
 from stockcast.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Trust and distrust spread in one graph, in which every host stands once for each verdict.
+NODE = ["verdict", "host"]
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 
@@ -60,6 +63,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("dst", ascii_lower("dst")).where("src != '' AND src != dst").distinct()
 
 
+def _arcs(links: DataFrame, links_per_lane: int) -> DataFrame:
+    """Each node's steps to a ``next`` host, with their number ``group_size`` and the ``lane`` that serves them."""
+    along = F.struct(F.lit(ALLOW).alias("verdict"), F.col("src").alias("host"), F.col("dst").alias("next"))
+    against = F.struct(F.lit(BLOCK).alias("verdict"), F.col("dst").alias("host"), F.col("src").alias("next"))
+    both_ways = materialize(links.dropna(subset=["src", "dst"]).select(F.inline(F.array(along, against))))
+    arcs = with_group_size(both_ways, NODE, ["next"])
+    return arcs.withColumn("lane", F.pmod(F.xxhash64("next"), F.ceil(F.col("group_size") / links_per_lane)))
+
+
+def _ready_to_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
+
+
+def _next_wave(wave: DataFrame, lanes: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+    pushed = wave.join(lanes, NODE).join(arcs, [*NODE, "lane"])
+    arriving = F.sum(damping * F.col("mass") / F.col("group_size")).alias("mass")
+    return pushed.groupBy("verdict", F.col("next").alias("host")).agg(arriving)
+
+
+def _masses(wave: DataFrame) -> dict[str, float]:
+    return dict(wave.groupBy("verdict").sum("mass").collect())
+
+
 @stored_result
 def host_reputation(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, links_per_lane: int = 10_000
@@ -72,24 +98,19 @@ def host_reputation(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    node = ["verdict", "host"]
-    along = F.struct(F.lit(ALLOW).alias("verdict"), F.col("src").alias("host"), F.col("dst").alias("next"))
-    against = F.struct(F.lit(BLOCK).alias("verdict"), F.col("dst").alias("host"), F.col("src").alias("next"))
-    arcs = with_group_size(materialize(links.dropna().select(F.inline(F.array(along, against)))), node, ["next"])
-    arcs = materialize(arcs.withColumn("lane", F.pmod(F.xxhash64("next"), F.ceil(arcs.group_size / links_per_lane))))
-    lanes = materialize(arcs.select(*node, "lane").distinct())
-
-    def masses(wave: DataFrame) -> dict[str, float]:
-        return dict(wave.groupBy("verdict").sum("mass").collect())
-
-    starts = seeds.select(node).where(F.col("verdict").isin(ALLOW, BLOCK)).dropna().distinct()
+    starts = seeds.select(NODE).where(F.col("verdict").isin(ALLOW, BLOCK)).dropna().distinct()
     waves = [materialize(starts.withColumn("mass", F.lit(1.0)))]
-    under_way = seed_mass = masses(waves[0])
-    while any(mass > tolerance * seed_mass[verdict] for verdict, mass in under_way.items()):
-        pushed = waves[-1].join(lanes, node).join(arcs, [*node, "lane"])
-        arriving = F.sum(damping * F.col("mass") / F.col("group_size")).alias("mass")
-        waves.append(materialize(pushed.groupBy("verdict", F.col("next").alias("host")).agg(arriving)))
-        under_way = masses(waves[-1])
+    under_way = seed_mass = _masses(waves[0])
+
+    # The graph is partitioned once, so a step shuffles only the wave. Lost blocks come back from the stored arcs.
+    stored = materialize(_arcs(links, links_per_lane))
+    with (
+        cached(_ready_to_join(stored.select(*NODE, "lane").distinct(), NODE)) as lanes,
+        cached(_ready_to_join(stored, [*NODE, "lane"])) as arcs,
+    ):
+        while any(mass > tolerance * seed_mass[verdict] for verdict, mass in under_way.items()):
+            waves.append(materialize(_next_wave(waves[-1], lanes, arcs, damping)))
+            under_way = _masses(waves[-1])
 
     def total(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))

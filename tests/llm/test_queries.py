@@ -14,7 +14,7 @@ from stockcast.llm.frames import lookup, with_group_size
 from stockcast.session import summary_frame
 from stockcast.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENT, documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, dying_once
 
 TABLES = {
     "documents": DOCUMENT,
@@ -71,7 +71,7 @@ def test_empty_tables(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
+def test_every_stage_of_the_pipeline_takes_effect_though_its_tasks_die(spark, sample_dir):
     # The insults are made up for the test, from words that the sample's labels mark as toxic.
     insulting, original, passage = f"you stupid idiot {prose(10, 40)} moron", prose(11, 3000), prose(12, 60)
     planted = [(10, insulting), (11, original), (12, original.upper()), (13, f"{original} more")]
@@ -81,7 +81,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     columns, seen = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, sample_dir))
+        docs = materialize(stage(spark, dying_once(docs), sample_dir))
         seen[name] = docs.collect()
 
     def ids(name):

@@ -1,10 +1,13 @@
 """URL rules by example, and link propagation against a direct solution. All hosts and pages are made up."""
 
 import random
+import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from stockcast.llm import url_filter
 from stockcast.llm.queries import URL_RULES
 from stockcast.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_reputation, judge_urls
 from stockcast.session import summary_frame
@@ -70,3 +73,19 @@ def test_scores_solve_the_pagerank_equations_with_a_hub_split_into_lanes(spark):
         steps = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(n) - damping * steps.T, np.isin(np.arange(n), starts))
         assert {int(row.host): row[name] for row in scores} == pytest.approx(dict(enumerate(exact)), abs=1e-3)
+
+
+def test_later_steps_shuffle_the_wave_but_not_the_graph(spark, capsys):
+    session, next_wave, plans = spark.newSession(), url_filter._next_wave, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explained(*arguments):
+        next_wave(*arguments).explain()
+        plans.append(capsys.readouterr().out)
+        return next_wave(*arguments)
+
+    with mock.patch.object(url_filter, "_next_wave", explained):
+        links = summary_frame(session, [("a", "b")], "src string, dst string")
+        host_reputation(links, summary_frame(session, [("a", ALLOW)], SEEDS))
+    above_the_graph = re.findall(r"(.*)\n.*Filter .*\n.*InMemoryTableScan", plans[-1])
+    assert len(above_the_graph) == 2 and not re.search("Exchange|Sort", "".join(above_the_graph))

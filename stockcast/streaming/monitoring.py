@@ -19,7 +19,7 @@ def live_failure_rates(run_log: DataFrame, folder: str) -> LiveTable:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             days = log.days_of(batch)
-            log.add_unseen(batch, batch_id, key=batch.columns, days=days)
+            log.add_unseen(batch, batch_id, key=batch.columns)
         rates.upsert(failure_rates(log.read_days(days)), ["log_date", "job_name"], batch_id)
 
     return LiveTable(ended_runs(run_log), on_batch, folder, rates, RATE_COLUMNS)

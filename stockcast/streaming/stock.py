@@ -41,8 +41,7 @@ def live_alerts(counts: DataFrame, folder: str, demand: DataFrame, cfg: Settings
             .where("is_oos")
             .transform(reorder_qty, cfg)
         )
-        with cached(alerts.select(ALERT_COLUMNS)) as raised:
-            log.add_unseen(raised, batch_id, key=["reading_id"])
+        log.add_unseen(alerts.select(ALERT_COLUMNS), batch_id, key=["reading_id"])
 
     return LiveTable(usable_readings(counts), on_batch, folder, log, ALERT_COLUMNS)
 

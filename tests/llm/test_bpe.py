@@ -1,5 +1,6 @@
 """Encoding and decoding agree with the tokenizers library, token for token."""
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -62,6 +63,16 @@ def test_odd_rows(spark, vocabulary, tokenizer):
     assert_same_rows(bpe.decode(bpe.encode(docs, vocabulary), vocabulary), rows)
 
 
+def test_checksums_of_the_sample(spark, small_dir, tokenizer):
+    def audit(doc_id, text):
+        (ids,) = library_ids(tokenizer, [text])
+        written = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        return doc_id, len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in written)
+
+    docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    assert_same_rows(queries.token_round_trip(spark, small_dir), [audit(*doc) for doc in docs])
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -97,6 +97,11 @@ def test_plan_does_not_depend_on_partitioning(spark, mix, rows):
     assert_same_rows(small_mix(documents(other, rows[::-1])).usage(), mix.usage())
 
 
+def test_standard_mix_of_the_sample(spark, small_dir):
+    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text", "source").collect()
+    assert_meets_targets(queries.source_mix(spark, small_dir).collect(), rows)
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mix = queries.standard_mix(docs)

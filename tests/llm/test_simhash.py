@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from stockcast.llm import queries
 from stockcast.llm.components import connected_components
 from stockcast.llm.covering import flips_by_syndrome, hamming_links
 from stockcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -91,3 +92,11 @@ def test_groups_and_survivors_match_brute_force(spark):
     kept = drop_near_duplicates(docs).collect()
     assert_same_rows([(row.doc_id,) for row in kept], [(doc_id,) for doc_id in smallest.values()])
     assert set(kept) <= set(docs.collect())
+
+
+def test_groups_of_the_sample(spark, small_dir):
+    prints = {row.doc_id: fingerprint(row.text) for row in queries.read_table(spark, small_dir, "documents").collect()}
+    groups = groups_of(pair for pair in combinations(prints, 2) if close_pairs(map(prints.get, pair), 4))
+    expected = [(doc_id, f"{prints[doc_id] % 2**64:016x}", min(groups.get(doc_id, [doc_id]))) for doc_id in prints]
+    assert groups
+    assert_same_rows(queries.near_duplicates(spark, small_dir), expected)

@@ -32,6 +32,11 @@ def open_batch(spark: SparkSession, checkpoint: str) -> int | None:
     return max((int(name) for name in unfinished if name.isdigit()), default=None)
 
 
+def _has_running_job(spark: SparkSession, query: StreamingQuery) -> bool:
+    jobs = spark.sparkContext.statusTracker()
+    return not set(jobs.getActiveJobsIds()).isdisjoint(jobs.getJobIdsForGroup(query.runId))
+
+
 def stop_inside_batch(
     spark: SparkSession, resume: Callable[[], StreamingQuery], checkpoint: str, after_batches: int = 1
 ) -> bool:
@@ -44,7 +49,8 @@ def stop_inside_batch(
     for batch in count(after_batches):
         query = resume()
         try:
-            while not files.exists(f"{checkpoint}/offsets/{batch}"):
+            # A stop that comes while the batch's offsets are being logged lets that batch finish.
+            while not (files.exists(f"{checkpoint}/offsets/{batch}") and _has_running_job(spark, query)):
                 if query.awaitTermination(POLL_SECONDS):
                     return False
         finally:

@@ -10,6 +10,9 @@ their backoff counts instead:
 
 A bigram counts once per text and a word up to four times, so that no text makes a case by repeating itself.
 A long text is as toxic as its worst passage: over its whole length, a burst of abuse would average out.
+
+The models are estimated as a table that grows with the corpus. A small one is sent to the tasks, and a large one
+meets the texts in joins; the scores are the same.
 """
 
 import logging
@@ -25,9 +28,9 @@ from pyspark.sql import functions as F
 from stockcast.functions.series import once
 from stockcast.llm.arrays import bounded, find, flat, owners, positions, scramble, starts_of
 from stockcast.llm.columns import words
-from stockcast.llm.frames import in_small_batches, stored_result
+from stockcast.llm.frames import in_small_batches, lookup, stored_result
 from stockcast.llm.supervision import Sigmoid, fit_sigmoid, labelled_texts
-from stockcast.sources.scratch import tidying_up
+from stockcast.sources.scratch import materialize, new_folder, tidying_up
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +49,8 @@ PRIOR_WORDS = 100
 POOLING = np.array([0.1, 0.9])
 # Log ratios are summed as multiples of this, which is exact whatever else is in the batch.
 RESOLUTION = 2.0**-30
+# Models of up to this many words and bigrams, at 40 bytes each at most, are collected and sent to the tasks.
+MAX_IN_MEMORY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,51 @@ class ClassModels:
         ordinary, toxic = self.probabilities(histories[new], tokens[new]).T
         return _worst_passages(np.log(toxic / ordinary), np.bincount(owner[new], minlength=len(lengths)))
 
+    def with_ratios(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` of ``docs`` beside its text's log ``ratio``, without a shuffle."""
+
+        @F.arrow_udf("double")
+        def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(self.log_ratios(texts)) for texts in bounded(batches))
+
+        return in_small_batches(docs).select(F.struct("*").alias("row"), log_ratio(token_ids("text")).alias("ratio"))
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The two models as a stored table of any size, whose arrays have an element per class.
+
+    ``entries`` gives each ``expression`` its ``chance``: a word's in the lower order, a bigram's after the discount.
+    A word also has its ``backoff`` weight as a history. ``unseen`` is the lower order of all other words.
+    """
+
+    entries: DataFrame
+    unseen: np.ndarray
+    blend: np.ndarray
+
+    def load(self) -> ClassModels:
+        """Collect the table. The caller checks its size."""
+        entries = self.entries.toArrow().sort_by("expression")
+        expressions = entries["expression"].to_numpy()
+        is_word = expressions >> 32 == NO_HISTORY
+
+        def table(name: str, wanted: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+            return np.vstack([flat(entries[name].filter(wanted).combine_chunks())[0].reshape(-1, 2), otherwise])
+
+        return ClassModels(
+            vocabulary=expressions[is_word],
+            lower_order=table("chance", is_word, self.unseen),
+            backoff=table("backoff", is_word, np.ones(2)),
+            bigrams=expressions[~is_word],
+            discounted=table("chance", ~is_word, np.zeros(2)),
+            blend=self.blend,
+        )
+
+    def with_ratios(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` of ``docs`` beside its text's log ``ratio``, by joins that spread frequent words."""
+        rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")))
+        return rows.join(_text_ratios(rows, self), "row_no", "left").drop("row_no").fillna(0.0, "ratio")
+
 
 def _worst_passages(ratios: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each text's largest normalised sum of ``PASSAGE_WORDS`` consecutive ratios, or of all if it has fewer."""
@@ -98,7 +148,7 @@ def _worst_passages(ratios: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """The two language models, and the calibration of their length-normalised log-likelihood ratio."""
 
-    classes: ClassModels
+    classes: ClassModels | StoredModels
     calibration: Sigmoid
 
 
@@ -115,18 +165,26 @@ def _last_word() -> Column:
     return F.col("expression").bitwiseAND(WORD_BITS)
 
 
+def _is_word() -> Column:
+    return _history() == NO_HISTORY
+
+
+def _bigrams(tokens: Column) -> Column:
+    def bigram(token: Column, at: Column) -> Column:
+        return F.shiftleft(F.coalesce(F.get(tokens, at - 1), F.lit(TEXT_START)), 32).bitwiseOR(token)
+
+    return F.transform(tokens, bigram)
+
+
 @stored_result
 def count_expressions(texts: DataFrame) -> DataFrame:
     """How often each word and each bigram (``expression``) counts in the ``ordinary`` and in the ``toxic`` texts."""
 
     def words_and_bigrams(tokens: Column) -> Column:
-        def bigram(token: Column, at: Column) -> Column:
-            return F.shiftleft(F.coalesce(F.get(tokens, at - 1), F.lit(TEXT_START)), 32).bitwiseOR(token)
-
         def word_in_lane(token: Column, at: Column) -> Column:
             return F.shiftleft((at % COUNTS_PER_TEXT).cast("long"), 32).bitwiseOR(token)
 
-        return F.array_union(F.transform(tokens, word_in_lane), F.transform(tokens, bigram))
+        return F.array_union(F.transform(tokens, word_in_lane), _bigrams(tokens))
 
     found = texts.select("label", F.explode(once(token_ids("text"), words_and_bigrams)).alias("expression"))
     expression = F.when(_history() < TEXT_START, _last_word()).otherwise(F.col("expression")).alias("expression")
@@ -142,129 +200,166 @@ def _evidence(own: Column, other: Column, odds: float) -> Column:
     return F.when(own > odds * other, term(own, odds / (1 + odds)) + term(other, 1 / (1 + odds))).otherwise(0.0)
 
 
-def _distinctive(counts: DataFrame, toxic_odds: float, n_texts: int, min_ratio: float, limit: int) -> pa.Table:
-    """The expressions that one class uses over ``min_ratio`` times as often as the other, in sorted order.
+def _distinctive(counts: DataFrame, toxic_odds: float, n_texts: int, min_ratio: float) -> DataFrame:
+    """The expressions that one class uses over ``min_ratio`` times as often as the other.
 
     As in a description-length criterion, each word of an expression must bring ``log(n_texts)`` of evidence.
     """
     ordinary, toxic = map(F.col, CLASSES)
     evidence = _evidence(toxic, ordinary, min_ratio * toxic_odds) + _evidence(ordinary, toxic, min_ratio / toxic_odds)
-    surplus = evidence - F.when(_history() == NO_HISTORY, 1).otherwise(2) * math.log(n_texts)
-    found = counts.where(surplus > 0).orderBy(surplus.desc(), "expression").limit(limit).toArrow()
-    if len(found) == limit:
-        log.warning("the model is full at %d expressions; weaker ones use the shared backoff", limit)
-    return found.sort_by("expression")
+    return counts.where(evidence > F.when(_is_word(), 1).otherwise(2) * math.log(n_texts))
+
 
+def _pooled() -> Column:
+    return F.col("ordinary") + F.col("toxic")
 
-def _by_class(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in CLASSES]).astype(float)
 
+def _share(name: str) -> Column:
+    return F.try_divide(name, _pooled())
 
-def _continuation(name: str) -> Column:
-    return F.col(name) / (F.col("ordinary") + F.col("toxic"))
 
+def _vocabulary(kept: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``word`` of the kept expressions, with its continuation counts and whether it keeps them (``is_own``)."""
+    last_words = kept.select(_last_word().alias("word"), _is_word().alias("is_own"))
+    found = last_words.union(kept.where(~_is_word()).select(_history(), F.lit(False)))
+    continued = pairs.groupBy(_last_word().alias("word")).agg(*(F.sum(_share(name)).alias(name) for name in CLASSES))
+    return found.groupBy("word").agg(F.max("is_own").alias("is_own")).join(continued, "word", "left").fillna(0, CLASSES)
 
-def _sums_by_word(bigrams: DataFrame, word: Column, amounts: list[Column], vocabulary: np.ndarray) -> np.ndarray:
-    """Each class's sum of ``amounts`` for every word of the vocabulary, whose size the model's limit bounds."""
-    wanted = F.broadcast(bigrams.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
-    totals = [F.sum(amount).alias(name) for name, amount in zip(CLASSES, amounts)]
-    found = bigrams.withColumn("word", word).join(wanted, "word").groupBy("word").agg(*totals).toArrow()
-    sums = np.zeros((len(vocabulary), 2))
-    sums[find(vocabulary, found["word"].to_numpy())] = _by_class(found)
-    return sums
 
+def _lower_order(vocabulary: DataFrame, totals: np.ndarray, discount: float) -> tuple[DataFrame, np.ndarray]:
+    """The discounted continuation probabilities (``chance``) of each ``word``, and those of all other words together.
 
-def _lower_order(continuations: np.ndarray, is_own: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
-    """Discounted continuation probabilities. All words without counts of their own form one shared word class."""
+    The words without counts of their own form one shared word class.
+    """
+    is_own = F.col("is_own") & (_pooled() > 0)
+    amounts = [F.when(is_own, amount(name)) for amount in (F.col, _share) for name in CLASSES]
+    sums = vocabulary.agg(*map(F.sum, [*amounts, F.when(~is_own, _pooled())])).first()
+    own, own_shares, borrowed = np.split(np.array([value or 0.0 for value in sums]), [2, 4])
     # One more continuation stands for the words that were never seen.
-    shared = np.maximum(totals - continuations[is_own].sum(axis=0), 0) + totals / totals.sum()
-    counts = np.vstack([continuations[is_own], shared])
-    pooled = counts.sum(axis=1, keepdims=True)
-    freed = discount * counts / pooled
-    chances = (counts - freed + freed.sum(axis=0) * pooled / pooled.sum()) / counts.sum(axis=0)
-    shares = np.where(is_own, 0.0, continuations.sum(axis=1)) / shared.sum()
-    table = np.outer(np.append(shares, 1 - shares.sum()), chances[-1])
-    table[np.flatnonzero(is_own)] = chances[:-1]
-    return table
+    shared = np.maximum(totals - own, 0) + totals / totals.sum()
+    sizes, freed = (own + shared).tolist(), (discount * (own_shares + shared / shared.sum())).tolist()
+
+    def smoothed(count: Column | float, pooled: Column | float, at: int) -> Column | float:
+        return (count - discount * count / pooled + freed[at] * pooled / sum(sizes)) / sizes[at]
+
+    per_continuation = [float(smoothed(count, shared.sum(), at) / shared.sum()) for at, count in enumerate(shared)]
+    chances = [
+        F.when(is_own, smoothed(F.col(name), _pooled(), at)).otherwise(_pooled() * per_continuation[at])
+        for at, name in enumerate(CLASSES)
+    ]
+    return vocabulary.select("word", F.array(*chances).alias("chance")), (shared.sum() - borrowed) * per_continuation
+
+
+def _discounted(kept: DataFrame, pairs: DataFrame, discount: float) -> DataFrame:
+    """Each kept bigram's ``chance`` after its history: its discounted count over all that follows the history."""
+    followers = pairs.groupBy(_history().alias("history")).agg(F.array(*map(F.sum, CLASSES)).alias("followers"))
+    chances = [
+        F.greatest(F.col(name) - discount, F.lit(0.0)) / F.greatest(F.col("followers")[at], F.lit(1))
+        for at, name in enumerate(CLASSES)
+    ]
+    bigrams = lookup(kept.where(~_is_word()).withColumn("history", _history()), followers, ["history"], ["expression"])
+    return bigrams.select("expression", F.array(*chances).alias("chance"))
+
+
+def _element(array: str, at: int, otherwise: float) -> Column:
+    return F.coalesce(F.col(array)[at], F.lit(float(otherwise)))
+
+
+def _entries(lower_order: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Words and bigrams in one table. What a history's bigrams leave over is its backoff weight."""
+    spent = bigrams.groupBy(_history().alias("word"))
+    spent = spent.agg(F.array(*(F.sum(F.col("chance")[at]) for at in (0, 1))).alias("spent"))
+    backoff = F.array(*(1 - _element("spent", at, 0) for at in (0, 1))).alias("backoff")
+    singles = lower_order.join(spent, "word", "left").select(F.col("word").alias("expression"), "chance", backoff)
+    return singles.unionByName(bigrams, allowMissingColumns=True)
 
 
 def estimate_class_models(
-    counts: DataFrame, discount: float = 0.75, min_ratio: float = 2.0, max_size: int = 200_000
-) -> ClassModels:
-    """Estimate both models from the result of ``count_expressions``.
+    counts: DataFrame, path: str, discount: float = 0.75, min_ratio: float = 2.0, max_in_memory: int = MAX_IN_MEMORY
+) -> ClassModels | StoredModels:
+    """Estimate both models from the result of ``count_expressions``, and store them in the new folder ``path``.
 
-    At most ``max_size`` expressions keep counts of their own, which bounds what is collected and sent to tasks.
+    They are loaded if they have at most ``max_in_memory`` entries, which has no effect on any score.
     If a class has no words at all, the two models are the same.
     """
-    pairs = counts.where(_history() != NO_HISTORY)
-    n_texts, n_ordinary, n_toxic, *all_continuations = pairs.agg(
-        F.sum(F.when(_history() == TEXT_START, F.col("ordinary") + F.col("toxic"))),
+    pairs = counts.where(~_is_word())
+    n_texts, n_ordinary, n_toxic, *continuations = pairs.agg(
+        F.sum(F.when(_history() == TEXT_START, _pooled())),
         *map(F.sum, CLASSES),
-        *(F.sum(_continuation(name)) for name in CLASSES),
+        *(F.sum(_share(name)) for name in CLASSES),
     ).first()
     if not (n_ordinary and n_toxic):
         log.warning("a class has no labelled words, so the texts cannot be told apart")
         nothing = np.empty(0, np.int64)
         return ClassModels(nothing, np.ones((1, 2)), np.ones((1, 2)), nothing, np.zeros((1, 2)), np.eye(2))
 
-    kept = _distinctive(counts, n_toxic / n_ordinary, n_texts, min_ratio, max_size)
-    expressions = kept["expression"].to_numpy()
-    is_bigram = expressions >> 32 != NO_HISTORY
-    histories = expressions[is_bigram] >> 32 & WORD_BITS
-    vocabulary = np.union1d(histories, expressions & WORD_BITS)
-    continuations = _sums_by_word(pairs, _last_word(), list(map(_continuation, CLASSES)), vocabulary)
-    followers = _sums_by_word(pairs, _history(), list(map(F.col, CLASSES)), vocabulary)
-
-    history_rows = find(vocabulary, histories)
-    discounted = np.maximum(_by_class(kept)[is_bigram] - discount, 0) / np.maximum(followers[history_rows], 1)
-    backoff = np.ones((len(vocabulary) + 1, 2))
-    np.subtract.at(backoff, history_rows, discounted)
-    is_own = np.isin(vocabulary, expressions[~is_bigram])
+    kept = materialize(_distinctive(counts, n_toxic / n_ordinary, n_texts, min_ratio))
+    lower_order, unseen = _lower_order(materialize(_vocabulary(kept, pairs)), np.array(continuations), discount)
+    entries = _entries(lower_order, materialize(_discounted(kept, pairs, discount)))
+    entries.write.parquet(path)
     class_shares = np.array([[n_ordinary], [n_toxic]]) / (n_ordinary + n_toxic)
-    return ClassModels(
-        vocabulary=vocabulary,
-        lower_order=_lower_order(continuations, is_own, np.array(all_continuations), discount),
-        backoff=backoff,
-        bigrams=expressions[is_bigram],
-        discounted=np.vstack([discounted, np.zeros(2)]),
-        blend=np.diag(1 - POOLING) + POOLING * class_shares,
+    blend = np.diag(1 - POOLING) + POOLING * class_shares
+    models = StoredModels(counts.sparkSession.read.schema(entries.schema).parquet(path), unseen, blend)
+    return models.load() if models.entries.count() <= max_in_memory else models
+
+
+@stored_result
+def _bigram_ratios(bigrams: DataFrame, models: StoredModels) -> DataFrame:
+    """The toxic minus ordinary log-likelihood (``ratio``) of each distinct ``expression`` of ``bigrams``."""
+    own = models.entries.where(~_is_word()).selectExpr("expression", "chance AS own")
+    histories = models.entries.where(_is_word()).selectExpr("expression AS history", "backoff")
+    last_words = models.entries.where(_is_word()).selectExpr("expression AS word", "chance")
+    found = bigrams.join(own, "expression", "left").withColumns({"history": _history(), "word": _last_word()})
+    found = lookup(materialize(found), histories, ["history"], ["word"], "left")
+    found = lookup(materialize(found), last_words, ["word"], ["history"], "left")
+    first, second = (
+        _element("own", at, 0) + _element("backoff", at, 1) * _element("chance", at, unseen)
+        for at, unseen in enumerate(models.unseen)
     )
+    ordinary, toxic = (first * of_first + second * of_second for of_first, of_second in models.blend.T.tolist())
+    return found.select("expression", F.log(toxic / ordinary).alias("ratio"))
 
 
-def _log_ratio(classes: ClassModels) -> Column:
+@stored_result
+def _text_ratios(rows: DataFrame, models: StoredModels) -> DataFrame:
+    """The ``ratio`` of the worst passage for each ``row_no`` whose text has words."""
+
     @F.arrow_udf("double")
-    def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(classes.log_ratios(texts)) for texts in bounded(batches))
+    def worst_passage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(_worst_passages(*flat(ratios))) for ratios in bounded(batches))
 
-    return log_ratio(token_ids("text"))
+    first_uses = F.array_distinct(once(token_ids("row.text"), _bigrams))
+    uses = materialize(rows.select("row_no", F.posexplode(first_uses).alias("at", "expression")))
+    rated = lookup(uses, _bigram_ratios(uses.select("expression").distinct(), models), ["expression"], ["row_no"])
+    texts = rated.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("at", "ratio"))).alias("in_order"))
+    return texts.select("row_no", worst_passage("in_order.ratio").alias("ratio"))
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, **smoothing) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
     """Learn from all texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or ordinary (0).
 
-    ``smoothing`` goes to ``estimate_class_models``. The calibration sees every labelled text through a histogram of
+    ``options`` go to ``estimate_class_models``. The calibration sees every labelled text through a histogram of
     the ratios. One empty ordinary text is always added to it, so that without labels nothing is called toxic.
     """
+    path = f"{new_folder(docs.sparkSession, 'model')}/entries"
     with tidying_up(docs.sparkSession):
         texts = labelled_texts(docs, labels)
-        classes = estimate_class_models(count_expressions(texts), **smoothing)
-        ratios = texts.select(F.round(_log_ratio(classes), 3).alias("ratio"), "label")
+        classes = estimate_class_models(count_expressions(texts), path, **options)
+        ratios = classes.with_ratios(texts).select(F.round("ratio", 3).alias("ratio"), "row.label")
         histogram = sorted(ratios.groupBy("ratio", "label").count().collect())
     return ToxicityModel(classes, fit_sigmoid(*np.array([(0.0, 0, 1), *histogram]).T))
 
 
-def _score(model: ToxicityModel) -> Column:
-    return model.calibration.column(_log_ratio(model.classes))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a row's whole ``text`` is toxic, replacing a column of that name.
 
-    A null or wordless text is equally likely under both models. No shuffle is needed.
+    A null or wordless text is equally likely under both models, and repeated rows are each scored. A model that
+    fits in memory needs no shuffle.
     """
-    return in_small_batches(docs).withColumn("score", _score(model))
+    score = model.calibration.column(F.col("ratio"))
+    return model.classes.with_ratios(docs.drop("score")).select("row.*", score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with their columns unchanged."""
-    return in_small_batches(docs).where(_score(model) < threshold)
+    return model.classes.with_ratios(docs).where(model.calibration.column(F.col("ratio")) < threshold).select("row.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockcast.llm import quality, queries, supervision, toxicity
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, dying_once
 
 CLASSIFIERS = [
     (quality.fit_quality_model, quality.score_quality),
@@ -17,13 +17,17 @@ CLASSIFIERS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def insults(spark):
+def fit_insults(spark, **options):
     """A model of made-up texts in which "grok" is toxic, and "go" and "away" are so only side by side."""
     endings = ["grok", "go away", "away go", "go on", "far away", "so go", "away we"]
     rows = [(doc_id, f"{prose(doc_id, 30, 50)} {endings[doc_id % 7]} {prose(-doc_id, 3, 50)}") for doc_id in range(700)]
     marks = labels(spark, [(doc_id, int(doc_id % 7 < 2)) for doc_id, _ in rows])
-    return toxicity.fit_toxicity_model(documents(spark, rows), marks)
+    return toxicity.fit_toxicity_model(documents(spark, rows), marks, **options)
+
+
+@pytest.fixture(scope="module")
+def insults(spark):
+    return fit_insults(spark)
 
 
 def test_each_class_model_is_a_distribution_after_every_history(insults):
@@ -50,6 +54,27 @@ def test_burst_of_abuse_is_found_anywhere_in_a_long_text(spark, insults):
     assert [row.doc_id for row in toxicity.drop_toxic(documents(spark, enumerate(texts)), insults).collect()] == [3]
 
 
+def test_model_that_is_too_large_to_load_gives_the_same_scores(spark, insults):
+    stored = fit_insults(spark, max_in_memory=1)
+    assert stored.classes.entries.count() == len(insults.classes.vocabulary) + len(insults.classes.bigrams)
+    texts = ["please GO AWAY now", "please away go now", f"{prose(1, 900, 50)} grok w1 grok w1 {prose(2, 900)}"]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts, 20), *odd_rows()]))
+    joined, loaded = (
+        toxicity.score_toxicity(dying_once(docs), model).orderBy("doc_id", "text").collect()
+        for model in (stored, insults)
+    )
+    assert [row[:-1] for row in joined] == [row[:-1] for row in loaded]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in loaded], rel=1e-6)
+    nothing = toxicity.drop_toxic(docs.limit(0), stored)
+    assert nothing.dtypes == docs.dtypes and nothing.isEmpty()
+
+
+def test_classes_that_no_expression_tells_apart_give_every_text_the_same_score(spark):
+    docs = documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
+    model = toxicity.fit_toxicity_model(docs, labels(spark, [(1, 0), (2, 1)]))
+    assert len({row.score for row in toxicity.score_toxicity(docs, model).collect()}) == 1
+
+
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     rng = np.random.default_rng(0)
     present, scale = rng.random((80, 12)) < 0.4, rng.normal(size=12)

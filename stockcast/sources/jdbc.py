@@ -56,7 +56,7 @@ class ServingTable:
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of its key."""
-        cuts = ["'" + code.replace("'", "''") + "'" for code in self._key_cuts()]
+        cuts = self._key_cuts()
         lower = ["1 = 1", *(f"stock_code >= {cut}" for cut in cuts)]
         upper = [*(f"stock_code < {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{start} AND {end}" for start, end in zip(lower, upper)]
@@ -64,16 +64,21 @@ class ServingTable:
         return rows.toDF(*(name.lower() for name in rows.columns)).select(KPI_COLUMNS)
 
     def _key_cuts(self) -> list[str]:
-        """Codes that cut the table into even ranges, taken from the database so that its collation holds."""
+        """Quoted codes that cut the table into even ranges, taken from the database so that its collation holds.
+
+        Each search starts at the cut before it, so together they walk the key's index once.
+        """
         with self._connect() as connection:
             statement = connection.createStatement()
             n_rows = int(_single_value(statement, f"SELECT COUNT(*) FROM {self.name}"))
             step = max(self.rows_per_read, math.ceil(n_rows / self.max_connections))
-            in_order = f"SELECT stock_code FROM {self.name} ORDER BY stock_code"
-            return [
-                _single_value(statement, f"{in_order} OFFSET {skipped} ROWS FETCH NEXT 1 ROWS ONLY")
-                for skipped in range(step, n_rows, step)
-            ]
+            cuts: list[str] = []
+            for _ in range(step, n_rows, step):
+                remaining = f"stock_code >= {cuts[-1]}" if cuts else "1 = 1"
+                in_order = f"SELECT stock_code FROM {self.name} WHERE {remaining} ORDER BY stock_code"
+                code = _single_value(statement, f"{in_order} OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY")
+                cuts.append("'" + code.replace("'", "''") + "'")
+            return cuts
 
     def _column_types(self) -> dict[str, str]:
         text, boolean = ("NVARCHAR", "BIT") if self.url.startswith("jdbc:sqlserver:") else ("VARCHAR", "BOOLEAN")

@@ -1,14 +1,18 @@
 """DataFrame steps that several corpus operators share: joins that split hot keys, and stored results."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.columns import document_key
 from stockcast.session import preferring
-from stockcast.sources.scratch import new_folder, tidying_up
+from stockcast.sources.files import FileSystem
+from stockcast.sources.scratch import discard, new_folder, tidying_up
+
+Step = Callable[[DataFrame], DataFrame]
 
 ARROW_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,6 +33,14 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _stored_at(path: str, step: Step, rows: DataFrame) -> DataFrame:
+    spark = in_small_batches(rows).sparkSession
+    with preferring(spark, {SHUFFLE_CLEANUP_OPTION: "true"}), tidying_up(spark):
+        result = step(rows)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step so that its result is written to the shared scratch folder, where no lost executor hurts it.
 
@@ -37,16 +49,54 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        spark = in_small_batches(rows).sparkSession
-        path = f"{new_folder(spark, 'result')}/rows"
-        with preferring(spark, {SHUFFLE_CLEANUP_OPTION: "true"}), tidying_up(spark):
-            result = step(rows, *args, **options)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+        path = f"{new_folder(rows.sparkSession, 'result')}/rows"
+        return _stored_at(path, lambda given: step(given, *args, **options), rows)
 
     return run
 
 
+class Relay:
+    """Hands ``rows`` from step to step through the shared scratch folder.
+
+    Each result is freed as soon as the next is written, so any number of steps needs room for two.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: str | None = None
+
+    def advance(self, step: Step) -> DataFrame:
+        """Replace ``rows`` by the stored result of ``step``. If the step fails, they stay as they were."""
+        spark = self.rows.sparkSession
+        folder = new_folder(spark, "result")
+        self.rows = _stored_at(f"{folder}/rows", step, self.rows)
+        if self._folder:
+            discard(spark, self._folder)
+        self._folder = folder
+        return self.rows
+
+
+def kept_result(folder: str, step: Step, rows: DataFrame) -> DataFrame:
+    """The result of ``step`` as stored in ``folder``, computed only if no earlier run finished it.
+
+    Every attempt writes to a subfolder of its own, so nothing is ever overwritten or deleted.
+    """
+    files, pointer = FileSystem(rows.sparkSession, folder), f"{folder}/_finished"
+    if finished := files.read_text(pointer):
+        return rows.sparkSession.read.parquet(f"{folder}/{finished}")
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    result = _stored_at(f"{folder}/{attempt}", step, rows)
+    files.write_text(pointer, attempt)
+    return result
+
+
+def files_checksum(*tables: DataFrame) -> str:
+    """A checksum of the paths, sizes and times of the files that hold the tables' rows. No column is read."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+    stamps = reduce(lambda earlier, more: earlier.union(more), (table.select(stamp) for table in tables))
+    return f"{(stamps.distinct().agg(F.bit_xor('stamp')).first()[0] or 0) % 2**64:016x}"
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows))))
 

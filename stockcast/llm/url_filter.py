@@ -6,14 +6,13 @@ to, not for who links to it.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.columns import ascii_lower, constant, or_empty
-from stockcast.llm.frames import lookup, shuffle_partitions, stored_result, with_group_size
+from stockcast.llm.frames import Relay, lookup, shuffle_partitions, stored_result, with_group_size
 from stockcast.session import cached
 from stockcast.sources.scratch import materialize
 
@@ -76,14 +75,17 @@ def _ready_to_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
 
 
-def _next_wave(wave: DataFrame, lanes: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
-    pushed = wave.join(lanes, NODE).join(arcs, [*NODE, "lane"])
-    arriving = F.sum(damping * F.col("mass") / F.col("group_size")).alias("mass")
-    return pushed.groupBy("verdict", F.col("next").alias("host")).agg(arriving)
+def _next_wave(nodes: DataFrame, lanes: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+    """Push each node's ``mass`` one step on. What arrives is a node's new mass, and adds to its ``total``."""
+    share = damping * F.col("mass") / F.col("group_size")
+    pushed = nodes.where("mass > 0").join(lanes, NODE).join(arcs, [*NODE, "lane"])
+    arriving = pushed.select("verdict", F.col("next").alias("host"), share.alias("mass"), share.alias("total"))
+    by_node = arriving.unionByName(nodes.withColumn("mass", F.lit(0.0))).groupBy(NODE)
+    return by_node.agg(F.sum("mass").alias("mass"), F.sum("total").alias("total"))
 
 
-def _masses(wave: DataFrame) -> dict[str, float]:
-    return dict(wave.groupBy("verdict").sum("mass").collect())
+def _masses(nodes: DataFrame) -> dict[str, float]:
+    return dict(nodes.groupBy("verdict").sum("mass").collect())
 
 
 @stored_result
@@ -95,28 +97,27 @@ def host_reputation(
     Both scores are personalised PageRank, scaled so that each seed starts with 1 however many seeds there are.
     Each step pushes on only the mass that arrived in the step before, until less than ``tolerance`` of the seeds'
     mass is under way. A hub's links are split into lanes of about ``links_per_lane``, which tasks serve apart.
+    Only the newest step's scores stay stored, so the scratch space does not grow with the number of steps.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
     starts = seeds.select(NODE).where(F.col("verdict").isin(ALLOW, BLOCK)).dropna().distinct()
-    waves = [materialize(starts.withColumn("mass", F.lit(1.0)))]
-    under_way = seed_mass = _masses(waves[0])
+    scores = Relay(materialize(starts.withColumns({"mass": F.lit(1.0), "total": F.lit(1.0)})))
+    under_way = seed_mass = _masses(scores.rows)
 
-    # The graph is partitioned once, so a step shuffles only the wave. Lost blocks come back from the stored arcs.
+    # The graph is partitioned once, so a step shuffles only scores. Lost blocks come back from the stored arcs.
     stored = materialize(_arcs(links, links_per_lane))
     with (
         cached(_ready_to_join(stored.select(*NODE, "lane").distinct(), NODE)) as lanes,
         cached(_ready_to_join(stored, [*NODE, "lane"])) as arcs,
     ):
         while any(mass > tolerance * seed_mass[verdict] for verdict, mass in under_way.items()):
-            waves.append(materialize(_next_wave(waves[-1], lanes, arcs, damping)))
-            under_way = _masses(waves[-1])
+            under_way = _masses(scores.advance(lambda nodes: _next_wave(nodes, lanes, arcs, damping)))
 
     def total(verdict: str) -> Column:
-        return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("total")).otherwise(0.0))
 
-    reached = reduce(lambda earlier, wave: earlier.unionByName(wave), waves)
-    return reached.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    return scores.rows.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
 def _seeds_from_rules(urls: DataFrame) -> DataFrame:
@@ -129,6 +130,26 @@ def _seeds_from_rules(urls: DataFrame) -> DataFrame:
     return urls.where("host != ''").groupBy("host").agg(majority.alias("verdict"))
 
 
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def listed_hosts(hosts: DataFrame, listing: DataFrame) -> DataFrame:
+    """``host`` and ``verdict`` of each of ``hosts`` that ``listing`` (``host``, ``verdict``) names or lies above.
+
+    The longest entry wins, and then blocking. Entries match in any case of A to Z, and those with a null or another
+    verdict are ignored. The listing may be of any length: hosts meet it in a join on their parent domains.
+    """
+    entries = listing.where(F.col("verdict").isin(ALLOW, BLOCK)).where("host != ''")
+    entries = materialize(entries.groupBy(ascii_lower("host").alias("domain")).agg(F.max("verdict").alias("verdict")))
+    most_labels = entries.agg(F.max(_n_labels("domain"))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(most_labels)))
+    domain = F.call_function("substring_index", "host", F.lit("."), -F.col("depth"))
+    parents = hosts.select("host").distinct().withColumn("depth", F.explode(depths)).withColumn("domain", domain)
+    matches = lookup(materialize(parents), entries, ["domain"], ["host"])
+    return matches.groupBy("host").agg(F.max_by("verdict", "depth").alias("verdict"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
@@ -141,18 +162,19 @@ def judge_urls(
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``. A fitting rule
     decides. Otherwise a URL is blocked if its host's distrust exceeds its trust by more than ``threshold``.
-    The seeds are the hosts that the rules mostly allow or block, and those in ``seeds`` (``host``, ``verdict``),
-    which is where long lists belong: every URL is tried against every rule.
+    The seeds are the hosts that the rules mostly allow or block, and those in ``seeds`` (``host``, ``verdict``)
+    with their subdomains. Long lists belong there, since every URL is tried against every rule.
 
     A null or schemeless URL has an empty host and path and is allowed, a null ``html`` has no links, repeated
     rows are each judged, and other columns are ignored.
     """
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     urls = materialize(parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)))
-    known = _seeds_from_rules(urls)
+    links, known = host_links(pages), _seeds_from_rules(urls)
     if seeds is not None:
-        known = known.unionByName(seeds.select("host", "verdict"))
-    reputation = host_reputation(host_links(pages), known, damping, tolerance)
+        links = materialize(links)
+        known = known.unionByName(listed_hosts(urls.select("host").union(links.select("dst")), seeds))
+    reputation = host_reputation(links, known, damping, tolerance)
     by_graph = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     return (
         lookup(urls, reputation, ["host"], ["page_id", "path"], "left")

@@ -9,7 +9,7 @@ import pytest
 
 from stockcast.llm import url_filter
 from stockcast.llm.queries import URL_RULES
-from stockcast.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_reputation, judge_urls
+from stockcast.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_reputation, judge_urls, listed_hosts
 from stockcast.session import summary_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, column
@@ -57,6 +57,22 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     assert {host for host, verdict in verdicts.items() if verdict == BLOCK} == {"spam.test", "farm.test", "feeder.test"}
 
 
+def test_listing_covers_subdomains_and_its_longest_entry_wins(spark):
+    listing = [("Spam.test", BLOCK), ("ok.spam.test", ALLOW), ("both.test", ALLOW), *[("both.test", BLOCK)] * 2]
+    listing += [(None, BLOCK), ("", BLOCK), ("test", None), ("test", "maybe")]
+    verdicts = {"spam.test": BLOCK, "a.b.c.spam.test": BLOCK, "x.ok.spam.test": ALLOW, "both.test": BLOCK}
+    names = [*verdicts, "spam.test", "nospam.test", "spam.test.example", "." * 50_000, "", None]
+    hosts = with_clashing_columns(summary_frame(spark, [(name,) for name in names], "host string"))
+    assert_same_rows(listed_hosts(hosts, summary_frame(spark, listing, SEEDS)), list(verdicts.items()))
+    assert listed_hosts(hosts, summary_frame(spark, [], SEEDS)).isEmpty()
+
+
+def test_distrust_starts_at_a_listed_subdomain_that_has_no_page(spark):
+    rows = [(1, "https://farm.test/", '<a href="https://www.spam.test/">'), (2, "https://stranger.test/", None)]
+    judged = judge_urls(pages(spark, rows), [], summary_frame(spark, [("spam.test", BLOCK)], SEEDS))
+    assert column(judged, "verdict", by="page_id") == {1: BLOCK, 2: ALLOW}
+
+
 def test_scores_solve_the_pagerank_equations_with_a_hub_split_into_lanes(spark):
     rng, n, damping = random.Random(2), 30, 0.3
     links = {tuple(rng.sample(range(n), 2)) for _ in range(50)} | {(0, other) for other in range(1, n)}

@@ -6,11 +6,12 @@ the columns that they were given, extra ones included, and an empty table passes
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.llm import bpe, queries, simhash, substrings, toxicity
-from stockcast.llm.frames import stored_result
+from stockcast.llm.frames import Relay, files_checksum, kept_result
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -49,16 +50,27 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-@stored_result
-def _apply(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``sf_dir``'s documents.
 
+    Each result is written as Parquet, read by the next stage, and freed once that stage's own result is stored.
+    """
+    relay = Relay(queries.read_table(spark, sf_dir, "documents"))
+    for _, stage in STAGES:
+        relay.advance(partial(stage, spark, sf_dir=sf_dir))
+    return relay.rows
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``sf_dir``'s documents. Each result is written as Parquet and read by the next stage."""
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip the stages that an earlier run finished.
+
+    If an input file has changed since, all stages run again. After changing a stage or the tokenizer, name a new
+    ``work_dir``. Nothing in it is ever deleted.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _apply(docs, stage, sf_dir)
+    version = files_checksum(docs, queries.read_table(spark, sf_dir, "labels"))
+    for name, stage in STAGES:
+        docs = kept_result(f"{work_dir}/{version}/{name}", partial(stage, spark, sf_dir=sf_dir), docs)
     return docs
 
 
@@ -67,9 +79,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the token ids as Parquet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, so that a run that broke off can resume")
     args = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, args.data_dir).write.parquet(args.output)
+    tokens = run_resumable(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+    tokens.write.parquet(args.output)
 
 
 if __name__ == "__main__":

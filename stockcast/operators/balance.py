@@ -1,5 +1,7 @@
 """Stock balances: from the inventory feed, or imputed from recent sales where there is none."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def usable_readings(counts: DataFrame) -> DataFrame:
     return counts.where(is_usable_reading()).withColumn("stock_code", product_code())
 
 
+def last_count_day(counts: DataFrame) -> date | None:
+    """The last day on which anything was counted, up to the year 9999."""
+    return counts.where(F.year("observation_date").between(1, 9999)).agg(F.max("observation_date")).first()[0]
+
+
 def newest_readings(readings: DataFrame) -> DataFrame:
     """Each product's newest usable reading: by day counted, then time received, then id."""
     newest = readings.groupBy("stock_code").agg(F.max(reading_recency()).alias("newest"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULTS, Settings
 from stockcast.functions.cleaning import has_product, is_paid, line_value, product_code
+from stockcast.functions.dates import Day, as_day
 from stockcast.functions.numeric import settle
 from stockcast.functions.rules import tier_of
 from stockcast.functions.series import mean, median_sales, total
 from stockcast.sources.scratch import materialize
 
 HISTORY_KEY = ["stock_code", "tbl_dt"]
+# How far back from a guess the search for the last sale looks, before it reads all lines.
+LOOK_BACK_DAYS = (7, 90)
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
@@ -69,6 +72,23 @@ def anchor_date(sales: DataFrame) -> date | None:
     return last_sale_day(sales).first().anchor_date
 
 
+def sales_since(lines: DataFrame, day: Day) -> DataFrame:
+    """The ``sale_lines`` from ``day`` on, by a filter that lets the scan skip older partitions or row groups."""
+    time = lines.schema["tbl_dt" if "tbl_dt" in lines.columns else "invoice_date"]
+    return sale_lines(lines.where(F.col(time.name) >= as_day(day).cast(time.dataType)))
+
+
+def anchor_near(lines: DataFrame, guess: date | None) -> date | None:
+    """The ``anchor_date`` of raw lines, for a job that needs nothing else from them.
+
+    The search widens backwards from ``guess`` and has no upper end, so a poor guess only costs time.
+    """
+    for days in LOOK_BACK_DAYS if guess else ():
+        if found := anchor_date(sales_since(lines, F.date_sub(as_day(guess), days))):
+            return found
+    return anchor_date(sale_lines(lines))
+
+
 def trading_days(sales: DataFrame) -> list[date]:
     """The days on which anything sold, oldest first. The calendar bounds their number."""
     return sorted(row.tbl_dt for row in dated(sales).select("tbl_dt").distinct().collect())

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators.balance import balance_snapshot
+from stockcast.operators.balance import balance_snapshot, last_count_day
 from stockcast.operators.history import (
     anchor_date,
+    anchor_near,
     daily_history,
-    sale_lines,
     sales_series,
     stored_history,
     trading_days,
@@ -60,7 +60,8 @@ def series_and_anchor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, da
 
 def balances_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's counted balance on the last day with a sale."""
-    return balance_snapshot(stock_counts(spark, data_dir), anchor_date(sale_lines(invoice_lines(spark, data_dir))))
+    counts = stock_counts(spark, data_dir)
+    return balance_snapshot(counts, anchor_near(invoice_lines(spark, data_dir), last_count_day(counts)))
 
 
 def kpis_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def open_days(
     day, anchor = F.col("day"), max(trading_days, default=None)
     sold = F.coalesce(F.when(F.col("tbl_dt") == day, F.col("daily_sales")), F.lit(0.0))
     return (
-        stock_stretches(history, balances, anchor, cfg)
+        stock_stretches(history, balances, anchor, cfg, rows_per_product=len(trading_days))
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
         .withColumn("tbl_dt", F.date_add(day, "days_on"))
         .where(is_among(F.col("tbl_dt"), trading_days))

@@ -17,6 +17,8 @@ from stockcast.functions.numeric import ratio, settle
 from stockcast.functions.rules import color_of
 from stockcast.operators.history import dated
 from stockcast.operators.ordering import preceding_max
+from stockcast.partitioning import spread
+from stockcast.sources.scratch import materialize
 
 # A loss smaller than this is floating-point noise.
 LEAST_LOSS = 1e-6
@@ -71,29 +73,36 @@ def color_changes(readings: DataFrame, known: DataFrame | None = None, cfg: Sett
     )
 
 
-def stock_timeline(history: DataFrame, balances: DataFrame) -> DataFrame:
-    """One row per product and ``day`` on which it sold or was counted; the other figure is null."""
+def stock_timeline(history: DataFrame, balances: DataFrame, rows_per_product: int = 0) -> DataFrame:
+    """One row per product and ``day`` on which it sold or was counted; the other figure is null.
+
+    Sales and counts are stored and counted first, to size the tasks in which windows by product then run.
+    A caller that will fill in further days gives the ``rows_per_product`` that it may end up with.
+    """
     sales = dated(history).select("stock_code", F.col("tbl_dt").alias("day"), "daily_sales")
     counts = balances.select("stock_code", F.col("observation_date").alias("day"), "current_balance")
+    events = materialize(sales.unionByName(counts, allowMissingColumns=True))
+    n_events, n_products = events.agg(F.count("*"), F.approx_count_distinct("stock_code")).first()
     return (
-        sales.unionByName(counts, allowMissingColumns=True)
-        .repartition("stock_code")
+        spread(events, max(n_events, n_products * rows_per_product), "stock_code")
         .groupBy("stock_code", "day")
         .agg(F.max("daily_sales").alias("daily_sales"), F.max("current_balance").alias("current_balance"))
     )
 
 
-def stock_stretches(history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS) -> DataFrame:
+def stock_stretches(
+    history: DataFrame, balances: DataFrame, anchor: Day, cfg: Settings = DEFAULTS, rows_per_product: int = 0
+) -> DataFrame:
     """The timeline from each product's first sale to the anchor, without spelling out the calendar.
 
     A row stands for the ``n_days`` days up to the next one. It has the last count up to then as
     ``counted_on`` and ``counted_balance``, and ``is_out`` if that was below the floor. All three are
-    null before the first count.
+    null before the first count. ``rows_per_product`` is as in ``stock_timeline``.
     """
     day, after_anchor = F.col("day"), F.date_add(as_day(anchor), 1)
     so_far = Window.partitionBy("stock_code").orderBy(day)
     return (
-        stock_timeline(history, balances)
+        stock_timeline(history, balances, rows_per_product)
         .where(day < after_anchor)
         .withColumns(
             {

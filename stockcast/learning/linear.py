@@ -1,16 +1,18 @@
-"""Linear models fitted with MLlib and applied as plain column expressions."""
+"""Linear models fitted on Spark and applied as plain column expressions."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.session import cached
+from stockcast.sources.scratch import materialize, tidying_up
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 LEAST_RIDGE = 1e-4
 # Coefficients are cut to this many decimals, below which they depend on the order of summation.
 COEFFICIENT_DECIMALS = 6
+# A column is constant if its variance is less than this share of its mean square; the rest is rounding noise.
+LEAST_VARIANCE = 1e-12
 
 # A quantile fit has settled once a pass removes less than this share of the loss.
 LEAST_GAIN = 1e-3
@@ -27,6 +31,10 @@ PASS_LIMIT = 100
 # Residuals nearer to zero than this all weigh alike, so that no single example takes over a pass.
 LEAST_RESIDUAL = 0.05
 RESIDUAL_DECIMALS = 2
+# Examples per stored block: few, because Spark reads thousands of blocks at a time.
+BLOCK_ROWS = 16
+# This many blocks still fit the processor's cache.
+BLOCKS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -42,23 +50,78 @@ class LinearModel:
         return F.expr(" + ".join(terms))
 
 
-def _assembled(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+def _ridge(n_examples: int) -> float:
+    return max(1 / n_examples, LEAST_RIDGE)
 
 
-def _fit(assembled: DataFrame, n_examples: int, features: Sequence[str], **settings: str | float) -> LinearModel:
-    ridge = max(1 / n_examples, LEAST_RIDGE)
-    fitted = GeneralizedLinearRegression(regParam=ridge, maxIter=PASS_LIMIT, **settings).fit(assembled)
-    if fitted.summary.numIterations >= PASS_LIMIT:
-        log.warning("the fit has not settled after %d passes", PASS_LIMIT)
-    weights = (round(float(weight), COEFFICIENT_DECIMALS) for weight in fitted.coefficients)
-    return LinearModel(round(fitted.intercept, COEFFICIENT_DECIMALS), dict(zip(features, weights)))
+def _coefficients(features: Sequence[str], weights: Sequence[float]) -> dict[str, float]:
+    return {name: round(float(weight), COEFFICIENT_DECIMALS) for name, weight in zip(features, weights)}
 
 
 def fit_glm(examples: DataFrame, features: Sequence[str], **settings: str | float) -> LinearModel:
     """Fit the column ``label`` of one or more examples with a generalised linear model of the given family."""
-    with cached(_assembled(examples, features).drop(*features)) as assembled:
-        return _fit(assembled, assembled.count(), features, **settings)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    with cached(assembler.transform(examples).drop(*features)) as assembled:
+        ridge = _ridge(assembled.count())
+        fitted = GeneralizedLinearRegression(regParam=ridge, maxIter=PASS_LIMIT, **settings).fit(assembled)
+        if fitted.summary.numIterations >= PASS_LIMIT:
+            log.warning("the fit has not settled after %d passes", PASS_LIMIT)
+    return LinearModel(round(fitted.intercept, COEFFICIENT_DECIMALS), _coefficients(features, fitted.coefficients))
+
+
+def _packed(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each example's weight, features and label, stored in binary blocks that a task reads as one matrix."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack([column.to_numpy() for column in batch.columns])
+            blocks = [rows[start : start + BLOCK_ROWS].tobytes() for start in range(0, len(rows), BLOCK_ROWS)]
+            yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
+
+    numbers = examples.select(*(F.col(name).cast("double") for name in ("weight", *features, "label")))
+    return materialize(numbers.mapInArrow(pack, "block binary"))
+
+
+def _moments(blocks: DataFrame, features: Sequence[str], model: LinearModel, level: float) -> np.ndarray:
+    """The mean products of 1, the features and the label in pairs. Each task hands on one small matrix.
+
+    The examples are weighted so that their squared residuals under ``model`` stand for the pinball loss.
+    """
+    size = len(features) + 2
+    to_residual = np.array([-model.intercept, *(-model.coefficients.get(name, 0.0) for name in features), 1.0])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            packed = batch["block"].to_numpy(zero_copy_only=False)
+            for start in range(0, len(packed), BLOCKS_AT_ONCE):
+                rows = np.frombuffer(bytearray().join(packed[start : start + BLOCKS_AT_ONCE])).reshape(-1, size)
+                weights = rows[:, 0].copy()
+                rows[:, 0] = 1.0
+                residuals = rows @ to_residual
+                weights *= np.where(residuals > 0, level, 1 - level) / np.maximum(np.abs(residuals), LEAST_RESIDUAL)
+                sums += (rows.T * weights) @ rows
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    cells = blocks.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total").collect()
+    sums = np.array([total for _, total in sorted(cells)]).reshape(size, size)
+    if not np.isfinite(sums).all():
+        raise ValueError("features, labels and weights must be finite")
+    return sums / sums[0, 0]
+
+
+def _least_squares(moments: np.ndarray, features: Sequence[str], ridge: float) -> dict[str, float]:
+    """The slopes that a weighted Gaussian ``fit_glm`` finds, from the ``_moments`` of its examples."""
+    means, products = moments[0, 1:], moments[1:, 1:]
+    covariance = products - np.outer(means, means)
+    varies = np.diag(covariance) > LEAST_VARIANCE * np.diag(products)
+    slopes = np.zeros(len(features))
+    if varies[-1]:
+        scale = np.sqrt(np.diag(covariance)[varies])
+        correlation = covariance[np.ix_(varies, varies)] / np.outer(scale, scale)
+        penalised = correlation[:-1, :-1] + ridge / scale[-1] * np.eye(len(scale) - 1)
+        slopes[varies[:-1]] = np.linalg.solve(penalised, correlation[:-1, -1]) * scale[-1] / scale[:-1]
+    return _coefficients(features, slopes)
 
 
 def _centred(examples: DataFrame, slopes: Mapping[str, float], level: float) -> tuple[LinearModel, float]:
@@ -66,8 +129,10 @@ def _centred(examples: DataFrame, slopes: Mapping[str, float], level: float) ->
 
     Both come from a histogram of the residuals, whose size their log scale bounds.
     """
-    unexplained = F.round(F.col("label") - LinearModel(0.0, slopes).score(), RESIDUAL_DECIMALS)
-    values, weights = np.array(sorted(examples.groupBy(unexplained).sum("weight").collect())).T
+    unexplained, steps = F.col("label") - LinearModel(0.0, slopes).score(), 10**RESIDUAL_DECIMALS
+    # Spark's own rounding takes each value through a decimal, which costs more than the rest of the scan.
+    rounded = F.signum(unexplained) * F.floor(F.abs(unexplained) * steps + 0.5) / steps
+    values, weights = np.array(sorted(examples.groupBy(rounded).sum("weight").collect())).T
     intercept = float(values[np.searchsorted(np.cumsum(weights), level * weights.sum())])
     residuals = values - intercept
     return LinearModel(intercept, slopes), weights @ np.maximum(level * residuals, (level - 1) * residuals)
@@ -84,14 +149,13 @@ def fit_quantile(examples: DataFrame, features: Sequence[str], level: float) ->
     if not n_examples:
         log.warning("there are no examples, so the quantile model predicts 0")
         return LinearModel()
-    assembled = _assembled(examples, features)
     model, loss = _centred(examples, {}, level)
-    for _ in range(PASS_LIMIT):
-        residual = F.col("label") - model.score()
-        pull = F.when(residual > 0, level).otherwise(1 - level) / F.greatest(F.abs(residual), F.lit(LEAST_RESIDUAL))
-        refit = _fit(assembled.withColumn("weight", F.col("weight") * pull), n_examples, features, weightCol="weight")
-        earlier_loss, (model, loss) = loss, _centred(examples, refit.coefficients, level)
-        if loss >= (1 - LEAST_GAIN) * earlier_loss:
-            return model
+    with tidying_up(examples.sparkSession):
+        blocks = _packed(examples, features)
+        for _ in range(PASS_LIMIT):
+            slopes = _least_squares(_moments(blocks, features, model, level), features, _ridge(n_examples))
+            earlier_loss, (model, loss) = loss, _centred(examples, slopes, level)
+            if loss >= (1 - LEAST_GAIN) * earlier_loss:
+                return model
     log.warning("the quantile fit has not settled after %d passes", PASS_LIMIT)
     return model

@@ -19,7 +19,7 @@ from stockcast.queries import learned
 from stockcast.queries.common import history_and_anchor, history_of, stock_counts
 from stockcast.session import summary_frame
 from tests.made_up import ANCHOR
-from tests.support import assert_same_rows, column, database, stated_rows
+from tests.support import assert_same_rows, column, database, outage, stated_rows
 
 MODELS = [
     (learned.learned_demand_forecast, "predicted"),
@@ -64,6 +64,24 @@ def test_quantile_fit_learns_from_few_rows_and_warns_only_if_it_is_cut_short(spa
     assert "quantile fit has not settled" in caplog.text
 
 
+def test_quantile_pass_finds_the_slopes_of_mllib_without_assembling_vectors(spark):
+    features = ["x", "y", "twice_x", "zero"]
+    examples = spark.range(0, 300, numPartitions=3).selectExpr(
+        "sin(id) AS x", "id % 7 AS y", "2 * x AS twice_x", "0D AS zero", "x - y / 3 + cos(id * id) AS label"
+    )
+    examples = examples.withColumn("weight", 1.0 + F.col("y"))
+    residual = F.col("label") - linear._centred(examples, {}, 0.9)[0].score()
+    pull = F.when(residual > 0, 0.9).otherwise(0.1) / F.greatest(F.abs(residual), F.lit(linear.LEAST_RESIDUAL))
+    expected = linear.fit_glm(examples.withColumn("weight", F.col("weight") * pull), features, weightCol="weight")
+    with mock.patch.object(linear, "PASS_LIMIT", 1), outage(linear.VectorAssembler, "transform"):
+        assert linear.fit_quantile(examples, features, 0.9).coefficients == expected.coefficients
+
+
+def test_quantile_fit_of_a_constant_label_has_no_slope(spark):
+    examples = spark.range(0, 3, numPartitions=5).selectExpr("double(id) AS x", "0.7D AS label", "1D AS weight")
+    assert linear.fit_quantile(examples, ["x"], 0.9) == linear.LinearModel(0.7, {"x": 0.0})
+
+
 def test_risk_model_is_fitted_on_the_smallest_sample(spark, small_dir):
     def fit(*arguments, **settings):
         models.append(linear.fit_glm(*arguments, **settings))

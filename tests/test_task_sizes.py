@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast import partitioning
 from stockcast.learning import unconstrained
+from stockcast.learning.stockout_risk import risk_examples
 from tests.made_up import ANCHOR
 
 ROWS_PER_TASK = 500
@@ -42,3 +43,7 @@ def test_tasks_are_sized_for_the_days_that_are_filled_in_between_sales(spark):
     calendar = [ANCHOR - timedelta(days=back) for back in reversed(range(21))]
     days = unconstrained.open_days(*sales_and_counts(spark, 2, every=20), calendar)
     assert_in_small_tasks(unconstrained.demand_examples(days), N_PRODUCTS * 21)
+
+
+def test_risk_features_are_built_in_small_tasks(spark):
+    assert_in_small_tasks(risk_examples(*sales_and_counts(spark, 20)), N_PRODUCTS * 20)

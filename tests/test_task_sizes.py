@@ -1,6 +1,8 @@
 """More rows make more tasks, not larger ones."""
 
+import re
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from stockcast import partitioning
 from stockcast.learning import unconstrained
 from stockcast.learning.stockout_risk import risk_examples
+from stockcast.sources.incremental import EventLog
 from tests.made_up import ANCHOR
+from tests.support import assert_same_rows
 
 ROWS_PER_TASK = 500
 N_PRODUCTS = 600
@@ -47,3 +51,27 @@ def test_tasks_are_sized_for_the_days_that_are_filled_in_between_sales(spark):
 
 def test_risk_features_are_built_in_small_tasks(spark):
     assert_in_small_tasks(risk_examples(*sales_and_counts(spark, 20)), N_PRODUCTS * 20)
+
+
+def test_copies_in_a_stream_are_dropped_in_small_tasks(spark, tmp_path):
+    def lines(start, end):
+        return spark.range(start, end).selectExpr("id", f"TIMESTAMP_NTZ '{ANCHOR}' AS sold_at")
+
+    log = EventLog(spark, f"{tmp_path}/lines", "sold_at")
+    for batch_id, batch in enumerate([lines(0, 10_000).union(lines(0, 50)), lines(9_000, 20_000)]):
+        with mock.patch.object(log, "add_batch", wraps=log.add_batch) as stored:
+            log.add_unseen(batch, batch_id, key=batch.columns)
+        assert_in_small_tasks(stored.call_args.args[0], 10_000)
+    assert_same_rows(log.read().select("id", "sold_at"), lines(0, 20_000))
+
+
+def test_only_a_crowded_key_is_merged_before_the_shuffle_and_all_copies_are_counted(spark, capsys):
+    rows = spark.range(6_000).selectExpr(
+        "if(id < 3000, NULL, string(id % 501)) AS code",
+        "if(id < 3000, if(id % 2 = 0, 0D, -0D), array(0D, -0D, double('NaN'), NULL)[id % 4]) AS price",
+    )
+    merged = partitioning.merge_copies(rows, rows.columns, F.count("*"))
+    merged.explain()
+    steps = re.findall("Exchange|partial_count", capsys.readouterr().out)
+    assert steps == ["partial_count", "Exchange", "Exchange", "partial_count"]
+    assert_same_rows(merged, rows.groupBy(rows.columns).count())

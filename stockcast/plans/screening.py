@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 
 from stockcast.operators.quality import screen_lines
+from stockcast.session import preferring
+
+# More than there are outcomes. A task that may keep fewer files open sorts all its lines by outcome first.
+OPEN_FILES = 8
 
 
 def store_screened(lines: DataFrame, path: str) -> DataFrame:
     """Write all lines to a new table with one folder per outcome, ``kept`` among them, and read it back.
 
-    Kept and dropped lines come from the same single scan, and nothing is shuffled.
+    Kept and dropped lines come from the same single scan, and nothing is shuffled or sorted.
     """
     screened = screen_lines(lines)
-    screened.write.partitionBy("outcome").parquet(path)
+    with preferring(lines.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        screened.write.partitionBy("outcome").parquet(path)
     return lines.sparkSession.read.schema(screened.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockcast import partitioning
 from stockcast.learning import unconstrained
 from stockcast.learning.stockout_risk import risk_examples
+from stockcast.plans.screening import store_screened
 from stockcast.sources.incremental import EventLog
 from tests.made_up import ANCHOR
 from tests.support import assert_same_rows
@@ -75,3 +76,23 @@ def test_only_a_crowded_key_is_merged_before_the_shuffle_and_all_copies_are_coun
     steps = re.findall("Exchange|partial_count", capsys.readouterr().out)
     assert steps == ["partial_count", "Exchange", "Exchange", "partial_count"]
     assert_same_rows(merged, rows.groupBy(rows.columns).count())
+
+
+def test_screened_lines_are_written_without_being_held_for_a_sort(spark, tmp_path):
+    lines = spark.range(0, 600, numPartitions=2).selectExpr(
+        "if(id % 5 = 0, NULL, 'A') AS stock_code",
+        "int(id % 3 - 1) AS quantity",
+        "double(id % 2) AS unit_price",
+        f"TIMESTAMP_NTZ '{ANCHOR}' AS invoice_date",
+    )
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("screening", "screening")
+    try:
+        screened = store_screened(lines, f"{tmp_path}/lines")
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup("screening") for stage in tracker.getJobInfo(job).stageIds]
+    assert [context.statusStore().lastStageAttempt(stage).peakExecutionMemory() for stage in stages] == [0]
+    outcomes = [("kept", 80), ("no_product", 20), ("no_price", 100), ("returned", 200), ("no_quantity", 200)]
+    assert_same_rows(screened.groupBy("outcome").count(), outcomes)

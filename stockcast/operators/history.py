@@ -11,6 +11,7 @@ from stockcast.functions.dates import Day, as_day
 from stockcast.functions.numeric import settle
 from stockcast.functions.rules import tier_of
 from stockcast.functions.series import mean, median_sales, total
+from stockcast.partitioning import spread
 from stockcast.sources.scratch import materialize
 
 HISTORY_KEY = ["stock_code", "tbl_dt"]
@@ -105,15 +106,16 @@ def product_tiers(history: DataFrame, cfg: Settings = DEFAULTS) -> DataFrame:
     return assign_tier(history.groupBy("stock_code").agg(*totals), cfg)
 
 
-def sales_series(history: DataFrame) -> DataFrame:
+def sales_series(history: DataFrame, n_rows: int = 0) -> DataFrame:
     """One row per product, with its history as the array ``series`` (see ``functions.series``).
 
     A series has at most one entry per calendar day, however many lines the product has. After this
     one shuffle, forecasts, backtests and their variants are projections and need no joins.
+    Given the history's ``n_rows``, the tasks in which they run keep their size however large it is.
     """
     entries = F.collect_list(F.struct("daily_sales", "tbl_dt", F.dayofweek("tbl_dt").alias("dow")))
     # Lists do not shrink by being built before the shuffle, so the plain rows are shuffled instead.
-    by_product = history.repartition("stock_code").groupBy("stock_code")
+    by_product = spread(history, n_rows, "stock_code").groupBy("stock_code")
     return by_product.agg(F.sort_array(entries).alias("series"))
 
 

@@ -55,7 +55,7 @@ def history_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def series_and_anchor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
     """Each product's sales series, and the last day with a sale."""
     history, anchor = history_and_anchor(spark, data_dir)
-    return sales_series(history), anchor
+    return sales_series(history, history.count()), anchor
 
 
 def balances_of(spark: SparkSession, data_dir: str) -> DataFrame:

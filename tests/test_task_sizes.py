@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcast import partitioning
-from stockcast.learning import unconstrained
+from stockcast.learning import demand, unconstrained
 from stockcast.learning.stockout_risk import risk_examples
 from stockcast.plans.screening import store_screened
+from stockcast.queries.common import series_and_anchor
 from stockcast.sources.incremental import EventLog
 from tests.made_up import ANCHOR
 from tests.support import assert_same_rows
@@ -96,3 +97,11 @@ def test_screened_lines_are_written_without_being_held_for_a_sort(spark, tmp_pat
     assert [context.statusStore().lastStageAttempt(stage).peakExecutionMemory() for stage in stages] == [0]
     outcomes = [("kept", 80), ("no_product", 20), ("no_price", 100), ("returned", 200), ("no_quantity", 200)]
     assert_same_rows(screened.groupBy("outcome").count(), outcomes)
+
+
+def test_forecast_features_are_built_in_small_tasks(spark, tmp_path):
+    lines = product_days(spark, 20, "invoice_date", "unit_price").withColumns(
+        {"quantity": F.lit(1), "invoice_date": F.col("invoice_date").cast("timestamp_ntz")}
+    )
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    assert_in_small_tasks(demand.demand_examples(*series_and_anchor(spark, str(tmp_path))), N_PRODUCTS * 20)

@@ -7,6 +7,7 @@ from stockcast.functions.cleaning import has_price, has_product, line_outcome, l
 from stockcast.functions.numeric import ratio, settle
 from stockcast.operators.history import HISTORY_KEY, dated, normalize_key, sale_lines, valid_sales
 from stockcast.operators.ordering import preceding_max
+from stockcast.partitioning import merge_copies
 from stockcast.schemas import LINE_FIELDS
 from stockcast.sources.scratch import materialize
 
@@ -54,8 +55,7 @@ def returns_and_repeats_impact(lines: DataFrame) -> DataFrame:
     priced = lines.where((F.col("quantity") != 0) & has_price() & has_product())
     sold, returned = F.greatest(line_value(), F.lit(0.0)), F.greatest(-line_value(), F.lit(0.0))
     return (
-        priced.groupBy(*LINE_FIELDS)
-        .agg(F.count("*").alias("copies"))
+        merge_copies(priced.select(*LINE_FIELDS), list(LINE_FIELDS), F.count("*").alias("copies"))
         .groupBy(product_code().alias("stock_code"))
         .agg(
             settle(F.sum(sold * F.col("copies"))).alias("gross_revenue"),

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from stockcast import partitioning
 from stockcast.learning import demand, unconstrained
 from stockcast.learning.stockout_risk import risk_examples
+from stockcast.operators.quality import returns_and_repeats_impact
 from stockcast.plans.screening import store_screened
 from stockcast.queries.common import series_and_anchor
 from stockcast.sources.incremental import EventLog
+from stockcast.sources.scratch import materialize
 from tests.made_up import ANCHOR
 from tests.support import assert_same_rows
 
@@ -105,3 +107,23 @@ def test_forecast_features_are_built_in_small_tasks(spark, tmp_path):
     )
     lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
     assert_in_small_tasks(demand.demand_examples(*series_and_anchor(spark, str(tmp_path))), N_PRODUCTS * 20)
+
+
+def test_repeated_lines_are_counted_in_small_tasks_and_not_in_the_scan(spark, capsys):
+    lines = spark.range(12_000).selectExpr(
+        "string(id % 10000) AS invoice_no",
+        "'A' AS stock_code",
+        "string(NULL) AS description",
+        "if(id % 10 = 0, -1, 1) AS quantity",
+        f"TIMESTAMP_NTZ '{ANCHOR}' AS invoice_date",
+        "1D AS unit_price",
+        "'K' AS customer_id",
+        "'X' AS country",
+    )
+    impact = returns_and_repeats_impact(materialize(lines))
+    impact.explain()
+    plan = capsys.readouterr().out
+    _, _, first_shuffle = plan.split("Exchange")
+    assert "Aggregate" not in first_shuffle
+    assert 12_000 / int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) <= 2 * ROWS_PER_TASK
+    assert_same_rows(impact, [("A", 10_800.0, 1_800.0, 1_000.0, 8_000.0)])

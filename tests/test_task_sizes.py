@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockcast import partitioning
 from stockcast.learning import demand, unconstrained
 from stockcast.learning.stockout_risk import risk_examples
+from stockcast.operators.inventory import sales_against_stock
 from stockcast.operators.quality import returns_and_repeats_impact
 from stockcast.plans.screening import store_screened
 from stockcast.queries.common import series_and_anchor
@@ -127,3 +128,10 @@ def test_repeated_lines_are_counted_in_small_tasks_and_not_in_the_scan(spark, ca
     assert "Aggregate" not in first_shuffle
     assert 12_000 / int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) <= 2 * ROWS_PER_TASK
     assert_same_rows(impact, [("A", 10_800.0, 1_800.0, 1_000.0, 8_000.0)])
+
+
+def test_sales_meet_counts_in_small_tasks(spark):
+    days = sales_against_stock(*sales_and_counts(spark, 20))
+    assert_in_small_tasks(days, N_PRODUCTS * 19)
+    figures = days.select(F.datediff("tbl_dt", "counted_on"), "sold_since_count", "oversold")
+    assert figures.distinct().collect() == [(1, 10.0, False)]

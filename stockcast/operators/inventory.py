@@ -17,7 +17,7 @@ from stockcast.functions.numeric import ratio, settle
 from stockcast.functions.rules import color_of
 from stockcast.operators.history import dated
 from stockcast.operators.ordering import preceding_max
-from stockcast.partitioning import spread
+from stockcast.partitioning import in_small_tasks, spread
 from stockcast.sources.scratch import materialize
 
 # A loss smaller than this is floating-point noise.
@@ -81,7 +81,9 @@ def stock_timeline(history: DataFrame, balances: DataFrame, rows_per_product: in
     """
     sales = dated(history).select("stock_code", F.col("tbl_dt").alias("day"), "daily_sales")
     counts = balances.select("stock_code", F.col("observation_date").alias("day"), "current_balance")
-    events = materialize(sales.unionByName(counts, allowMissingColumns=True))
+    events = sales.unionByName(counts, allowMissingColumns=True)
+    with in_small_tasks(events):
+        events = materialize(events)
     n_events, n_products = events.agg(F.count("*"), F.approx_count_distinct("stock_code")).first()
     return (
         spread(events, max(n_events, n_products * rows_per_product), "stock_code")

@@ -6,11 +6,20 @@ partitions. It does not foresee that a task will multiply its rows, or hold them
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.session import preferring
+from stockcast.sources.files import FileSystem
+
 ROWS_PER_TASK = 500_000
+# Compressed bytes for a task whose rows cannot be counted beforehand. Its hash table takes several times as many.
+BYTES_PER_TASK = 16 * 2**20
+# The size of an input is estimated from at most this many of its files.
+MEASURED_FILES = 64
 # Out of a task's worth of rows, this many are sampled to learn the size of the whole and its crowded keys.
 SAMPLED_PER_TASK = 200
 # A key is crowded if its rows alone would fill this share of a task.
@@ -25,6 +34,31 @@ def spread(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """About how large the files are from which ``rows`` is computed."""
+    uris = sorted(rows.inputFiles())
+    if not uris:
+        return 0
+    paths = [unquote(uri) for uri in uris[:: math.ceil(len(uris) / MEASURED_FILES)]]
+    return sum(FileSystem(rows.sparkSession, path).size(path) for path in paths) * len(uris) // len(paths)
+
+
+def in_small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Prefer options under which the scans and aggregations behind ``rows`` give a task about ``BYTES_PER_TASK``.
+
+    An aggregation with nearly as many groups as rows holds a task's whole share in memory, on both sides of
+    its shuffle. So the files are split finely, and the number of shuffle partitions follows their size.
+    """
+    spark, n_tasks = rows.sparkSession, math.ceil(_input_bytes(rows) / BYTES_PER_TASK)
+    n_partitions = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    options = {
+        "spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_TASK),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions),
+    }
+    return preferring(spark, options)
+
+
 def merge_copies(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """``rows.groupBy(key).agg(aggregates)``, for a key that most rows share with no other.
 

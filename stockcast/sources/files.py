@@ -38,6 +38,10 @@ class FileSystem:
         """Whether there is a file, rather than a folder, at ``path``."""
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes; 0 if it is absent."""
+        return self._fs.getFileStatus(self._path(path)).getLen() if self.exists(path) else 0
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there already."""
         self._fs.mkdirs(self._path(path))

@@ -5,15 +5,19 @@ from datetime import timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stockcast import partitioning
 from stockcast.learning import demand, unconstrained
 from stockcast.learning.stockout_risk import risk_examples
+from stockcast.operators import history
+from stockcast.operators.balance import daily_balances
 from stockcast.operators.inventory import sales_against_stock
 from stockcast.operators.quality import returns_and_repeats_impact
 from stockcast.plans.screening import store_screened
-from stockcast.queries.common import series_and_anchor
+from stockcast.queries.common import invoice_lines, series_and_anchor, stock_counts
+from stockcast.session import preferring
 from stockcast.sources.incremental import EventLog
 from stockcast.sources.scratch import materialize
 from tests.made_up import ANCHOR
@@ -21,6 +25,8 @@ from tests.support import assert_same_rows
 
 ROWS_PER_TASK = 500
 N_PRODUCTS = 600
+BYTES_PER_TASK = 32 * 1024
+N_STORED = N_PRODUCTS * 200
 
 
 @pytest.fixture(autouse=True)
@@ -135,3 +141,42 @@ def test_sales_meet_counts_in_small_tasks(spark):
     assert_in_small_tasks(days, N_PRODUCTS * 19)
     figures = days.select(F.datediff("tbl_dt", "counted_on"), "sold_since_count", "oversold")
     assert figures.distinct().collect() == [(1, 10.0, False)]
+
+
+@pytest.fixture
+def many_tasks_dir(spark, tmp_path, monkeypatch):
+    """A line and a count per product and day, which fill far more tasks than the session has shuffle partitions."""
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", BYTES_PER_TASK)
+    folder = f"{tmp_path}/100% of sales"
+    days = product_days(spark, N_STORED // N_PRODUCTS, "day", "amount").withColumns(
+        {"id": F.xxhash64("stock_code", "day"), "at": F.col("day").cast("timestamp_ntz")}
+    )
+    tables = {
+        "invoice_lines": ["1 AS quantity", "at AS invoice_date", "abs(id % 99999989) / 1000D + 1 AS unit_price"],
+        "stock_counts": ["id AS reading_id", "day AS observation_date", "10D AS current_balance", "at AS received_at"],
+    }
+    for name, columns in tables.items():
+        writer = days.selectExpr("stock_code", *columns).write.option("parquet.block.size", BYTES_PER_TASK // 2)
+        writer.parquet(f"{folder}/{name}.parquet")
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield folder
+
+
+def watched(rows, observation):
+    """``rows``, reporting their number and the most that any one task handled."""
+    place_in_task = F.monotonically_increasing_id() % 2**33 + 1
+    return rows.observe(observation, F.count("*").alias("n_rows"), F.max(place_in_task).alias("most"))
+
+
+def assert_seen_in_small_tasks(*observations):
+    assert [seen.get["n_rows"] for seen in observations] == [N_STORED] * len(observations)
+    assert max(seen.get["most"] for seen in observations) <= BYTES_PER_TASK / 8
+
+
+def test_sales_and_counts_are_read_and_reduced_to_days_in_small_tasks(spark, many_tasks_dir):
+    seen, options = [Observation() for _ in range(4)], spark.conf.getAll
+    sales = history.daily_history(watched(invoice_lines(spark, many_tasks_dir), seen[0]))
+    balances = daily_balances(watched(stock_counts(spark, many_tasks_dir), seen[1]))
+    assert risk_examples(watched(sales, seen[2]), watched(balances, seen[3])).count() == N_STORED
+    assert_seen_in_small_tasks(*seen)
+    assert spark.conf.getAll == options

@@ -11,7 +11,7 @@ from stockcast.functions.dates import Day, as_day
 from stockcast.functions.numeric import settle
 from stockcast.functions.rules import tier_of
 from stockcast.functions.series import mean, median_sales, total
-from stockcast.partitioning import spread
+from stockcast.partitioning import in_small_tasks, spread
 from stockcast.sources.scratch import materialize
 
 HISTORY_KEY = ["stock_code", "tbl_dt"]
@@ -52,7 +52,8 @@ def daily_history(lines: DataFrame) -> DataFrame:
 
 def stored_history(lines: DataFrame) -> DataFrame:
     """The ``daily_history``, computed once. Its anchor and calendar then cost no further pass over the lines."""
-    return materialize(daily_history(lines))
+    with in_small_tasks(lines):
+        return materialize(daily_history(lines))
 
 
 def dated(rows: DataFrame) -> DataFrame:

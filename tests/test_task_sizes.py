@@ -180,3 +180,12 @@ def test_sales_and_counts_are_read_and_reduced_to_days_in_small_tasks(spark, man
     assert risk_examples(watched(sales, seen[2]), watched(balances, seen[3])).count() == N_STORED
     assert_seen_in_small_tasks(*seen)
     assert spark.conf.getAll == options
+
+
+@pytest.mark.parametrize("summed", [history.daily_history, history.stored_history])
+def test_lines_are_summed_in_small_tasks_whether_or_not_the_history_is_stored_first(spark, many_tasks_dir, summed):
+    seen = Observation()
+    sales = summed(watched(invoice_lines(spark, many_tasks_dir), seen))
+    days = sales_against_stock(sales, daily_balances(stock_counts(spark, many_tasks_dir)))
+    assert days.count() == N_STORED - N_PRODUCTS
+    assert_seen_in_small_tasks(seen)
